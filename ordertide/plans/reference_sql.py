@@ -14,6 +14,10 @@ from importlib import resources
 _SQL = resources.files("ordertide.plans") / "sql"
 
 
+# CTE fragments shared by several reference queries.
+_FRAGMENTS = ("decoded_orders.sql", "attempts.sql", "restored_state.sql")
+
+
 def _read(name: str) -> str:
     return (_SQL / f"{name}.sql").read_text()
 
@@ -31,6 +35,8 @@ def reference_sql(name: str) -> str:
     """Complete SQL text of the reference query ``name``."""
     text = _read(name)
     text = text.replace("{decoded_orders}", decoded_cte())
+    text = text.replace("{attempts}", _read("attempts").strip())
+    text = text.replace("{restored_state}", _read("restored_state").strip())
     for feed, alias in re.findall(r"\{decoded:(\w+):(\w+)\}", text):
         text = text.replace(
             f"{{decoded:{feed}:{alias}}}",
@@ -43,5 +49,5 @@ def available() -> list[str]:
     """Names of all reference queries."""
     return sorted(
         p.name[:-4] for p in _SQL.iterdir()
-        if p.name.endswith(".sql") and p.name != "decoded_orders.sql"
+        if p.name.endswith(".sql") and p.name not in _FRAGMENTS
     )
