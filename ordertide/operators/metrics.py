@@ -61,6 +61,12 @@ def revenue_by_product(orders: DataFrame) -> DataFrame:
         "product", amount_from_cents("revenue_cents").alias("revenue"))
 
 
+def product_totals(orders: DataFrame) -> DataFrame:
+    """Per product in one aggregate: ``orders`` and exact ``revenue_cents``."""
+    return with_revenue(orders).groupBy("product").agg(
+        F.count(F.lit(1)).alias("orders"), _sum_cents().alias("revenue_cents"))
+
+
 def order_totals(orders: DataFrame) -> DataFrame:
     """One row: ``orders`` count and exact ``revenue_cents``; zeros for no input."""
     return with_revenue(orders).agg(
