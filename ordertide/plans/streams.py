@@ -57,3 +57,33 @@ def dlq_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "dlq-monitor")
     jobs.await_all(jobs.dlq_monitor_job(spark, tables_dir, out, _glob(DEAD_LETTER_FEED)))
     return spark.read.parquet(posixpath.join(out, "alerts"))
+
+
+def _run_cycle(spark: SparkSession, tables_dir: str, feed: str, name: str):
+    from ordertide.streaming.retry_cycle import RetryCycle, drain, retry_cycle_job
+
+    out = new_work_dir(spark, name)
+    query = retry_cycle_job(spark, tables_dir, out, _glob(feed))
+    cycle = RetryCycle(spark, out)
+    drain(query, cycle)
+    return cycle
+
+
+def retry_dlq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attempt of the live retry service over the orders topic, once drained."""
+    from ordertide.operators.retry import attempt_rows
+
+    return attempt_rows(_run_cycle(spark, tables_dir, ORDER_FEED, "retry-service").committed_attempts())
+
+
+def retry_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attempt made for the pending retries left on the retry topic, once drained."""
+    from ordertide.operators.retry import attempt_rows
+    from ordertide.plans.inputs import RETRY_FEED
+
+    return attempt_rows(_run_cycle(spark, tables_dir, RETRY_FEED, "retry-consumer").committed_attempts())
+
+
+def release_due_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retries of the orders topic held for their backoff and released to the next attempt."""
+    return _run_cycle(spark, tables_dir, ORDER_FEED, "retry-gate").releases()
