@@ -7,7 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.sources.decode import decode_orders, order_rejects
+from ordertide.sources.decode import (
+    ACCEPTED_COLUMNS,
+    accepted,
+    parse_orders,
+    reject_candidates,
+    rejected,
+)
 from ordertide.sources.topics import (
     distinct_positions,
     read_changelog,
@@ -32,13 +38,17 @@ def load_orders(spark: SparkSession, tables_dir: str, feed: str = ORDER_FEED) ->
 
     Decoding is a per-row projection, so it runs before the de-duplicating
     shuffle; that shuffle then carries only the decoded columns a query uses.
+    The accept filter comes after the shuffle, which keeps the optimizer from
+    pushing it below the decoding and evaluating the decoding twice.
     """
-    return distinct_positions(decode_orders(feed_messages(spark, tables_dir, feed)))
+    parsed = parse_orders(feed_messages(spark, tables_dir, feed))
+    return accepted(distinct_positions(parsed.select(*ACCEPTED_COLUMNS, "reason")))
 
 
 def load_rejects(spark: SparkSession, tables_dir: str, feed: str = ORDER_FEED) -> DataFrame:
     """Undecodable messages of a landed topic with their reason, one row per position."""
-    return distinct_positions(order_rejects(feed_messages(spark, tables_dir, feed)))
+    parsed = parse_orders(feed_messages(spark, tables_dir, feed))
+    return rejected(distinct_positions(reject_candidates(parsed)))
 
 
 def load_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

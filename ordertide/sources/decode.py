@@ -26,14 +26,7 @@ REQUIRED_TEXT = ["order_id", "user_id", "product"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def _type_of(doc: Column, name: str) -> Column:
-    """JSON type of a field; null when the field is missing or the doc is not an object."""
-    return F.schema_of_variant(_field(doc, name))
+FIELDS = REQUIRED_TEXT + ["quantity", "price", "retry_count", "error_message"]
 
 
 def _absent(t: Column) -> Column:
@@ -57,46 +50,91 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     """Parse payloads and attach the typed order fields plus a ``reason`` column.
 
     ``reason`` is null for an accepted message.  Input columns are kept.
+
+    The payload is parsed once; each field is looked up once and its JSON type
+    taken once, in separate projections, so every later check reads a column
+    instead of repeating the lookup.  The checks are gathered with
+    ``coalesce`` and the first failing rule names the reason.
+
+    A filter on ``reason`` placed directly on this result is pushed below these
+    projections by the optimizer and recomputes them; batch loaders therefore
+    de-duplicate positions first (a shuffle the filter cannot cross) and filter
+    afterwards.
     """
-    doc = F.try_parse_json(F.col("payload"))
-    parsed = messages.withColumn("_doc", doc)
-    d = F.col("_doc")
-    t = {name: _type_of(d, name) for name in
-         REQUIRED_TEXT + ["quantity", "price", "retry_count", "error_message"]}
-    kind = F.schema_of_variant(d)
-
-    reason = F.when(F.col("payload").isNull(), F.lit("null payload"))
-    reason = reason.when(F.trim(F.col("payload")) == "", F.lit("empty payload"))
-    reason = reason.when(d.isNull(), F.lit("malformed JSON"))
-    reason = reason.when(~kind.startswith("OBJECT"), F.lit("payload is not a JSON object"))
+    doc = F.col("_doc")
+    with_doc = messages.withColumn("_doc", F.try_parse_json(F.col("payload")))
+    with_values = with_doc.withColumns({
+        **{f"_v_{name}": F.variant_get(doc, f"$.{name}", "variant") for name in FIELDS},
+        "_kind": F.schema_of_variant(doc),
+    })
+    with_types = with_values.withColumns(
+        {f"_t_{name}": F.schema_of_variant(F.col(f"_v_{name}")) for name in FIELDS})
+    t = {name: F.col(f"_t_{name}") for name in FIELDS}
+    v = {name: F.col(f"_v_{name}") for name in FIELDS}
+
+    checks = [
+        F.when(F.col("payload").isNull(), F.lit("null payload")),
+        F.when(F.trim(F.col("payload")) == "", F.lit("empty payload")),
+        F.when(doc.isNull(), F.lit("malformed JSON")),
+        F.when(~F.col("_kind").startswith("OBJECT"), F.lit("payload is not a JSON object")),
+    ]
     for name in REQUIRED_TEXT + ["quantity", "price"]:
-        reason = reason.when(_absent(t[name]), F.lit(f"missing or null field: {name}"))
+        checks.append(F.when(_absent(t[name]), F.lit(f"missing or null field: {name}")))
     for name in REQUIRED_TEXT:
-        reason = reason.when(
+        checks.append(F.when(
             ~((t[name] == "STRING") | _is_whole_number(t[name])),
-            F.lit(f"{name} is not a string or integer"),
-        )
-    reason = reason.when(~_is_integer(t["quantity"]), F.lit("quantity is not a JSON integer"))
-    reason = reason.when(~_is_number(t["price"]), F.lit("price is not a JSON number"))
-    reason = reason.when(
+            F.lit(f"{name} is not a string or integer")))
+    checks.append(F.when(~_is_integer(t["quantity"]), F.lit("quantity is not a JSON integer")))
+    checks.append(F.when(~_is_number(t["price"]), F.lit("price is not a JSON number")))
+    checks.append(F.when(
         ~(_absent(t["retry_count"]) | _is_integer(t["retry_count"])),
-        F.lit("retry_count is not a JSON integer"),
-    )
-    reason = reason.when(
+        F.lit("retry_count is not a JSON integer")))
+    checks.append(F.when(
         ~(_absent(t["error_message"]) | (t["error_message"] == "STRING")),
-        F.lit("error_message is not a JSON string"),
-    )
+        F.lit("error_message is not a JSON string")))
 
     typed = {
-        "order_id": F.try_variant_get(d, "$.order_id", "string"),
-        "user_id": F.try_variant_get(d, "$.user_id", "string"),
-        "product": F.try_variant_get(d, "$.product", "string"),
-        "quantity": F.try_variant_get(d, "$.quantity", "bigint"),
-        "price": F.try_variant_get(d, "$.price", "double"),
-        "retry_count": F.coalesce(F.try_variant_get(d, "$.retry_count", "bigint"), F.lit(0).cast("bigint")),
-        "error_message": F.coalesce(F.try_variant_get(d, "$.error_message", "string"), F.lit("")),
+        "order_id": F.try_variant_get(v["order_id"], "$", "string"),
+        "user_id": F.try_variant_get(v["user_id"], "$", "string"),
+        "product": F.try_variant_get(v["product"], "$", "string"),
+        "quantity": F.try_variant_get(v["quantity"], "$", "bigint"),
+        "price": F.try_variant_get(v["price"], "$", "double"),
+        "retry_count": F.coalesce(
+            F.try_variant_get(v["retry_count"], "$", "bigint"), F.lit(0).cast("bigint")),
+        "error_message": F.coalesce(
+            F.try_variant_get(v["error_message"], "$", "string"), F.lit("")),
     }
-    return parsed.withColumns({**typed, "reason": reason}).drop("_doc")
+    helpers = ["_doc", "_kind"] + [f"_v_{n}" for n in FIELDS] + [f"_t_{n}" for n in FIELDS]
+    return with_types.withColumns({**typed, "reason": F.coalesce(*checks)}).drop(*helpers)
+
+
+ACCEPTED_COLUMNS = [
+    "kafka_partition", "kafka_offset", "event_ts",
+    "order_id", "user_id", "product", "quantity", "price", "retry_count", "error_message",
+]
+
+REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "event_ts", "payload", "reason"]
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`parse_orders` output, in the decoded order columns."""
+    return parsed.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`parse_orders` output: position, time, raw payload, reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def reject_candidates(parsed: DataFrame) -> DataFrame:
+    """Parsed rows slimmed for a shuffle that precedes :func:`rejected`.
+
+    The raw payload is kept only where decoding failed, so de-duplicating all
+    positions before filtering does not move every accepted payload.
+    """
+    return parsed.select(
+        "kafka_partition", "kafka_offset", "event_ts",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"), "reason")
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
@@ -106,21 +144,9 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     ``payload`` (see :func:`ordertide.sources.topics.topic_messages`).  Works on
     batch and streaming DataFrames; it is a per-row projection and filter.
     """
-    return (
-        parse_orders(messages)
-        .filter(F.col("reason").isNull())
-        .select(
-            "kafka_partition", "kafka_offset", "event_ts",
-            "order_id", "user_id", "product", "quantity", "price",
-            "retry_count", "error_message",
-        )
-    )
+    return accepted(parse_orders(messages))
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the raw payload and the reason."""
-    return (
-        parse_orders(messages)
-        .filter(F.col("reason").isNotNull())
-        .select("kafka_partition", "kafka_offset", "event_ts", "payload", "reason")
-    )
+    return rejected(parse_orders(messages))

@@ -46,9 +46,14 @@ def deliveries_once(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> Da
 
 def parsed_feed(spark: SparkSession, folder: str, file_glob: str | None,
                 lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed topic as a stream of parsed messages, one per position."""
+    """A landed topic as a stream of parsed messages, one per position.
+
+    Parsing comes before the de-duplication so that the accept and reject
+    filters, applied after it, cannot be pushed below the parse and repeat it.
+    De-duplication state holds only the position keys.
+    """
     raw = stream_topic(spark, folder, file_glob, max_files_per_trigger)
-    return parse_orders(deliveries_once(topic_messages(raw), lateness))
+    return deliveries_once(parse_orders(topic_messages(raw)), lateness)
 
 
 def _path(out_dir: str, *parts: str) -> str:
