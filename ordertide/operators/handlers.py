@@ -81,7 +81,7 @@ def validation_error(marker: str = FAIL_MARKER) -> Column:
     )
 
 
-def test_draw() -> Column:
+def attempt_draw() -> Column:
     """Deterministic draw in 0..99 from the MD5 of ``order_id:retry_count``.
 
     The first 8 hex digits of the digest, read as an unsigned integer, mod 100.
@@ -99,7 +99,7 @@ def deterministic_handler(marker: str = FAIL_MARKER, fail_below: int = 40) -> Ex
     def error() -> Column:
         return F.coalesce(
             validation_error(marker),
-            F.when(test_draw() < fail_below, F.lit(TRANSIENT_ERROR)),
+            F.when(attempt_draw() < fail_below, F.lit(TRANSIENT_ERROR)),
         )
 
     return ExpressionHandler(error)

@@ -10,9 +10,10 @@ from ordertide.operators import audits as a
 from ordertide.operators import metrics as m
 from ordertide.operators import reports
 from ordertide.operators import sketches
-from ordertide.plans.inputs import DEAD_LETTER_FEED, RETRY_FEED, load_orders
+from ordertide.plans.inputs import DEAD_LETTER_FEED, RETRY_FEED, feed_messages, load_orders, load_rejects
 from ordertide.session import new_work_dir
 from ordertide.sources.publish import append_messages, order_messages
+from ordertide.sources.topics import distinct_positions
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +63,15 @@ def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards, product revenue, user orders and the twelve-minute throughput series."""
     return reports.dashboard_data(load_orders(spark, tables_dir), 12)
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable messages of the orders topic per reject reason."""
+    return a.reject_summary(load_rejects(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the orders topic that landed behind newer broker times of their partition."""
+    messages = distinct_positions(
+        feed_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "event_ts"))
+    return a.late_arrivals(messages)

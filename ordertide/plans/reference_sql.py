@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file in ``sql/`` states, in DuckDB's dialect over the
 landed tables registered as views under their own names, what the plan of the
 same name returns.  ``{decoded_orders}`` expands to the shared decoding CTE for
-the orders topic; ``{decoded:<table>}`` to the same CTE over another topic.
+the orders topic; ``{decoded:<table>}`` to the same CTE over another topic;
+``{sql:<query>}`` to another reference query as a parenthesised subquery.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def reference_sql(name: str) -> str:
             f"{{decoded:{feed}:{alias}}}",
             decoded_cte(feed, f"{alias}_orders", f"{alias}_priced"),
         )
+    for other in re.findall(r"\{sql:(\w+)\}", text):
+        text = text.replace(f"{{sql:{other}}}", f"({reference_sql(other)})")
     return text
 
 
