@@ -106,3 +106,17 @@ def test_store_skips_replayed_batch_and_compaction_keeps_reads(spark):
     assert _as_dict(store.read(), ["k"], "v") == {("a",): 5, ("b",): 2}
     store.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
     assert _as_dict(store.read(), ["k"], "v") == {("a",): 5, ("b",): 3, ("c",): 1}
+
+
+def test_live_retry_cycle_matches_batch_rounds(spark, small_dir):
+    from ordertide.operators import retry as r
+    from ordertide.streaming.retry_cycle import RetryCycle, drain, retry_cycle_job
+
+    out = _fresh("retry-cycle")
+    query = retry_cycle_job(spark, small_dir, out, "order_feed.parquet")
+    cycle = RetryCycle(spark, out)
+    drain(query, cycle)
+    live = r.attempt_rows(cycle.committed_attempts())
+    batch = r.attempt_rows(r.process_with_retries(spark, r.first_deliveries(load_orders(spark, small_dir))))
+    assert live.count() == batch.count()
+    assert live.exceptAll(batch).isEmpty()
