@@ -1,8 +1,9 @@
 """Strict decoding of JSON order messages.
 
 A payload is parsed once into Spark's ``VARIANT`` type, which keeps the JSON
-type of every value (integer, decimal, double, string, null).  That lets the
-decoder apply the order schema exactly, on the JVM, without a Python UDF:
+type of every value (integer, decimal, double, string, null), and cast once to
+a struct of the seven fields.  That lets the decoder apply the order schema
+exactly, on the JVM, without a Python UDF:
 
 * the payload must be a JSON object;
 * ``order_id``, ``user_id`` and ``product`` are strings or integers (an integer
@@ -46,15 +47,21 @@ def _is_number(t: Column) -> Column:
     return _is_integer(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
+# The order fields as one struct of JSON values: casting a parsed payload to it
+# reads every field in one pass and gives null for anything but a JSON object.
+ORDER_VALUES = "struct<" + ",".join(f"{name}:variant" for name in FIELDS) + ">"
+
+
 def parse_orders(messages: DataFrame) -> DataFrame:
     """Parse payloads and attach the typed order fields plus a ``reason`` column.
 
     ``reason`` is null for an accepted message.  Input columns are kept.
 
-    The payload is parsed once; each field is looked up once and its JSON type
-    taken once, in separate projections, so every later check reads a column
-    instead of repeating the lookup.  The checks are gathered with
-    ``coalesce`` and the first failing rule names the reason.
+    The payload is parsed once and cast once to a struct of the seven fields'
+    JSON values (null unless the payload is an object); each field's JSON type
+    is taken once, in its own projection, so every later check reads a column.
+    The checks are gathered with ``coalesce`` and the first failing rule names
+    the reason.
 
     A filter on ``reason`` placed directly on this result is pushed below these
     projections by the optimizer and recomputes them; batch loaders therefore
@@ -62,21 +69,19 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     afterwards.
     """
     doc = F.col("_doc")
+    values = F.col("_values")
     with_doc = messages.withColumn("_doc", F.try_parse_json(F.col("payload")))
-    with_values = with_doc.withColumns({
-        **{f"_v_{name}": F.variant_get(doc, f"$.{name}", "variant") for name in FIELDS},
-        "_kind": F.schema_of_variant(doc),
-    })
+    with_values = with_doc.withColumn("_values", F.try_variant_get(doc, "$", ORDER_VALUES))
     with_types = with_values.withColumns(
-        {f"_t_{name}": F.schema_of_variant(F.col(f"_v_{name}")) for name in FIELDS})
+        {f"_t_{name}": F.schema_of_variant(values[name]) for name in FIELDS})
     t = {name: F.col(f"_t_{name}") for name in FIELDS}
-    v = {name: F.col(f"_v_{name}") for name in FIELDS}
+    v = {name: values[name] for name in FIELDS}
 
     checks = [
         F.when(F.col("payload").isNull(), F.lit("null payload")),
         F.when(F.trim(F.col("payload")) == "", F.lit("empty payload")),
         F.when(doc.isNull(), F.lit("malformed JSON")),
-        F.when(~F.col("_kind").startswith("OBJECT"), F.lit("payload is not a JSON object")),
+        F.when(values.isNull(), F.lit("payload is not a JSON object")),
     ]
     for name in REQUIRED_TEXT + ["quantity", "price"]:
         checks.append(F.when(_absent(t[name]), F.lit(f"missing or null field: {name}")))
@@ -104,7 +109,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
         "error_message": F.coalesce(
             F.try_variant_get(v["error_message"], "$", "string"), F.lit("")),
     }
-    helpers = ["_doc", "_kind"] + [f"_v_{n}" for n in FIELDS] + [f"_t_{n}" for n in FIELDS]
+    helpers = ["_doc", "_values"] + [f"_t_{n}" for n in FIELDS]
     return with_types.withColumns({**typed, "reason": F.coalesce(*checks)}).drop(*helpers)
 
 
