@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans.inputs import DEAD_LETTER_FEED, ORDER_FEED
 from ordertide.session import new_work_dir
+from ordertide.sources.decode import accepted
 from ordertide.streaming import jobs
 
 
@@ -46,7 +47,7 @@ def materialize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metric store after the feed is consumed and the store compacted."""
     out = new_work_dir(spark, "metric-store")
     parsed = jobs.parsed_feed(spark, tables_dir, _glob(ORDER_FEED))
-    query = jobs.materialize_metrics(spark, jobs._accepted(parsed), out, report=False)
+    query = jobs.materialize_metrics(spark, accepted(parsed), out, report=False)
     jobs.await_all([query])
     jobs.metrics_store(spark, out).compact()
     return jobs.read_metrics(spark, out)

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.schema import ORDER_COLUMNS
+
 REQUIRED_TEXT = ["order_id", "user_id", "product"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -113,10 +115,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     return with_types.withColumns({**typed, "reason": F.coalesce(*checks)}).drop(*helpers)
 
 
-ACCEPTED_COLUMNS = [
-    "kafka_partition", "kafka_offset", "event_ts",
-    "order_id", "user_id", "product", "quantity", "price", "retry_count", "error_message",
-]
+ACCEPTED_COLUMNS = ORDER_COLUMNS
 
 REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "event_ts", "payload", "reason"]
 

@@ -22,8 +22,7 @@ from ordertide.functions.money import amount_from_cents, avg_amount_half_up
 from ordertide.operators import metrics as m
 from ordertide.operators import reports
 from ordertide.operators.retry import MANUAL_ACTION
-from ordertide.schema import ORDER_COLUMNS
-from ordertide.sources.decode import parse_orders
+from ordertide.sources.decode import accepted, parse_orders, rejected
 from ordertide.sources.topics import stream_topic, topic_messages
 from ordertide.streaming.store import KeyedStore
 
@@ -67,23 +66,14 @@ def _to_parquet(df: DataFrame, out_dir: str, name: str, trigger: dict) -> Stream
             .trigger(**trigger).start())
 
 
-def _accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS)
-
-
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "event_ts", "payload", "reason")
-
-
 def ingest_orders_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
                       trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Land the orders topic as ``orders`` and ``rejects`` Parquet tables, exactly once."""
     trigger = trigger or DRAIN
     parsed = parsed_feed(spark, folder, file_glob, lateness)
     return [
-        _to_parquet(_accepted(parsed), out_dir, "orders", trigger),
-        _to_parquet(_rejected(parsed), out_dir, "rejects", trigger),
+        _to_parquet(accepted(parsed), out_dir, "orders", trigger),
+        _to_parquet(rejected(parsed), out_dir, "rejects", trigger),
     ]
 
 
@@ -171,12 +161,12 @@ def order_totals_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
     trigger = trigger or DRAIN
     store = totals_store(spark, out_dir)
     parsed = parsed_feed(spark, folder, file_glob, lateness)
-    totals = (totals_rows(_accepted(parsed)).writeStream.outputMode("update")
+    totals = (totals_rows(accepted(parsed)).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: store.write_batch(df, batch_id))
               .option("checkpointLocation", _path(out_dir, "_checkpoints", "totals"))
               .trigger(**trigger).start())
-    rejects = _to_parquet(_rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
-    log = _to_parquet(order_log_stream(_accepted(parsed_feed(spark, folder, file_glob, lateness))),
+    rejects = _to_parquet(rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
+    log = _to_parquet(order_log_stream(accepted(parsed_feed(spark, folder, file_glob, lateness))),
                       out_dir, "order_log", trigger)
     return [totals, rejects, log]
 
@@ -247,9 +237,9 @@ def live_metrics_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
                      trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Live global, user, product and minute metrics plus the rejects quarantine."""
     trigger = trigger or DRAIN
-    metrics = materialize_metrics(spark, _accepted(parsed_feed(spark, folder, file_glob, lateness)), out_dir,
+    metrics = materialize_metrics(spark, accepted(parsed_feed(spark, folder, file_glob, lateness)), out_dir,
                                   trigger)
-    rejects = _to_parquet(_rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
+    rejects = _to_parquet(rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
     return [metrics, rejects]
 
 
@@ -302,7 +292,7 @@ def dlq_monitor_job(spark: SparkSession, folder: str, out_dir: str, file_glob: s
                     trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Raise one alert per dead-lettered order into a durable ``alerts`` table."""
     trigger = trigger or DRAIN
-    dead = _accepted(parsed_feed(spark, folder, file_glob, lateness))
+    dead = accepted(parsed_feed(spark, folder, file_glob, lateness))
     alerts = dead.select(
         "kafka_partition", "kafka_offset", "order_id", "user_id", "product", "quantity",
         "error_message", "retry_count",

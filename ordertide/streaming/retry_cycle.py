@@ -22,7 +22,6 @@ topic, dead letters, alerts and counters all derive from the same stored rows.
 from __future__ import annotations
 
 import math
-import posixpath
 import sys
 from collections.abc import Iterator
 
@@ -43,7 +42,8 @@ from ordertide.operators import retry as r
 from ordertide.operators.handlers import ExpressionHandler, PythonHandler
 from ordertide.schema import BACKOFF_BASE, MAX_RETRIES, ORDER_FIELDS
 from ordertide.sources.publish import order_payload
-from ordertide.streaming.jobs import DEFAULT_LATENESS, _accepted, _path, parsed_feed
+from ordertide.sources.decode import accepted
+from ordertide.streaming.jobs import DEFAULT_LATENESS, _path, parsed_feed
 
 # The gate runs in a Python process the stateful operator starts on its own; it
 # receives the processor by value, so it needs no import of this package.
@@ -255,7 +255,7 @@ def retry_cycle_job(
     retry_topic = cycle.path("retry_topic")
     spark.createDataFrame([], RETRY_TOPIC_SCHEMA).write.mode("append").parquet(retry_topic)
 
-    first = _first_deliveries(_accepted(parsed_feed(spark, folder, file_glob, lateness)))
+    first = _first_deliveries(accepted(parsed_feed(spark, folder, file_glob, lateness)))
     retries_in = spark.readStream.schema(RETRY_TOPIC_SCHEMA).parquet(retry_topic)
     again = _deliveries_from_releases(release_due_retries(retries_in))
     deliveries = first.unionByName(again)
