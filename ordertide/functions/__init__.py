@@ -11,6 +11,8 @@ from ordertide.functions.timekeys import (
     minute_label,
     minute_start,
     clock_minute_label,
+    minute_of_day,
+    clock_label,
     utc_wall_clock,
 )
 
@@ -23,5 +25,7 @@ __all__ = [
     "minute_label",
     "minute_start",
     "clock_minute_label",
+    "minute_of_day",
+    "clock_label",
     "utc_wall_clock",
 ]

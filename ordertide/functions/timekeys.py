@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_MINUTE = 60_000_000
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -39,6 +40,22 @@ def clock_minute_label(ts: Column | str) -> Column:
     return F.date_format(utc_wall_clock(ts), "HH:mm")
 
 
+def minute_of_day(ts: Column | str) -> Column:
+    """Minute of the UTC day holding ``ts``, 0 to 1439, as an integer.
+
+    A cheap grouping key for time-of-day tables: group on it and render the
+    label with :func:`clock_label` on the (at most 1440) result rows only.
+    """
+    micros = F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY))
+    return (micros / F.lit(_MICROS_PER_MINUTE)).cast("int")
+
+
+def clock_label(minute: Column | str) -> Column:
+    """``HH:mm`` label of a minute of the day (see :func:`minute_of_day`)."""
+    m = _col(minute)
+    return F.format_string("%02d:%02d", (m / 60).cast("int"), m % 60)
+
+
 def iso_text(ts: Column | str) -> Column:
     """ISO-8601 text with microseconds, ``yyyy-MM-ddTHH:mm:ss.SSSSSS``, in UTC."""
     return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

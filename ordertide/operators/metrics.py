@@ -20,7 +20,7 @@ from ordertide.functions.money import (
     ratio_amount,
     revenue_cents,
 )
-from ordertide.functions.timekeys import clock_minute_label, minute_label, minute_start
+from ordertide.functions.timekeys import clock_label, minute_label, minute_of_day, minute_start
 
 
 def with_revenue(orders: DataFrame) -> DataFrame:
@@ -152,9 +152,14 @@ def throughput_per_minute(orders: DataFrame) -> DataFrame:
 
 
 def throughput_by_clock_minute(orders: DataFrame) -> DataFrame:
-    """Orders per ``HH:mm`` label in UTC, merging all days (at most 1440 rows)."""
-    return (orders.groupBy(clock_minute_label("event_ts").alias("minute_label"))
-            .agg(F.count(F.lit(1)).alias("orders")))
+    """Orders per ``HH:mm`` label in UTC, merging all days (at most 1440 rows).
+
+    Grouping is on the integer minute of the day; only the result rows are
+    rendered as text.
+    """
+    counts = (orders.groupBy(minute_of_day("event_ts").alias("minute_of_day"))
+              .agg(F.count(F.lit(1)).alias("orders")))
+    return counts.select(clock_label("minute_of_day").alias("minute_label"), "orders")
 
 
 def recent_throughput(buckets: DataFrame, n: int = 15) -> DataFrame:
@@ -208,7 +213,7 @@ def collect_metrics(orders: DataFrame) -> DataFrame:
     update or complete mode.
     """
     keyed = with_revenue(orders).select(
-        "user_id", "product", minute_label("event_ts").alias("minute"), "revenue_cents")
+        "user_id", "product", minute_start("event_ts").alias("minute"), "revenue_cents")
     agg = keyed.groupingSets(
         [[], ["user_id"], ["product"], ["minute"]], "user_id", "product", "minute"
     ).agg(
@@ -221,9 +226,10 @@ def collect_metrics(orders: DataFrame) -> DataFrame:
              .when(F.col("_gid") == 3, "user")
              .when(F.col("_gid") == 5, "product")
              .otherwise("minute"))
+    # Minutes are grouped as timestamps and rendered only on the result rows.
     key = (F.when(F.col("_gid") == 3, F.col("user_id"))
            .when(F.col("_gid") == 5, F.col("product"))
-           .when(F.col("_gid") == 6, F.col("minute")))
+           .when(F.col("_gid") == 6, minute_label("minute")))
     return agg.select(grain.alias("grain"), key.alias("group_key"), "orders", "revenue_cents")
 
 
