@@ -59,3 +59,13 @@ def clock_label(minute: Column | str) -> Column:
 def iso_text(ts: Column | str) -> Column:
     """ISO-8601 text with microseconds, ``yyyy-MM-ddTHH:mm:ss.SSSSSS``, in UTC."""
     return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
+def epoch_day(ts: Column | str) -> Column:
+    """Days since 1970-01-01 of the UTC day holding ``ts``, as an integer.
+
+    A cheap grouping key for daily tables; render it with
+    ``date_from_unix_date`` on the result rows.
+    """
+    micros = F.unix_micros(_col(ts))
+    return ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -75,3 +75,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = distinct_positions(
         feed_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "event_ts"))
     return a.late_arrivals(messages)
+
+
+def daily_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the orders topic: landed, copies, rejects, orders and re-sent orders."""
+    from ordertide.sources.decode import parse_orders
+
+    return a.daily_feed_quality(parse_orders(feed_messages(spark, tables_dir)))
