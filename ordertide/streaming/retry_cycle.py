@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -207,12 +208,45 @@ class RetryCycle:
         except Exception:
             return None
 
+    def committed_batches(self) -> list[int]:
+        """Ids of the micro-batches whose outputs are complete (a few per minute of running)."""
+        commits = self._read("commits")
+        if commits is None:
+            return []
+        return sorted(row.batch_id for row in commits.select("batch_id").distinct().collect())
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self._read("commits")
+        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def batch_clock(self, batch_id: int):
+        """The time a micro-batch first ran; a replay of the batch reads the same time.
+
+        Attempt times, and with them the due times of retries, are then the
+        same in a replay, so a retry message written twice is an exact copy
+        that the release gate recognises.
+        """
+        path = self.path("clock", f"batch_id={batch_id}")
+        try:
+            return self.spark.read.parquet(path).first()["attempt_ts"]
+        except Exception:
+            now = datetime.now(timezone.utc)
+            self.spark.createDataFrame([(now,)], "attempt_ts timestamp").write.mode("overwrite").parquet(path)
+            return now
+
+    def _read_committed(self, name: str) -> DataFrame | None:
+        # Only committed batch folders are opened: a batch being written, or
+        # rewritten after a failure, is never listed by a reader.
+        batches = self.committed_batches()
+        if not batches:
+            return None
+        paths = [self.path(name, f"batch_id={b}") for b in batches]
+        return self.spark.read.option("basePath", self.path(name)).parquet(*paths)
+
     def committed_attempts(self) -> DataFrame | None:
         """Attempts of committed micro-batches."""
-        attempts, commits = self._read("attempts"), self._read("commits")
-        if attempts is None or commits is None:
-            return None
-        return attempts.join(commits.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
+        attempts = self._read_committed("attempts")
+        return None if attempts is None else attempts.drop("batch_id")
 
     def releases(self) -> DataFrame | None:
         """Retries handed from the gate to their next attempt (release_due_retries rows)."""
@@ -261,9 +295,13 @@ def retry_cycle_job(
     deliveries = first.unionByName(again)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after its commit was written has all outputs already.
+        if cycle.is_committed(batch_id):
+            return
         attempts_dir = cycle.path("attempts", f"batch_id={batch_id}")
+        clock = F.lit(cycle.batch_clock(batch_id)).cast("timestamp")
         attempted = r.attempt_once(
-            batch.withColumns({"attempt_ts": F.current_timestamp(), "retry_before": F.col("retry_count")}),
+            batch.withColumns({"attempt_ts": clock, "retry_before": F.col("retry_count")}),
             handler, max_retries, base)
         attempted.select(*r.ATTEMPT_STORE_COLUMNS, "retry_before", "held_due_ts", "released_ts").write.mode(
             "overwrite").parquet(attempts_dir)
@@ -290,19 +328,19 @@ def drain(query: StreamingQuery, cycle: RetryCycle, timeout_s: float = 1800.0, s
 
     deadline = time.monotonic() + timeout_s
     quiet_since = None
-    while time.monotonic() < deadline:
-        if query.exception() is not None:
-            raise query.exception()
-        progress = query.lastProgress
-        idle_input = progress is not None and progress.get("numInputRows", 1) == 0
-        if idle_input and cycle.pending_retries() == 0:
-            quiet_since = quiet_since or time.monotonic()
-            if time.monotonic() - quiet_since >= settle_s:
-                break
-        else:
-            quiet_since = None
-        time.sleep(1.0)
-    else:
-        query.stop()
+    try:
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            progress = query.lastProgress
+            idle_input = progress is not None and progress.get("numInputRows", 1) == 0
+            if idle_input and cycle.pending_retries() == 0:
+                quiet_since = quiet_since or time.monotonic()
+                if time.monotonic() - quiet_since >= settle_s:
+                    return
+            else:
+                quiet_since = None
+            time.sleep(1.0)
         raise TimeoutError("retry cycle did not drain in time")
-    query.stop()
+    finally:
+        query.stop()

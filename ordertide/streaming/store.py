@@ -70,22 +70,26 @@ class KeyedStore:
         return bases
 
     def read(self) -> DataFrame:
-        """Current value per key, from committed batches only."""
-        commits = self.commits()
-        batches = commits.filter(F.col("kind") == "batch").select("batch_id")
+        """Current value per key, from committed batches only.
+
+        Committed batch folders are opened by explicit path, so a batch being
+        written (or rewritten after a failure) is never listed by a reader.
+        """
         base_id = self._latest_base()
+        committed = self.commits().filter(F.col("kind") == "batch").select("batch_id").distinct()
+        if base_id is not None:
+            committed = committed.filter(F.col("batch_id") > base_id)
+        batch_ids = sorted(row.batch_id for row in committed.collect())
         schema = None
         parts = []
         if base_id is not None:
             base = self.spark.read.parquet(posixpath.join(self._base_path(), f"upto={base_id}"))
             parts.append(base.withColumn("batch_id", F.lit(base_id).cast("bigint")))
             schema = base.schema
-        if not batches.isEmpty():
-            data = self.spark.read.option("basePath", self._data_path()).parquet(self._data_path())
+        if batch_ids:
+            paths = [posixpath.join(self._data_path(), f"batch_id={b}") for b in batch_ids]
+            data = self.spark.read.option("basePath", self._data_path()).parquet(*paths)
             data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-            data = data.join(batches, "batch_id", "left_semi")
-            if base_id is not None:
-                data = data.filter(F.col("batch_id") > base_id)
             parts.append(data.select(*self.keys, *self.values, "batch_id"))
             schema = schema or data.select(*self.keys, *self.values).schema
         if not parts:

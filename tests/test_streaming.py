@@ -120,3 +120,29 @@ def test_live_retry_cycle_matches_batch_rounds(spark, small_dir):
     batch = r.attempt_rows(r.process_with_retries(spark, r.first_deliveries(load_orders(spark, small_dir))))
     assert live.count() == batch.count()
     assert live.exceptAll(batch).isEmpty()
+
+
+def test_held_retries_survive_a_stop_and_are_released_after_restart(spark, small_dir):
+    import time
+
+    from ordertide.operators import retry as r
+    from ordertide.streaming.retry_cycle import RetryCycle, drain, retry_cycle_job
+
+    out = _fresh("retry-restart")
+    cycle = RetryCycle(spark, out)
+    query = retry_cycle_job(spark, small_dir, out, "order_feed.parquet")
+    deadline = time.monotonic() + 300
+    while cycle.pending_retries() == 0 and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert cycle.pending_retries() > 0
+    query.stop()
+
+    drain(retry_cycle_job(spark, small_dir, out, "order_feed.parquet"), cycle)
+
+    live = r.attempt_rows(cycle.committed_attempts())
+    batch = r.attempt_rows(r.process_with_retries(spark, r.first_deliveries(load_orders(spark, small_dir))))
+    assert live.count() == batch.count()
+    assert live.exceptAll(batch).isEmpty()
+    releases = cycle.releases()
+    assert releases.filter("released_ts < due_ts").isEmpty()
+    assert releases.count() == batch.filter("route = 'retry'").count()
