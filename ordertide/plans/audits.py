@@ -82,3 +82,10 @@ def daily_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ordertide.sources.decode import parse_orders
 
     return a.daily_feed_quality(parse_orders(feed_messages(spark, tables_dir)))
+
+
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and day of the orders topic: messages, late ones and their lateness."""
+    messages = distinct_positions(
+        feed_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "event_ts"))
+    return a.lateness_profile(messages)
