@@ -125,7 +125,7 @@ def process_with_retries(
     ``deliveries`` are decoded orders with ``attempt`` and ``attempt_ts`` (see
     :func:`first_deliveries`).  In batch the clock is simulated: a retry runs
     exactly when it falls due.  Round ``r`` is written under
-    ``work_dir/attempt=r`` before its retries feed round ``r + 1``; an order
+    ``work_dir/round=r`` before its retries feed round ``r + 1``; an order
     arriving with ``retry_count >= 0`` gets at most ``max_retries + 1`` attempts.
     """
     work_dir = work_dir or new_work_dir(spark, "retry-rounds")
