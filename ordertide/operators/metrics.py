@@ -202,7 +202,7 @@ def _single_window_over_k(order_cols: list[str]):
 GRAINS = ["global", "user", "product", "minute"]
 
 
-def collect_metrics(orders: DataFrame) -> DataFrame:
+def collect_metrics(orders: DataFrame, always_global: bool = False) -> DataFrame:
     """Global, per-user, per-product and per-minute order counts and revenue, one pass.
 
     A single aggregation over grouping sets: each order is expanded once per
@@ -211,13 +211,23 @@ def collect_metrics(orders: DataFrame) -> DataFrame:
     global row, the user id, the product text, or the ``yyyy-MM-dd HH:mm`` UTC
     minute.  Revenue is exact and unrounded.  Works on streaming DataFrames in
     update or complete mode.
+
+    Grouping sets give no row at all for an empty input.  With
+    ``always_global`` (batch only) one marker row that weighs nothing joins the
+    input, so the global row (0 orders, 0 revenue) is always there without a
+    second pass; the empty groups the marker opens in the other grains are
+    dropped.
     """
     keyed = with_revenue(orders).select(
-        "user_id", "product", minute_start("event_ts").alias("minute"), "revenue_cents")
+        "user_id", "product", minute_start("event_ts").alias("minute"), "revenue_cents",
+        F.lit(1).cast("bigint").alias("_weight"))
+    if always_global:
+        marker = orders.sparkSession.createDataFrame([(None, None, None, 0, 0)], keyed.schema)
+        keyed = keyed.unionByName(marker)
     agg = keyed.groupingSets(
         [[], ["user_id"], ["product"], ["minute"]], "user_id", "product", "minute"
     ).agg(
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("_weight").alias("orders"),
         _sum_cents().alias("revenue_cents"),
         F.grouping_id().alias("_gid"),
     )
@@ -230,7 +240,15 @@ def collect_metrics(orders: DataFrame) -> DataFrame:
     key = (F.when(F.col("_gid") == 3, F.col("user_id"))
            .when(F.col("_gid") == 5, F.col("product"))
            .when(F.col("_gid") == 6, minute_label("minute")))
-    return agg.select(grain.alias("grain"), key.alias("group_key"), "orders", "revenue_cents")
+    rows = agg.select(grain.alias("grain"), key.alias("group_key"), "orders", "revenue_cents")
+    if always_global:
+        rows = rows.filter((F.col("grain") == "global") | (F.col("orders") > 0))
+    return rows
+
+
+def product_rows(totals: DataFrame) -> DataFrame:
+    """``product_totals`` output as ``product, orders, revenue`` (revenue as a double)."""
+    return totals.select("product", "orders", amount_from_cents("revenue_cents").alias("revenue"))
 
 
 def metrics_rows(collected: DataFrame) -> DataFrame:

@@ -70,3 +70,35 @@ def dashboard_data(orders: DataFrame, series_minutes: int = 12) -> DataFrame:
         F.lit("throughput").alias("panel"), minute_label("minute_start").alias("label"),
         F.col("orders").cast("double").alias("value"))
     return cards.unionByName(product_panel).unionByName(user_panel).unionByName(series)
+
+
+def dashboard_from_metrics(collected: DataFrame, series_minutes: int = 12) -> DataFrame:
+    """Dashboard rows (panel, label, value) from one ``collect_metrics`` result.
+
+    ``collected`` has ``grain, group_key, orders, revenue_cents`` and a global
+    row.  It is read by several branches, so callers pass a materialized result
+    (a store snapshot or a checkpoint) to keep the orders from being read again.
+    """
+    products = collected.filter(F.col("grain") == "product").select(
+        F.col("group_key").alias("product"), "orders", "revenue_cents")
+    totals = collected.filter(F.col("grain") == "global").select(
+        F.col("orders").alias("n"), F.col("revenue_cents").alias("c"))
+    product_count = products.agg(F.count(F.lit(1)).alias("p"))
+    card_rows = totals.select(F.explode(F.array(
+        F.struct(F.lit("total_orders").alias("label"), F.col("n").cast("double").alias("value")),
+        F.struct(F.lit("total_revenue").alias("label"), amount_from_cents("c").alias("value")),
+        F.struct(F.lit("avg_order_value").alias("label"), avg_amount_half_up("c", "n").alias("value")),
+    )).alias("r")).select(F.lit("card").alias("panel"), "r.label", "r.value")
+    product_card = product_count.select(
+        F.lit("card").alias("panel"), F.lit("products").alias("label"), F.col("p").cast("double").alias("value"))
+    product_panel = products.select(
+        F.lit("product_revenue").alias("panel"), F.col("product").alias("label"),
+        amount_from_cents("revenue_cents").alias("value"))
+    user_panel = collected.filter(F.col("grain") == "user").select(
+        F.lit("user_orders").alias("panel"), F.col("group_key").alias("label"),
+        F.col("orders").cast("double").alias("value"))
+    minutes = collected.filter(F.col("grain") == "minute").select(
+        F.col("group_key").alias("label"), F.col("orders").cast("double").alias("value"))
+    series = (minutes.orderBy(F.col("label").desc()).limit(series_minutes)
+              .select(F.lit("throughput").alias("panel"), "label", "value"))
+    return card_rows.unionByName(product_card).unionByName(product_panel).unionByName(user_panel).unionByName(series)

@@ -56,13 +56,23 @@ def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order count, revenue, average and the three top products."""
-    return reports.metrics_report(m.product_totals(load_orders(spark, tables_dir)), 3)
+    """Order count, revenue, average and the three top products.
+
+    The per-product totals feed two branches (totals and top three); they are
+    checkpointed once so the orders are read once.
+    """
+    products = m.product_totals(load_orders(spark, tables_dir)).checkpoint(eager=True)
+    return reports.metrics_report(products, 3)
 
 
 def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cards, product revenue, user orders and the twelve-minute throughput series."""
-    return reports.dashboard_data(load_orders(spark, tables_dir), 12)
+    """Cards, product revenue, user orders and the twelve-minute throughput series.
+
+    All panels derive from one grouping-sets aggregate, checkpointed once, as
+    the live dashboard derives them from one store snapshot.
+    """
+    collected = m.collect_metrics(load_orders(spark, tables_dir), always_global=True).checkpoint(eager=True)
+    return reports.dashboard_from_metrics(collected, 12)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,15 +99,19 @@ def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-product order count and revenue, joined from the two product tables."""
-    orders = load_orders(spark, tables_dir)
-    return m.product_metrics(m.orders_by_product(orders), m.revenue_cents_by_product(orders))
+    """Per-product order count and revenue.
+
+    Both product tables come from the same orders, so one aggregate gives both
+    columns and every product on both sides: the full outer join of
+    :func:`ordertide.operators.metrics.product_metrics` is needed only for
+    tables kept apart, such as restored state.
+    """
+    return m.product_rows(m.product_totals(load_orders(spark, tables_dir)))
 
 
 def product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every product seen, once."""
-    orders = load_orders(spark, tables_dir)
-    return m.product_keys(m.orders_by_product(orders), m.revenue_cents_by_product(orders))
+    """Every product seen, once: the keys of the one per-product aggregate."""
+    return m.product_totals(load_orders(spark, tables_dir)).select("product")
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +141,7 @@ def throughput_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global, user, product and minute counts and revenue in one aggregation."""
-    collected = m.collect_metrics(load_orders(spark, tables_dir))
-    return m.metrics_rows(m.with_global_row(spark, collected))
+    return m.metrics_rows(m.collect_metrics(load_orders(spark, tables_dir), always_global=True))
 
 
 def export_summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +158,7 @@ def export_users_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_products_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-product orders and revenue as one JSON document."""
-    orders = load_orders(spark, tables_dir)
-    products = m.product_metrics(m.orders_by_product(orders), m.revenue_cents_by_product(orders))
+    products = m.product_rows(m.product_totals(load_orders(spark, tables_dir)))
     return exports.keyed_json(
         spark, products, "product", F.struct(F.col("orders"), F.col("revenue")))
 

@@ -63,6 +63,11 @@ def test_empty_input(spark):
     assert m.orders_by_user(empty).count() == 0
     rows = m.metrics_rows(m.with_global_row(spark, m.collect_metrics(empty))).collect()
     assert [(r.grain, r.orders, r.revenue) for r in rows] == [("global", 0, 0.0)]
+    rows = m.metrics_rows(m.collect_metrics(empty, always_global=True)).collect()
+    assert [(r.grain, r.group_key, r.orders, r.revenue) for r in rows] == [("global", None, 0, 0.0)]
+    panels = reports.dashboard_from_metrics(m.collect_metrics(empty, always_global=True)).collect()
+    assert sorted((r.label, r.value) for r in panels) == [
+        ("avg_order_value", 0.0), ("products", 0.0), ("total_orders", 0.0), ("total_revenue", 0.0)]
     report = reports.metrics_report(m.product_totals(empty)).first()
     assert (report.total_orders, report.avg_order_value, report.top_products) == (0, 0.0, [])
 
@@ -87,3 +92,10 @@ def test_revenue_rounds_price_half_away_from_zero(spark):
     ])
     got = {r.order_id: r.revenue for r in m.order_revenue(decode_orders(topic_messages(rows))).collect()}
     assert got == {"a": 60.0, "b": -25.0, "c": 2.68}
+
+
+def test_always_global_matches_the_global_row_fallback(spark):
+    orders = _orders(spark)
+    plain = m.metrics_rows(m.with_global_row(spark, m.collect_metrics(orders))).collect()
+    marked = m.metrics_rows(m.collect_metrics(orders, always_global=True)).collect()
+    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, marked), key=str)
