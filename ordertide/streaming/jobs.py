@@ -22,7 +22,7 @@ from ordertide.functions.money import amount_from_cents, avg_amount_half_up
 from ordertide.operators import metrics as m
 from ordertide.operators import reports
 from ordertide.operators.retry import MANUAL_ACTION
-from ordertide.sources.decode import accepted, parse_orders, rejected
+from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
 from ordertide.sources.topics import stream_topic, topic_messages
 from ordertide.streaming.store import KeyedStore
 
@@ -55,6 +55,17 @@ def parsed_feed(spark: SparkSession, folder: str, file_glob: str | None,
     return deliveries_once(parse_orders(topic_messages(raw)), lateness)
 
 
+def rejected_feed(spark: SparkSession, folder: str, file_glob: str | None,
+                  lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic's undecodable messages, one per position, with payload and reason.
+
+    The payload is dropped from accepted messages before the de-duplicating
+    shuffle, so only rejected payloads move.
+    """
+    raw = stream_topic(spark, folder, file_glob, max_files_per_trigger)
+    return rejected(deliveries_once(reject_candidates(parse_orders(topic_messages(raw))), lateness))
+
+
 def _path(out_dir: str, *parts: str) -> str:
     return posixpath.join(out_dir.rstrip("/"), *parts)
 
@@ -73,7 +84,7 @@ def ingest_orders_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
     parsed = parsed_feed(spark, folder, file_glob, lateness)
     return [
         _to_parquet(accepted(parsed), out_dir, "orders", trigger),
-        _to_parquet(rejected(parsed), out_dir, "rejects", trigger),
+        _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger),
     ]
 
 
@@ -165,7 +176,7 @@ def order_totals_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
               .foreachBatch(lambda df, batch_id: store.write_batch(df, batch_id))
               .option("checkpointLocation", _path(out_dir, "_checkpoints", "totals"))
               .trigger(**trigger).start())
-    rejects = _to_parquet(rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
+    rejects = _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger)
     log = _to_parquet(order_log_stream(accepted(parsed_feed(spark, folder, file_glob, lateness))),
                       out_dir, "order_log", trigger)
     return [totals, rejects, log]
@@ -239,7 +250,7 @@ def live_metrics_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
     trigger = trigger or DRAIN
     metrics = materialize_metrics(spark, accepted(parsed_feed(spark, folder, file_glob, lateness)), out_dir,
                                   trigger)
-    rejects = _to_parquet(rejected(parsed_feed(spark, folder, file_glob, lateness)), out_dir, "rejects", trigger)
+    rejects = _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger)
     return [metrics, rejects]
 
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordertide.operators import metrics as m
-from ordertide.plans.inputs import load_orders
+from ordertide.plans.inputs import load_orders, load_rejects
 from ordertide.schema import MESSAGE_SCHEMA
 from ordertide.sources.topics import table_path
 from ordertide.streaming import jobs
@@ -92,6 +92,10 @@ def test_ingest_lands_each_position_once(spark, small_dir, feed_parts):
     cols = batch.columns
     assert landed.count() == batch.count()
     assert landed.select(*cols).exceptAll(batch).isEmpty()
+    landed_rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    batch_rejects = load_rejects(spark, small_dir)
+    assert landed_rejects.count() == batch_rejects.count()
+    assert landed_rejects.select(*batch_rejects.columns).exceptAll(batch_rejects).isEmpty()
 
 
 def test_store_skips_replayed_batch_and_compaction_keeps_reads(spark):
