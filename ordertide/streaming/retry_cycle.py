@@ -234,19 +234,56 @@ class RetryCycle:
             self.spark.createDataFrame([(now,)], "attempt_ts timestamp").write.mode("overwrite").parquet(path)
             return now
 
-    def _read_committed(self, name: str) -> DataFrame | None:
-        # Only committed batch folders are opened: a batch being written, or
-        # rewritten after a failure, is never listed by a reader.
-        batches = self.committed_batches()
-        if not batches:
-            return None
-        paths = [self.path(name, f"batch_id={b}") for b in batches]
-        return self.spark.read.option("basePath", self.path(name)).parquet(*paths)
+    def segments(self) -> list[int]:
+        """Batch ids up to which attempts have been compacted, one per recorded segment."""
+        recorded = self._read("attempt_segments")
+        if recorded is None:
+            return []
+        return sorted(row.upto for row in recorded.select("upto").distinct().collect())
 
     def committed_attempts(self) -> DataFrame | None:
-        """Attempts of committed micro-batches."""
-        attempts = self._read_committed("attempts")
-        return None if attempts is None else attempts.drop("batch_id")
+        """Attempts of committed micro-batches: compacted segments plus later batches.
+
+        Committed batch folders are opened by path, so a batch being written, or
+        rewritten after a failure, is never listed by a reader.
+        """
+        segments = self.segments()
+        last = segments[-1] if segments else None
+        batches = [b for b in self.committed_batches() if last is None or b > last]
+        parts = [self.spark.read.parquet(*[self.path("attempts_compacted", f"upto={u}") for u in segments])] \
+            if segments else []
+        if batches:
+            paths = [self.path("attempts", f"batch_id={b}") for b in batches]
+            parts.append(self.spark.read.option("basePath", self.path("attempts")).parquet(*paths)
+                         .drop("batch_id"))
+        if not parts:
+            return None
+        attempts = parts[0]
+        for part in parts[1:]:
+            attempts = attempts.unionByName(part)
+        return attempts
+
+    def compact(self) -> int | None:
+        """Fold the committed batches since the last compaction into one segment.
+
+        A long-running cycle writes one small folder per micro-batch; a segment
+        holds the attempts of every batch after the previous segment, so each
+        compaction writes only new attempts.  The segment is written before it
+        is recorded, and readers use recorded segments only, so a failure in
+        between leaves reads as they were.
+        """
+        segments = self.segments()
+        last = segments[-1] if segments else None
+        batches = [b for b in self.committed_batches() if last is None or b > last]
+        if not batches:
+            return last
+        upto = batches[-1]
+        paths = [self.path("attempts", f"batch_id={b}") for b in batches]
+        fresh = self.spark.read.option("basePath", self.path("attempts")).parquet(*paths).drop("batch_id")
+        fresh.write.mode("overwrite").parquet(self.path("attempts_compacted", f"upto={upto}"))
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(
+            self.path("attempt_segments"))
+        return upto
 
     def releases(self) -> DataFrame | None:
         """Retries handed from the gate to their next attempt (release_due_retries rows)."""
@@ -278,11 +315,14 @@ def retry_cycle_job(
     base: int = BACKOFF_BASE,
     every: str = "1 second",
     lateness: str = DEFAULT_LATENESS,
+    compact_every: int = 600,
 ) -> StreamingQuery:
     """Start the retry service over a landed topic; returns the running query.
 
     The gate's timers need a state store with timer support, so the session's
-    state store provider is set to RocksDB for this query.
+    state store provider is set to RocksDB for this query.  Every
+    ``compact_every`` micro-batches the committed attempts are folded into a
+    segment (see :meth:`RetryCycle.compact`).
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     cycle = RetryCycle(spark, out_dir)
@@ -316,6 +356,8 @@ def retry_cycle_job(
             cycle.path("dlq_topic", f"batch_id={batch_id}"))
         r.dlq_alerts(dead).write.mode("overwrite").parquet(cycle.path("alerts", f"batch_id={batch_id}"))
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(cycle.path("commits"))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            cycle.compact()
 
     return (deliveries.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", cycle.path("_checkpoints", "cycle"))

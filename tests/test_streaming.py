@@ -125,6 +125,12 @@ def test_live_retry_cycle_matches_batch_rounds(spark, small_dir):
     assert live.count() == batch.count()
     assert live.exceptAll(batch).isEmpty()
 
+    upto = cycle.compact()
+    assert upto is not None and cycle.compact() == upto
+    compacted = r.attempt_rows(cycle.committed_attempts())
+    assert compacted.count() == batch.count()
+    assert compacted.exceptAll(batch).isEmpty()
+
 
 def test_held_retries_survive_a_stop_and_are_released_after_restart(spark, small_dir):
     import time
@@ -141,7 +147,9 @@ def test_held_retries_survive_a_stop_and_are_released_after_restart(spark, small
     assert cycle.pending_retries() > 0
     query.stop()
 
-    drain(retry_cycle_job(spark, small_dir, out, "order_feed.parquet"), cycle)
+    # Compacting every second batch mixes segments with later batch folders.
+    drain(retry_cycle_job(spark, small_dir, out, "order_feed.parquet", compact_every=2), cycle)
+    assert cycle.segments()
 
     live = r.attempt_rows(cycle.committed_attempts())
     batch = r.attempt_rows(r.process_with_retries(spark, r.first_deliveries(load_orders(spark, small_dir))))
