@@ -99,3 +99,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = distinct_positions(
         feed_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "event_ts"))
     return a.lateness_profile(messages)
+
+
+def retry_wait_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual waits between retries on the retry topic, per retry count, against the backoff."""
+    return a.retry_wait_profile(load_orders(spark, tables_dir, RETRY_FEED))
