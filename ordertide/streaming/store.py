@@ -27,8 +27,10 @@ class KeyedStore:
     """Latest value per key over committed micro-batches."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], values: list[str],
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | None = None, compact_every: int | None = 600):
         self.spark = spark
+        # Committed batches between compactions; None or 0 leaves compaction to the caller.
+        self.compact_every = compact_every
         self.schema = schema
         self.path = path.rstrip("/")
         self.keys = keys
@@ -64,6 +66,8 @@ class KeyedStore:
         changed.select(*self.keys, *self.values).write.mode("overwrite").parquet(
             posixpath.join(self._data_path(), f"batch_id={batch_id}"))
         self._commit(batch_id, "batch")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact()
 
     def _latest_base(self) -> int | None:
         bases = self.commits().filter(F.col("kind") == "base").agg(F.max("batch_id")).first()[0]

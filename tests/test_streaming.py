@@ -158,3 +158,16 @@ def test_held_retries_survive_a_stop_and_are_released_after_restart(spark, small
     releases = cycle.releases()
     assert releases.filter("released_ts < due_ts").isEmpty()
     assert releases.count() == batch.filter("route = 'retry'").count()
+
+
+def test_store_compacts_on_its_cadence_without_changing_reads(spark):
+    store = KeyedStore(spark, _fresh("store-cadence"), ["k"], ["v"], compact_every=2)
+    schema = "k string, v bigint"
+    expected = {}
+    for batch_id in range(6):
+        rows = [(f"k{batch_id % 3}", batch_id), ("shared", 10 * batch_id)]
+        store.write_batch(spark.createDataFrame(rows, schema), batch_id)
+        expected.update({(k,): v for k, v in rows})
+        assert _as_dict(store.read(), ["k"], "v") == expected
+    bases = store.commits().filter("kind = 'base'").select("batch_id").collect()
+    assert sorted(r.batch_id for r in bases) == [2, 4]
