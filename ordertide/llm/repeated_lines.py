@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertide.llm.arrow_text import LOWER, NOT_SPACE, SpanHashes, int64_column, joined_spans, text_slices
 
@@ -162,12 +163,14 @@ def repeated_line_bitmaps(
 
 
 def without_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every document without the lines that its bitmap drops.
 
-    Returns ``doc_id, n_lines, n_dropped, kept``, one row per input row; ``kept``
-    joins the remaining lines by line breaks.  A null text is one empty line.
+    Returns ``doc_id, n_lines, n_dropped, kept, carried``, one row per input row;
+    ``kept`` joins the remaining lines by line breaks, and the struct ``carried`` holds
+    the columns named in ``carry``, if any.  A null text is one empty line.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,13 +187,17 @@ def without_repeated_lines(
             kept = np.bincount(row[keep], minlength=part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts), pa.array(counts - kept),
-                 joined_spans(data, starts[keep], ends[keep], kept, 10)],
-                names=["doc_id", "n_lines", "n_dropped", "kept"],
+                 joined_spans(data, starts[keep], ends[keep], kept, 10), part.column(3)],
+                names=["doc_id", "n_lines", "n_dropped", "kept", "carried"],
             )
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("body"))
-    found = repeated_line_bitmaps(docs, id_col, text_col, min_chars, min_docs)
-    return (
-        texts.join(found, "doc_id", "left").select("doc_id", "body", "keep")
-        .mapInArrow(cut, "doc_id bigint, n_lines bigint, n_dropped bigint, kept string")
+    texts = docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("body"),
+        F.struct(*(carry or (F.lit(None).cast("boolean").alias("nothing"),))).alias("carried"),
     )
+    found = repeated_line_bitmaps(docs, id_col, text_col, min_chars, min_docs)
+    schema = T.StructType([
+        T.StructField("doc_id", T.LongType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()),
+        T.StructField("kept", T.StringType()), texts.schema["carried"],
+    ])
+    return texts.join(found, "doc_id", "left").select("doc_id", "body", "keep", "carried").mapInArrow(cut, schema)
