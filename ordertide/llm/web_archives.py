@@ -216,4 +216,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, RECORD_SCHEMA)
+    # A fixed number of partitions: the few short paths would otherwise all go to one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("archive").repartition(tasks, "archive").mapInArrow(read, RECORD_SCHEMA)
