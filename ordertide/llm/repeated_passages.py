@@ -64,7 +64,9 @@ def repeated_passages(
     A null text has no words; a text shorter than the window has no windows; rows
     without an id are not compared; rows that share an id count as one document.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    # Ranges of hashes, and groups of documents; each range sends one block to each group.
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 2 * groups
 
     def blocks(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         hashes, ids, positions = (np.concatenate(x) for x in zip(*held))
@@ -115,9 +117,9 @@ def repeated_passages(
         known[open_] = _later_than_first(hashes[open_], ids[open_])
         order = np.flatnonzero(known)
         order = order[np.lexsort((positions[order], ids[order]))]
-        group = ids[order] % shards
+        group = ids[order] % groups
         order, group = order[np.argsort(group, kind="stable")], np.sort(group)
-        bounds = np.flatnonzero(np.diff(group, prepend=-1, append=shards))
+        bounds = np.flatnonzero(np.diff(group, prepend=-1, append=groups))
         packed = [_pack_places(ids[order[a:b]], positions[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
         return pa.table({"shard": pa.array(group[bounds[:-1]], pa.int32()), "places": pa.array(packed, pa.binary())})
 
