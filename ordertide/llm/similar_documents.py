@@ -60,11 +60,12 @@ def _shingle_sets(part, data, offsets, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
-    """``doc_id, set_key, size, sample`` of every document with words.
+    """``doc_id, set_key, size, sample, marks`` of every document with words.
 
     ``set_key`` is equal for equal shingle sets.  The sample holds the shingles whose
     random value is below a bound that falls with the set's size, so similar sets have
-    similar samples of about ``SAMPLE_SIZE`` shingles.
+    similar samples of about ``SAMPLE_SIZE`` shingles.  ``marks`` are their lowest 16
+    bits, enough to tell the documents of one bucket apart.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,27 +78,28 @@ def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
             value = (mix(hashes) >> np.uint64(11)) * 2.0**-53
             chosen = value * np.maximum(sizes, 1)[row] < SAMPLE_SIZE
             tokens = pa.array((hashes[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            counts = np.bincount(row[chosen], minlength=part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(key), pa.array(sizes, pa.int32()),
-                 list_array(tokens, np.bincount(row[chosen], minlength=part.num_rows))],
-                names=["doc_id", "set_key", "size", "sample"],
+                 list_array(tokens, counts), list_array(pa.array(tokens.to_numpy().astype(np.int16)), counts)],
+                names=["doc_id", "set_key", "size", "sample", "marks"],
             ).filter(pa.array(sizes > 0))
 
-    return texts.mapInArrow(sample, "doc_id bigint, set_key bigint, size int, sample array<int>")
+    return texts.mapInArrow(sample, "doc_id bigint, set_key bigint, size int, sample array<int>, marks array<smallint>")
 
 
-def _split(members: DataFrame, overlap: float, runs: int = 0) -> DataFrame:
+def _split(members: DataFrame, overlap: float, column: str, runs: int = 0) -> DataFrame:
     """Extend each document's path by the sampled shingles that a random function of the path picks.
 
-    ``members`` holds ``rep, sample`` and, unless ``runs`` starts new paths, ``path``.
+    ``members`` holds ``rep``, the sample in ``column`` and, unless ``runs`` starts new paths, ``path``.
     Two documents at the threshold pick one common shingle on average.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rep, sample = int64_column(batch, "rep"), batch.column(batch.schema.get_field_index("sample"))
+            rep, sample = int64_column(batch, "rep"), batch.column(batch.schema.get_field_index(column))
             sizes = sample.value_lengths().to_numpy(zero_copy_only=False)
-            tokens = sample.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64)
+            tokens = sample.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             row = np.repeat(np.arange(len(rep)), sizes)
             starts = [mix(np.full(len(rep), r + 1, np.uint64)) for r in range(runs)] or [int64_column(batch, "path").view(np.uint64)]
             for start in starts:
@@ -116,8 +118,8 @@ def _alike(a: str, b: str, similarity: float, slack: float) -> Column:
     ``slack`` is taken off the expected overlap, for the samples' random error.
     """
     small, large = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
-    common = F.size(F.array_intersect(f"{a}.sample", f"{b}.sample"))
-    sampled = F.greatest(F.size(f"{a}.sample"), F.size(f"{b}.sample"))
+    common = F.size(F.array_intersect(f"{a}.marks", f"{b}.marks"))
+    sampled = F.greatest(F.size(f"{a}.marks"), F.size(f"{b}.marks"))
     return (small >= similarity * large) & (common >= (similarity - slack) * sampled)
 
 
@@ -130,14 +132,14 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
     of all pairs.
     """
     overlap = 2 * similarity / (1 + similarity)
-    paths, found = _split(sets, overlap, runs_for(recall)), []
+    paths, found = _split(sets, overlap, "sample", runs_for(recall)), []
     while True:
         buckets = paths.groupBy("path").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep")).alias("pivot")
         ).where("n > 1")
         members = (
             paths.join(buckets.select("path", "n", F.col("pivot.rep").alias("pivot")), "path")
-            .join(sets.select("rep", "size", "sample"), "rep").checkpoint()
+            .join(sets.select("rep", "size", "marks"), "rep").checkpoint()
         )
         small = members.where(F.col("n") <= SMALL_BUCKET)
         found.append(
@@ -146,16 +148,16 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
             .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
         )
         large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("rep") != F.col("pivot"))).alias("x").join(
-            sets.select(F.col("rep").alias("pivot"), "size", "sample").alias("y"), "pivot"
+            sets.select(F.col("rep").alias("pivot"), "size", "marks").alias("y"), "pivot"
         ).select(
-            "path", F.col("x.rep").alias("rep"), "pivot", F.col("x.sample").alias("sample"),
+            "path", F.col("x.rep").alias("rep"), "pivot", F.col("x.marks").alias("marks"),
             _alike("x", "y", similarity, 0.2).alias("near"), _alike("x", "y", similarity, -0.05).alias("linked"),
         ).checkpoint()
         found.append(large.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
         rest = large.where("not linked")
         if rest.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        paths = _split(rest, overlap)
+        paths = _split(rest, overlap, "marks")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -229,7 +231,7 @@ def similar_documents(
     samples = shingle_samples(comparable, words).checkpoint()
     copies = samples.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     member = samples.select("doc_id", "set_key").join(copies, "set_key").select("doc_id", "rep")
-    sets = samples.join(copies, "set_key").where("doc_id = rep").select("rep", "size", "sample").dropDuplicates(["rep"]).checkpoint()
+    sets = samples.join(copies, "set_key").where("doc_id = rep").select("rep", "size", "sample", "marks").dropDuplicates(["rep"]).checkpoint()
     pairs = candidate_pairs(sets, similarity, recall).checkpoint()
     links = _verified(comparable, pairs, similarity, words).checkpoint()
     degrees = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("n_links"))
