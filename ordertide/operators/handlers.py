@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 # Marker that makes an order id fail validation wherever it appears (case-sensitive).
 FAIL_MARKER = "FAIL"
 # Error texts of the built-in handlers.
-TRANSIENT_ERROR = "payment service temporarily unavailable"
-INVALID_ID_PREFIX = "invalid order id: "
+TRANSIENT_ERROR = "no confirmation received for this order"
+INVALID_ID_PREFIX = "failure marker in order id "
 
 
 class ExpressionHandler:

@@ -103,8 +103,10 @@ def attempt_once(
     base: int = BACKOFF_BASE,
 ) -> DataFrame:
     """One full attempt: handler, annotation, routing and backoff."""
-    return backoff_schedule(
-        route_outcomes(annotate_failures(apply_handler(deliveries, handler)), max_retries), base)
+    routed = route_outcomes(annotate_failures(apply_handler(deliveries, handler)), max_retries)
+    # A negative retry count on arrival does not buy further attempts.
+    spent = (F.col("route") == ROUTE_RETRY) & (F.col("attempt") > max_retries)
+    return backoff_schedule(routed.withColumn("route", F.when(spent, F.lit(ROUTE_DLQ)).otherwise(F.col("route"))), base)
 
 
 def first_deliveries(orders: DataFrame) -> DataFrame:
@@ -125,8 +127,8 @@ def process_with_retries(
     ``deliveries`` are decoded orders with ``attempt`` and ``attempt_ts`` (see
     :func:`first_deliveries`).  In batch the clock is simulated: a retry runs
     exactly when it falls due.  Round ``r`` is written under
-    ``work_dir/round=r`` before its retries feed round ``r + 1``; an order
-    arriving with ``retry_count >= 0`` gets at most ``max_retries + 1`` attempts.
+    ``work_dir/round=r`` before its retries feed round ``r + 1``; a
+    delivery gets at most ``max_retries + 1`` attempts.
     """
     work_dir = work_dir or new_work_dir(spark, "retry-rounds")
     pending = deliveries

@@ -18,7 +18,7 @@ one task holding all of its orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import amount_from_cents
@@ -94,16 +94,20 @@ def running_totals_rows(orders: DataFrame, ranges: int | None = None) -> DataFra
     )
 
 
+def order_line() -> Column:
+    """The log text of one order, from its columns and the user's running count."""
+    return F.format_string(
+        "%s: %d of %s, revenue %.2f, order no. %d of %s",
+        F.col("order_id"), F.col("quantity"), F.col("product"),
+        amount_from_cents("revenue_cents"), F.col("user_order_no"), F.col("user_id"),
+    )
+
+
 def order_log(orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """One log line per order: id, product, quantity, revenue and running counts."""
     numbered = running_user_orders(running_totals(ranged(with_revenue(orders), ranges)))
-    line = F.format_string(
-        "[%s] %s x%d = $%.2f | user %s has %d orders",
-        F.col("order_id"), F.col("product"), F.col("quantity"),
-        amount_from_cents("revenue_cents"), F.col("user_id"), F.col("user_order_no"),
-    )
     return numbered.select(
         "kafka_partition", "kafka_offset", "order_id", "product", "quantity",
         amount_from_cents("revenue_cents").alias("revenue"),
-        "user_order_no", "order_no", line.alias("line"),
+        "user_order_no", "order_no", order_line().alias("line"),
     )

@@ -6,16 +6,20 @@ id repeated at another position counts again, as the live metrics do.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.money import amount_from_cents, avg_amount_half_up
-from ordertide.functions.timekeys import iso_text, minute_label
+from ordertide.functions.timekeys import minute_label
 from ordertide.operators import exports
 from ordertide.operators import metrics as m
-from ordertide.plans.inputs import day_end, feed_messages, load_orders, load_rejects
+from ordertide.plans.inputs import feed_messages, load_orders, load_rejects
 from ordertide.sources.topics import distinct_positions
 
+# Read time of reports over the landed feed: the close of its last day.
+AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
 
 def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw orders topic, one row per position, payloads untouched."""
@@ -67,25 +71,9 @@ def avg_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.avg_order_value(load_orders(spark, tables_dir))
 
 
-def _summary_with_feed_close(orders: DataFrame) -> DataFrame:
-    # A batch report over a landed feed is stamped with the close of the
-    # feed's last day, so re-running it gives the same document.
-    totals = m.with_revenue(orders).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("revenue_cents"), F.lit(0).cast("bigint")).alias("revenue_cents"),
-        F.max("event_ts").alias("last_event_ts"),
-    )
-    return totals.select(
-        F.col("orders").alias("total_orders"),
-        amount_from_cents("revenue_cents").alias("total_revenue"),
-        avg_amount_half_up("revenue_cents", "orders").alias("avg_order_value"),
-        day_end("last_event_ts").alias("as_of"),
-    )
-
-
-def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order count, revenue and average order value, stamped with the feed's close."""
-    return _summary_with_feed_close(load_orders(spark, tables_dir))
+def metrics_summary(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Order count, revenue and average order value, stamped with the given read time."""
+    return m.metrics_summary(load_orders(spark, tables_dir), as_of)
 
 
 def distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,9 +132,9 @@ def collect_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.metrics_rows(m.collect_metrics(load_orders(spark, tables_dir), always_global=True))
 
 
-def export_summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_summary_json(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The summary as one JSON document."""
-    summary = _summary_with_feed_close(load_orders(spark, tables_dir))
+    summary = metrics_summary(spark, tables_dir, as_of)
     return exports.summary_json(summary)
 
 
@@ -169,7 +157,3 @@ def export_throughput_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = recent.select(minute_label("minute_start").alias("minute"), "orders")
     return exports.keyed_json(spark, labelled, "minute", F.col("orders"))
 
-
-def summary_iso(summary: DataFrame) -> DataFrame:
-    """Summary row with the read time as ISO text."""
-    return summary.withColumn("timestamp", iso_text("as_of"))

@@ -29,6 +29,9 @@ REQUIRED_TEXT = ["order_id", "user_id", "product"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# Marks the end of a payload while it is parsed.
+_END = "end of payload"
+
 FIELDS = REQUIRED_TEXT + ["quantity", "price", "retry_count", "error_message"]
 
 
@@ -42,7 +45,8 @@ def _is_integer(t: Column) -> Column:
 
 
 def _is_whole_number(t: Column) -> Column:
-    return _is_integer(t) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Integers beyond bigint are decimals; a shorter decimal was written with a fraction, as 5.0.
+    return _is_integer(t) | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def _is_number(t: Column) -> Column:
@@ -72,8 +76,11 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     """
     doc = F.col("_doc")
     values = F.col("_values")
-    with_doc = messages.withColumn("_doc", F.try_parse_json(F.col("payload")))
-    with_values = with_doc.withColumn("_values", F.try_variant_get(doc, "$", ORDER_VALUES))
+    # The parser stops after the first value.  As the first of two array members, the
+    # payload is followed by the second one only if it holds a single value.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]')))
+    with_doc = messages.withColumn("_doc", listed)
+    with_values = with_doc.withColumn("_values", F.try_variant_get(doc, "$[0]", ORDER_VALUES))
     with_types = with_values.withColumns(
         {f"_t_{name}": F.schema_of_variant(values[name]) for name in FIELDS})
     t = {name: F.col(f"_t_{name}") for name in FIELDS}
@@ -82,7 +89,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     checks = [
         F.when(F.col("payload").isNull(), F.lit("null payload")),
         F.when(F.trim(F.col("payload")) == "", F.lit("empty payload")),
-        F.when(doc.isNull(), F.lit("malformed JSON")),
+        F.when(doc.isNull() | ~F.try_variant_get(doc, "$[1]", "string").eqNullSafe(F.lit(_END)), F.lit("malformed JSON")),
         F.when(values.isNull(), F.lit("payload is not a JSON object")),
     ]
     for name in REQUIRED_TEXT + ["quantity", "price"]:

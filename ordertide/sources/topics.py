@@ -39,16 +39,18 @@ def stream_topic(
 ) -> DataFrame:
     """Streaming read of a landed topic folder, one micro-batch per new file set.
 
-    ``file_glob`` selects the topic's files when the folder holds several
-    tables.  The file source records processed files in the checkpoint, so a
+    ``file_glob`` selects the topic when the folder holds several tables; it may
+    name a single file or a table that is a folder of files.  The file source records processed files in the checkpoint, so a
     restarted query resumes after the last committed batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if not file_glob:
+        return reader.parquet(folder)
+    if not any(c in file_glob for c in "*?[{"):
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"  # only a pattern may stand for a single file
+    return reader.parquet(posixpath.join(folder, file_glob))
 
 
 def topic_messages(raw: DataFrame) -> DataFrame:

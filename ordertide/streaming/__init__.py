@@ -1,7 +1,7 @@
 """Continuous jobs on Structured Streaming: ingest, totals, live metrics, retries, alerts.
 
 Every job reads a landed topic folder as a stream, keeps each position once
-(de-duplication state bounded by a watermark on event time), and writes with
+(every position seen is remembered), and writes with
 exactly-once sinks: the Parquet file sink (its manifest ignores uncommitted
 files) or a batch-id keyed store written from ``foreachBatch``.  Restarting a
 job from its checkpoint resumes after the last committed micro-batch.

@@ -22,29 +22,32 @@ from ordertide.functions.money import amount_from_cents
 from ordertide.operators import metrics as m
 from ordertide.operators import reports
 from ordertide.operators.retry import MANUAL_ACTION
+from ordertide.operators.running import order_line
 from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
 from ordertide.sources.topics import stream_topic, topic_messages
 from ordertide.streaming.store import KeyedStore
 
-# Event-time lateness after which a redelivered position may be seen again as
-# new; landed copies and late rows arrive within hours, far inside this bound.
-DEFAULT_LATENESS = "7 days"
+# How late a message may arrive.  None accepts any, so a backfill or a partition
+# that lags behind loses nothing; the positions seen stay in the state store.
+DEFAULT_LATENESS = None
 DRAIN = {"availableNow": True}
 
 
-def deliveries_once(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Keep each position once; de-duplication state expires with the watermark.
+def deliveries_once(messages: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
+    """Keep each position once.
 
-    Copies of a message share its broker time, so including ``event_ts`` in the
-    key lets state for old positions be dropped without ever admitting a copy
-    that arrives within ``lateness``.
+    By default every position is remembered, whatever its age.  With a
+    ``lateness`` the state of older positions expires, and so messages that
+    arrive later than that after the newest one are dropped: only for topics
+    whose lateness is known to be bounded.
     """
-    return (messages.withWatermark("event_ts", lateness)
-            .dropDuplicates(["kafka_partition", "kafka_offset", "event_ts"]))
+    if lateness:
+        messages = messages.withWatermark("event_ts", lateness)
+    return messages.dropDuplicates(["kafka_partition", "kafka_offset", "event_ts"])
 
 
 def parsed_feed(spark: SparkSession, folder: str, file_glob: str | None,
-                lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+                lateness: str | None = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic as a stream of parsed messages, one per position.
 
     Parsing comes before the de-duplication so that the accept and reject
@@ -56,7 +59,7 @@ def parsed_feed(spark: SparkSession, folder: str, file_glob: str | None,
 
 
 def rejected_feed(spark: SparkSession, folder: str, file_glob: str | None,
-                  lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+                  lateness: str | None = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic's undecodable messages, one per position, with payload and reason.
 
     The payload is dropped from accepted messages before the de-duplicating
@@ -78,7 +81,7 @@ def _to_parquet(df: DataFrame, out_dir: str, name: str, trigger: dict) -> Stream
 
 
 def ingest_orders_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
-                      trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
+                      trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Land the orders topic as ``orders`` and ``rejects`` Parquet tables, exactly once."""
     trigger = trigger or DRAIN
     parsed = parsed_feed(spark, folder, file_glob, lateness)
@@ -117,8 +120,10 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("kafka_offset", T.LongType()),
     T.StructField("order_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("revenue_cents", T.LongType()),
     T.StructField("user_order_no", T.LongType()),
-    T.StructField("line", T.StringType()),
 ])
 
 
@@ -130,18 +135,15 @@ def _number_user_orders(key, chunks: Iterator[pd.DataFrame], state: GroupState)
     before = state.get[0] if state.exists else 0
     numbers = before + pd.RangeIndex(1, len(batch) + 1)
     state.update((int(before + len(batch)),))
-    lines = [
-        f"[{o}] {p} x{q} = ${c / 100:.2f} | user {u} has {n} orders"
-        for o, p, q, c, u, n in zip(batch["order_id"], batch["product"], batch["quantity"],
-                                     batch["revenue_cents"], batch["user_id"], numbers)
-    ]
     yield pd.DataFrame({
         "kafka_partition": batch["kafka_partition"].astype("int32"),
         "kafka_offset": batch["kafka_offset"],
         "order_id": batch["order_id"],
         "user_id": batch["user_id"],
+        "product": batch["product"],
+        "quantity": batch["quantity"],
+        "revenue_cents": batch["revenue_cents"],
         "user_order_no": pd.Series(numbers, dtype="int64"),
-        "line": lines,
     })
 
 
@@ -154,8 +156,10 @@ def order_log_stream(orders: DataFrame) -> DataFrame:
     cols = m.with_revenue(orders).select(
         "kafka_partition", "kafka_offset", "event_ts", "order_id", "user_id", "product", "quantity",
         "revenue_cents")
-    return cols.groupBy("user_id").applyInPandasWithState(
+    numbered = cols.groupBy("user_id").applyInPandasWithState(
         _number_user_orders, _LOG_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
+    return numbered.select(
+        "kafka_partition", "kafka_offset", "order_id", "user_id", "user_order_no", order_line().alias("line"))
 
 
 def totals_store(spark: SparkSession, out_dir: str) -> KeyedStore:
@@ -163,7 +167,7 @@ def totals_store(spark: SparkSession, out_dir: str) -> KeyedStore:
 
 
 def order_totals_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
-                     trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
+                     trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Per-user order counts and all-time revenue kept durable and readable while running.
 
     Three queries over the same topic: the totals (update mode into a keyed
@@ -245,7 +249,7 @@ def materialize_metrics(spark: SparkSession, orders: DataFrame, out_dir: str, tr
 
 
 def live_metrics_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
-                     trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
+                     trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Live global, user, product and minute metrics plus the rejects quarantine."""
     trigger = trigger or DRAIN
     metrics = materialize_metrics(spark, accepted(parsed_feed(spark, folder, file_glob, lateness)), out_dir,
@@ -279,7 +283,7 @@ def dashboard_from_snapshot(collected: DataFrame, series_minutes: int = 12) -> D
 # ---------------------------------------------------------------- dead letters
 
 def dlq_monitor_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
-                    trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> list[StreamingQuery]:
+                    trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
     """Raise one alert per dead-lettered order into a durable ``alerts`` table."""
     trigger = trigger or DRAIN
     dead = accepted(parsed_feed(spark, folder, file_glob, lateness))

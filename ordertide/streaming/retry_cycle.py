@@ -314,7 +314,7 @@ def retry_cycle_job(
     max_retries: int = MAX_RETRIES,
     base: int = BACKOFF_BASE,
     every: str = "1 second",
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = DEFAULT_LATENESS,
     compact_every: int = 600,
 ) -> StreamingQuery:
     """Start the retry service over a landed topic; returns the running query.

@@ -15,6 +15,7 @@ from ordertide.schema import MESSAGE_SCHEMA
 from ordertide.sources.topics import table_path
 from ordertide.streaming import jobs
 from ordertide.streaming.store import KeyedStore
+from tests.util import messages, order_json
 
 PARTS = "part-*.parquet"
 
@@ -171,3 +172,15 @@ def test_store_compacts_on_its_cadence_without_changing_reads(spark):
         assert _as_dict(store.read(), ["k"], "v") == expected
     bases = store.commits().filter("kind = 'base'").select("batch_id").collect()
     assert sorted(r.batch_id for r in bases) == [2, 4]
+
+
+def test_topic_in_several_files_with_an_old_one_arriving_late(spark, tmp_path):
+    """A table that is a folder is read, and a backfill older than a week loses nothing."""
+    table, out = str(tmp_path / "orders.parquet"), str(tmp_path / "out")
+    payload = order_json("ORD-1", "u", "P", 1, 2.0)
+    for days in (["2026-03-31", "2026-03-30"], ["2026-03-02", "2026-03-31"]):
+        for day in days:
+            rows = [(int(day[-2:]), i, f"{day} 00:00:0{i}", None, payload) for i in range(3)]
+            messages(spark, rows).coalesce(1).write.mode("append").parquet(table)
+        jobs.await_all(jobs.ingest_orders_job(spark, str(tmp_path), out, "orders.parquet"))
+    assert spark.read.parquet(f"{out}/orders").count() == 9
