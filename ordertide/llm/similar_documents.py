@@ -24,6 +24,8 @@ from ordertide.llm.arrow_text import LOWER, WORD, SpanHashes, int64_column, list
 SAMPLE_SIZE = 48
 # Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 10
+# Up to this many ids of documents with candidates are sent to every task; beyond, they are joined by a shuffle.
+BROADCAST_IDS = 5_000_000
 # Splits that one run is expected to need for the runs' recall; deeper buckets are still split.
 EXPECTED_DEPTH = 3
 
@@ -91,23 +93,32 @@ def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
 def _split(members: DataFrame, overlap: float, column: str, runs: int = 0) -> DataFrame:
     """Extend each document's path by the sampled shingles that a random function of the path picks.
 
-    ``members`` holds ``rep``, the sample in ``column`` and, unless ``runs`` starts new paths, ``path``.
-    Two documents at the threshold pick one common shingle on average.
+    ``members`` holds ``rep``, the sample in ``column`` and, unless ``runs`` starts new paths, ``path``
+    and ``steps``, the number of shingles to add to it.  Two documents at the threshold pick one common
+    shingle a step on average.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rep, sample = int64_column(batch, "rep"), batch.column(batch.schema.get_field_index(column))
             sizes = sample.value_lengths().to_numpy(zero_copy_only=False)
+            first = np.cumsum(sizes) - sizes
             tokens = sample.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            row = np.repeat(np.arange(len(rep)), sizes)
             starts = [mix(np.full(len(rep), r + 1, np.uint64)) for r in range(runs)] or [int64_column(batch, "path").view(np.uint64)]
-            for start in starts:
-                path = mix(mix(start)[row] ^ tokens)
-                chosen = (path >> np.uint64(11)) * 2.0**-53 * sizes[row] * overlap < 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(path[chosen]).view(np.int64)), pa.array(rep[row[chosen]])], names=["path", "rep"]
-                )
+            for path in starts:
+                doc, steps = np.arange(len(rep)), np.ones(len(rep), int) if runs else int64_column(batch, "steps")
+                while len(doc):
+                    size = sizes[doc]
+                    row = np.repeat(np.arange(len(doc)), size)
+                    token = np.arange(len(row)) + np.repeat(first[doc] - np.cumsum(size) + size, size)
+                    longer = mix(mix(path)[row] ^ tokens[token])
+                    chosen = (longer >> np.uint64(11)) * 2.0**-53 * size[row] * overlap < 1
+                    path, doc, steps = mix(longer[chosen]), doc[row[chosen]], steps[row[chosen]] - 1
+                    done = steps == 0
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(path[done].view(np.int64)), pa.array(rep[doc[done]])], names=["path", "rep"]
+                    )
+                    path, doc, steps = path[~done], doc[~done], steps[~done]
 
     return members.mapInArrow(split, "path bigint, rep bigint")
 
@@ -130,8 +141,12 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
     Those that are clearly similar to it are linked through it and need no further
     split, so a large group of near copies costs one pair per member and run instead
     of all pairs.
+
+    Documents just below the threshold to each other part slowly.  So the more often a
+    bucket was split and the larger it still is, the more steps its next split takes.
     """
     overlap = 2 * similarity / (1 + similarity)
+    steps, splits = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1, 0
     paths, found = _split(sets, overlap, "sample", runs_for(recall)), []
     while True:
         buckets = paths.groupBy("path").agg(
@@ -150,14 +165,15 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
         large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("rep") != F.col("pivot"))).alias("x").join(
             sets.select(F.col("rep").alias("pivot"), "size", "marks").alias("y"), "pivot"
         ).select(
-            "path", F.col("x.rep").alias("rep"), "pivot", F.col("x.marks").alias("marks"),
+            "path", "n", F.col("x.rep").alias("rep"), "pivot", F.col("x.marks").alias("marks"),
             _alike("x", "y", similarity, 0.2).alias("near"), _alike("x", "y", similarity, -0.05).alias("linked"),
         ).checkpoint()
         found.append(large.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
         rest = large.where("not linked")
         if rest.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        paths = _split(rest, overlap, "marks")
+        splits += 1
+        paths = _split(rest.withColumn("steps", F.least(steps, F.lit(splits))), overlap, "marks")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -179,7 +195,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int)
                 good.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)  # leaves the whole texts where they are
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         full_sets, "doc_id bigint, tokens binary"
     ).dropDuplicates(["doc_id"]).checkpoint()
