@@ -104,3 +104,26 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_wait_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual waits between retries on the retry topic, per retry count, against the backoff."""
     return a.retry_wait_profile(load_orders(spark, tables_dir, RETRY_FEED))
+
+
+def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per cause and hour, to tell an outage from bad orders."""
+    return a.failure_causes(
+        load_orders(spark, tables_dir, RETRY_FEED), load_orders(spark, tables_dir, DEAD_LETTER_FEED))
+
+
+def lost_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retries and dead letters whose preceding message is on no topic."""
+    return a.lost_messages(
+        load_orders(spark, tables_dir), load_orders(spark, tables_dir, RETRY_FEED),
+        load_orders(spark, tables_dir, DEAD_LETTER_FEED))
+
+
+def net_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product without orders sent twice or given up."""
+    return a.net_revenue_by_product(load_orders(spark, tables_dir), load_orders(spark, tables_dir, DEAD_LETTER_FEED))
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product texts that senders write in more than one way."""
+    return a.product_name_variants(load_orders(spark, tables_dir))

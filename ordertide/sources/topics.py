@@ -64,6 +64,22 @@ def topic_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Messages from the rows of Spark's Kafka source, batch or stream.
+
+    Key and value are UTF-8 text and stay as they are.  Pass the result to the decoder
+    like landed messages; ``topic`` tells them apart when several topics are read.
+    """
+    return records.select(
+        "topic",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("event_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def distinct_positions(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per position: repeated deliveries of a message collapse to one.
 

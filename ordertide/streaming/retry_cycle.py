@@ -28,6 +28,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,7 @@ from ordertide.schema import BACKOFF_BASE, MAX_RETRIES, ORDER_FIELDS
 from ordertide.sources.publish import order_payload
 from ordertide.sources.decode import accepted
 from ordertide.streaming.jobs import DEFAULT_LATENESS, _path, parsed_feed
+from ordertide.streaming.store import is_missing
 
 # The gate runs in a Python process the stateful operator starts on its own; it
 # receives the processor by value, so it needs no import of this package.
@@ -205,7 +207,9 @@ class RetryCycle:
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def committed_batches(self) -> list[int]:
@@ -229,7 +233,9 @@ class RetryCycle:
         path = self.path("clock", f"batch_id={batch_id}")
         try:
             return self.spark.read.parquet(path).first()["attempt_ts"]
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             now = datetime.now(timezone.utc)
             self.spark.createDataFrame([(now,)], "attempt_ts timestamp").write.mode("overwrite").parquet(path)
             return now
@@ -364,11 +370,14 @@ def retry_cycle_job(
             .trigger(processingTime=every).start())
 
 
-def drain(query: StreamingQuery, cycle: RetryCycle, timeout_s: float = 1800.0, settle_s: float = 3.0) -> None:
-    """Wait until the feed is consumed and no retry is pending, then stop the query."""
+def drain(query: StreamingQuery, cycle: RetryCycle, timeout_s: float | None = None, settle_s: float = 3.0) -> None:
+    """Wait until the feed is consumed and no retry is pending, then stop the query.
+
+    With a ``timeout_s``, raises ``TimeoutError`` if that takes longer.
+    """
     import time
 
-    deadline = time.monotonic() + timeout_s
+    deadline = time.monotonic() + (math.inf if timeout_s is None else timeout_s)
     quiet_since = None
     try:
         while time.monotonic() < deadline:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,11 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet, and not for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class KeyedStore:
     """Latest value per key over committed micro-batches."""
 
@@ -48,7 +54,9 @@ class KeyedStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path()).distinct()
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def is_committed(self, batch_id: int, kind: str = "batch") -> bool:
