@@ -12,18 +12,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrow_text import LOWER, WORD, SpanHashes, int64_column, list_array, mix, text_slices, word_spans
 
 # Mean number of shingles in a document's sample, from which paths are chosen.
 SAMPLE_SIZE = 48
-# Buckets up to this size are compared pair by pair.
-SMALL_BUCKET = 10
+# Mean number of shingles by which two documents are compared, and the bits that mark them.
+COMPARED_SIZE, MARK_BITS = 256, 2048
+# Buckets up to this size are compared pair by pair, each within one task.
+SMALL_BUCKET = 1000
 # Up to this many ids of documents with candidates are sent to every task; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
 # Splits that one run is expected to need for the runs' recall; deeper buckets are still split.
@@ -66,8 +69,8 @@ def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
 
     ``set_key`` is equal for equal shingle sets.  The sample holds the shingles whose
     random value is below a bound that falls with the set's size, so similar sets have
-    similar samples of about ``SAMPLE_SIZE`` shingles.  ``marks`` are their lowest 16
-    bits, enough to tell the documents of one bucket apart.
+    similar samples of about ``SAMPLE_SIZE`` shingles.  ``marks`` is a bitmap of a larger
+    sample of the same kind, by which the documents of one bucket are compared.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,27 +83,30 @@ def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
             value = (mix(hashes) >> np.uint64(11)) * 2.0**-53
             chosen = value * np.maximum(sizes, 1)[row] < SAMPLE_SIZE
             tokens = pa.array((hashes[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            counts = np.bincount(row[chosen], minlength=part.num_rows)
+            marked = value * np.maximum(sizes, 1)[row] < COMPARED_SIZE
+            bits = np.zeros((part.num_rows, MARK_BITS), bool)
+            bits[row[marked], (hashes[marked] % np.uint64(MARK_BITS)).astype(int)] = True
+            marks = pa.array([m.tobytes() for m in np.packbits(bits, axis=1)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(key), pa.array(sizes, pa.int32()),
-                 list_array(tokens, counts), list_array(pa.array(tokens.to_numpy().astype(np.int16)), counts)],
+                 list_array(tokens, np.bincount(row[chosen], minlength=part.num_rows)), marks],
                 names=["doc_id", "set_key", "size", "sample", "marks"],
             ).filter(pa.array(sizes > 0))
 
-    return texts.mapInArrow(sample, "doc_id bigint, set_key bigint, size int, sample array<int>, marks array<smallint>")
+    return texts.mapInArrow(sample, "doc_id bigint, set_key bigint, size int, sample array<int>, marks binary")
 
 
-def _split(members: DataFrame, overlap: float, column: str, runs: int = 0) -> DataFrame:
+def _split(members: DataFrame, overlap: float, runs: int = 0) -> DataFrame:
     """Extend each document's path by the sampled shingles that a random function of the path picks.
 
-    ``members`` holds ``rep``, the sample in ``column`` and, unless ``runs`` starts new paths, ``path``
-    and ``steps``, the number of shingles to add to it.  Two documents at the threshold pick one common
+    ``members`` holds ``rep``, ``sample`` and, unless ``runs`` starts new paths, ``path`` and
+    ``steps``, the number of shingles to add to it.  Two documents at the threshold pick one common
     shingle a step on average.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rep, sample = int64_column(batch, "rep"), batch.column(batch.schema.get_field_index(column))
+            rep, sample = int64_column(batch, "rep"), batch.column(batch.schema.get_field_index("sample"))
             sizes = sample.value_lengths().to_numpy(zero_copy_only=False)
             first = np.cumsum(sizes) - sizes
             tokens = sample.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
@@ -123,57 +129,127 @@ def _split(members: DataFrame, overlap: float, column: str, runs: int = 0) -> Da
     return members.mapInArrow(split, "path bigint, rep bigint")
 
 
-def _alike(a: str, b: str, similarity: float, slack: float) -> Column:
-    """Whether two sampled sets may reach the similarity, by their sizes and samples.
+def _marks(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    column = batch.column(batch.schema.get_field_index(name))
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, MARK_BITS // 64)
 
-    ``slack`` is taken off the expected overlap, for the samples' random error.
+
+def _alike(sizes: tuple, marks: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of sets may reach the similarity, and which of them almost surely do.
+
+    The share of the larger set's marks that both have estimates how much of it they
+    share.  Sets of up to ``COMPARED_SIZE`` shingles are marked whole, so only bits that
+    fall together blur their share; for larger ones the sample's random error is added.
+    """
+    small, large = np.minimum(*sizes), np.maximum(*sizes)
+    ones = np.bitwise_count(np.where((sizes[0] > sizes[1])[:, None], *marks)).sum(1)
+    share = np.bitwise_count(marks[0] & marks[1]).sum(1) / ones
+    needed = similarity * (1 + small / large) / (1 + similarity)
+    error = np.sqrt(needed * (1 - needed).clip(0) / ones * (1 - COMPARED_SIZE / large).clip(0))
+    near = (small >= similarity * large) & (share >= needed - 0.02 - 3 * error)
+    return near, near & (share >= needed + 0.02 + 2 * error)
+
+
+def _linking(left: np.ndarray, right: np.ndarray, sure: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are needed to connect all rows that the given pairs connect.
+
+    Of the sure pairs, a spanning forest is enough; of the others, all between its trees.
+    """
+    root, kept = np.arange(rows), []
+    a, b = left[sure], right[sure]
+    while len(a):
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        high, first = np.unique(np.maximum(root[a], root[b]), return_index=True)
+        kept.append((a[first], b[first]))
+        root[high] = np.minimum(root[a], root[b])[first]
+        while (root[root] != root).any():
+            root = root[root]
+    open_ = ~sure & (root[left] != root[right])
+    kept.append((left[open_], right[open_]))
+    return tuple(np.concatenate(side) for side in zip(*kept))
+
+
+def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
+    """``a, b`` pairs that connect the similar documents of each bucket, from comparing all of its pairs.
+
+    ``members`` holds ``path, rep, size, marks``, with at most ``SMALL_BUCKET`` rows a path.
     """
-    small, large = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
-    common = F.size(F.array_intersect(f"{a}.marks", f"{b}.marks"))
-    sampled = F.greatest(F.size(f"{a}.marks"), F.size(f"{b}.marks"))
-    return (small >= similarity * large) & (common >= (similarity - slack) * sampled)
+
+    def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
+        path, rep, size = (int64_column(rows, c) for c in ("path", "rep", "size"))
+        marks, end = _marks(rows, "marks"), np.searchsorted(path, path, "right")
+        found, at, gap = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))], np.arange(len(path)), 1
+        while len(at := at[at + gap < end[at]]):
+            # Sizes rise within a bucket: once one is too large, so are all later ones.
+            at = at[size[at] >= similarity * size[at + gap]]
+            near, sure = _alike((size[at], size[at + gap]), (marks[at], marks[at + gap]), similarity)
+            found.append((at[near], at[near] + gap, sure[near]))
+            gap += 1
+        a, b = (rep[x] for x in _linking(*(np.concatenate(x) for x in zip(*found)), len(path)))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []  # the last bucket, which may go on in the next batch
+        for batch in chain((b for b in batches if b.num_rows), [None]):
+            if batch is None:
+                yield from (pairs(r) for r in rest)
+                return
+            rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+            path = int64_column(rows, "path")
+            whole = int(np.searchsorted(path, path[-1]))
+            if whole:
+                yield pairs(rows.slice(0, whole))
+            rest = [rows.slice(whole)]
+
+    dealt = members.select("path", "rep", "size", "marks").repartition("path").sortWithinPartitions("path", "size")
+    return dealt.mapInArrow(compare, "a bigint, b bigint")
+
+
+def _compared_with_pivot(members: DataFrame, similarity: float) -> DataFrame:
+    """``path, n, rep, pivot, near, linked``: whether each document may be, or surely is, similar to its pivot."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = int64_column(batch, "size"), int64_column(batch, "pivot_size")
+            near, sure = _alike(sizes, (_marks(batch, "marks"), _marks(batch, "pivot_marks")), similarity)
+            kept = batch.select(["path", "n", "rep", "pivot"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near), pa.array(sure)], names=[*kept.schema.names, "near", "linked"])
+
+    return members.mapInArrow(compare, "path bigint, n bigint, rep bigint, pivot bigint, near boolean, linked boolean")
 
 
 def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``a, b`` pairs of documents that probably reach the similarity, each once.
 
-    In a large bucket, all documents are compared with one of them, picked at random.
-    Those that are clearly similar to it are linked through it and need no further
-    split, so a large group of near copies costs one pair per member and run instead
-    of all pairs.
+    Documents of a small bucket are all compared with each other.  In a large one, they
+    are compared with one of them, picked at random.  Those that are surely similar to it
+    are linked through it and need no further split, so a large group of near copies costs
+    one pair per member and run instead of all pairs.
 
     Documents just below the threshold to each other part slowly.  So the more often a
     bucket was split and the larger it still is, the more steps its next split takes.
     """
     overlap = 2 * similarity / (1 + similarity)
     steps, splits = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1, 0
-    paths, found = _split(sets, overlap, "sample", runs_for(recall)), []
+    marks = sets.select("rep", "size", "marks")
+    paths, found = _split(sets, overlap, runs_for(recall)), []
     while True:
         buckets = paths.groupBy("path").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep")).alias("pivot")
         ).where("n > 1")
-        members = (
-            paths.join(buckets.select("path", "n", F.col("pivot.rep").alias("pivot")), "path")
-            .join(sets.select("rep", "size", "marks"), "rep").checkpoint()
-        )
-        small = members.where(F.col("n") <= SMALL_BUCKET)
-        found.append(
-            small.alias("x").join(small.alias("y"), "path")
-            .where(F.col("x.rep") < F.col("y.rep")).where(_alike("x", "y", similarity, 0.2))
-            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-        )
-        large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("rep") != F.col("pivot"))).alias("x").join(
-            sets.select(F.col("rep").alias("pivot"), "size", "marks").alias("y"), "pivot"
-        ).select(
-            "path", "n", F.col("x.rep").alias("rep"), "pivot", F.col("x.marks").alias("marks"),
-            _alike("x", "y", similarity, 0.2).alias("near"), _alike("x", "y", similarity, -0.05).alias("linked"),
+        members = paths.join(buckets.select("path", "n", F.col("pivot.rep").alias("pivot")), "path").checkpoint()
+        found.append(_pairs_in_buckets(members.where(F.col("n") <= SMALL_BUCKET).join(marks, "rep"), similarity))
+        large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("rep") != F.col("pivot")))
+        if large.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        large = _compared_with_pivot(
+            large.join(marks, "rep").join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"), similarity
         ).checkpoint()
         found.append(large.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
-        rest = large.where("not linked")
-        if rest.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
         splits += 1
-        paths = _split(rest.withColumn("steps", F.least(steps, F.lit(splits))), overlap, "marks")
+        rest = large.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
+        paths = _split(rest.join(sets.select("rep", "sample"), "rep"), overlap)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
