@@ -20,19 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrow_text import LOWER, WORD, SpanHashes, int64_column, list_array, mix, text_slices, word_spans
+from ordertide.session import new_work_dir
 
 # Mean number of shingles in a document's sample, from which paths are chosen.
 SAMPLE_SIZE = 48
 # Mean number of shingles by which two documents are compared, and the bits that mark them.
 COMPARED_SIZE, MARK_BITS = 256, 2048
 # Buckets up to this size are compared pair by pair, each within one task.
-SMALL_BUCKET = 1000
+SMALL_BUCKET = 2000
 # Up to this many ids of documents with candidates are sent to every task; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
+# The same for large buckets with the marks of their pivots, about 300 bytes each.
+BROADCAST_PIVOTS = 100_000
 # Splits that one run is expected to need for the runs' recall; deeper buckets are still split.
 EXPECTED_DEPTH = 3
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written once to the shared work folder and read back."""
+    folder = new_work_dir(table.sparkSession, "similar")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def _sent_whole(table: DataFrame, limit: int) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``limit`` rows."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def runs_for(recall: float) -> int:
     """Independent runs after which a pair at the threshold is found with the given probability.
 
@@ -207,16 +222,18 @@ def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _compared_with_pivot(members: DataFrame, similarity: float) -> DataFrame:
-    """``path, n, rep, pivot, near, linked``: whether each document may be, or surely is, similar to its pivot."""
+    """``path, n, rep, pivot, sample, near, linked``: whether each document may be, or surely is, similar to its pivot."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = int64_column(batch, "size"), int64_column(batch, "pivot_size")
             near, sure = _alike(sizes, (_marks(batch, "marks"), _marks(batch, "pivot_marks")), similarity)
-            kept = batch.select(["path", "n", "rep", "pivot"])
+            kept = batch.select(["path", "n", "rep", "pivot", "sample"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near), pa.array(sure)], names=[*kept.schema.names, "near", "linked"])
 
-    return members.mapInArrow(compare, "path bigint, n bigint, rep bigint, pivot bigint, near boolean, linked boolean")
+    return members.mapInArrow(
+        compare, "path bigint, n bigint, rep bigint, pivot bigint, sample array<int>, near boolean, linked boolean"
+    )
 
 
 def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
@@ -233,23 +250,25 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
     overlap = 2 * similarity / (1 + similarity)
     steps, splits = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1, 0
     marks = sets.select("rep", "size", "marks")
-    paths, found = _split(sets, overlap, runs_for(recall)), []
+    paths, all_paths, small, found = _split(sets, overlap, runs_for(recall)), [], [], []
     while True:
-        buckets = paths.groupBy("path").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep")).alias("pivot")
-        ).where("n > 1")
-        members = paths.join(buckets.select("path", "n", F.col("pivot.rep").alias("pivot")), "path").checkpoint()
-        found.append(_pairs_in_buckets(members.where(F.col("n") <= SMALL_BUCKET).join(marks, "rep"), similarity))
-        large = members.where((F.col("n") > SMALL_BUCKET) & (F.col("rep") != F.col("pivot")))
+        paths = _stored(paths)
+        buckets = _stored(paths.groupBy("path").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep"))["rep"].alias("pivot")
+        ).where("n > 1"))
+        all_paths.append(paths)
+        small.append(buckets.where(F.col("n") <= SMALL_BUCKET).select("path"))
+        large = buckets.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        large = _compared_with_pivot(
-            large.join(marks, "rep").join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"), similarity
-        ).checkpoint()
-        found.append(large.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
+            members = reduce(DataFrame.union, all_paths).join(reduce(DataFrame.union, small), "path")
+            return reduce(DataFrame.union, found, _pairs_in_buckets(members.join(marks, "rep"), similarity)).distinct()
+        pivots = _stored(large.join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"))
+        members = paths.join(_sent_whole(pivots, BROADCAST_PIVOTS), "path").where("rep <> pivot")
+        compared = _stored(_compared_with_pivot(members.join(sets, "rep"), similarity))
+        found.append(compared.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
         splits += 1
-        rest = large.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
-        paths = _split(rest.join(sets.select("rep", "sample"), "rep"), overlap)
+        rest = compared.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
+        paths = _split(rest, overlap)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -271,12 +290,11 @@ def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int)
                 good.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)  # leaves the whole texts where they are
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-        full_sets, "doc_id bigint, tokens binary"
-    ).dropDuplicates(["doc_id"]).checkpoint()
+    # A broadcast leaves the whole texts where they are.
+    wanted = _sent_whole(_stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), BROADCAST_IDS)
+    sets = _stored(
+        texts.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id bigint, tokens binary").dropDuplicates(["doc_id"])
+    )
     return (
         pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
         .mapInArrow(compare, "a bigint, b bigint")
@@ -289,19 +307,19 @@ def connected(links: DataFrame) -> DataFrame:
     Each round points a document's neighbours to the smallest of them, first the larger
     neighbours and then the smaller ones, until every document points to its root.
     """
-    edges = links.select(F.greatest("a", "b").alias("rep"), F.least("a", "b").alias("root")).distinct().checkpoint()
-    while True:
+    edges, before = _stored(links.select(F.greatest("a", "b").alias("rep"), F.least("a", "b").alias("root")).distinct()), None
+    # Equal digests mean that the last round changed nothing.
+    digest = F.count(F.lit(1)), F.sum(F.xxhash64("rep", "root").cast("decimal(38,0)"))
+    while (now := edges.agg(*digest).first()) != before:
         both = edges.union(edges.select("root", "rep")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = _stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = (
+        edges, before = _stored(
             larger.join(least, "u").select(F.col("v").alias("rep"), F.col("m").alias("root")).where("rep != root")
             .union(least.toDF("rep", "root")).distinct()
-        ).checkpoint()
-        if smaller.exceptAll(edges).isEmpty() and edges.exceptAll(smaller).isEmpty():
-            return smaller
-        edges = smaller
+        ), now
+    return edges
 
 
 def similar_documents(
@@ -322,12 +340,13 @@ def similar_documents(
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("body"))
     comparable = texts.where("doc_id is not null and body is not null")
-    samples = shingle_samples(comparable, words).checkpoint()
-    copies = samples.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    member = samples.select("doc_id", "set_key").join(copies, "set_key").select("doc_id", "rep")
-    sets = samples.join(copies, "set_key").where("doc_id = rep").select("rep", "size", "sample", "marks").dropDuplicates(["rep"]).checkpoint()
-    pairs = candidate_pairs(sets, similarity, recall).checkpoint()
-    links = _verified(comparable, pairs, similarity, words).checkpoint()
+    samples = _stored(shingle_samples(comparable, words))
+    # Of documents with equal sets, the one with the smallest id stands for all.
+    first = F.min(F.struct("doc_id", "size", "sample", "marks")).alias("first")
+    sets = _stored(samples.groupBy("set_key").agg(first).select("set_key", F.col("first.doc_id").alias("rep"), "first.size", "first.sample", "first.marks"))
+    member = samples.select("doc_id", "set_key").join(sets.select("set_key", "rep"), "set_key").select("doc_id", "rep")
+    pairs = _stored(candidate_pairs(sets, similarity, recall))
+    links = _stored(_verified(comparable, pairs, similarity, words))
     degrees = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("n_links"))
     classes = member.join(connected(links), "rep", "left").join(degrees, "rep", "left").select(
         "doc_id", F.coalesce("root", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
