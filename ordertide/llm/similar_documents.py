@@ -3,8 +3,8 @@
 Each run splits the documents into buckets by shingles that a random function picks
 from each document; similar documents pick the same ones.  Buckets that are still
 large are split again on further shared shingles, small buckets are compared pair by
-pair, and independent runs repeat this until the target recall.  The pairs found are
-then checked on their full shingle sets.
+pair, and independent runs repeat this until the target recall.  All documents that
+the pairs found connect are then compared with each other by their full shingle sets.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,10 @@ SAMPLE_SIZE = 48
 COMPARED_SIZE, MARK_BITS = 256, 2048
 # Buckets up to this size are compared pair by pair, each within one task.
 SMALL_BUCKET = 2000
+# Documents of a group that is compared by full shingle sets are dealt into parts of about this size.
+GROUP_PART = 500
+# Shingles whose holders one matrix product counts.
+TOKEN_COLUMNS = 4096
 # Up to this many ids of documents with candidates are sent to every task; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 5_000_000
 # The same for large buckets with the marks of their pivots, about 300 bytes each.
@@ -165,57 +168,53 @@ def _alike(sizes: tuple, marks: tuple, similarity: float) -> tuple[np.ndarray, n
     return near, near & (share >= needed + 0.02 + 2 * error)
 
 
-def _linking(left: np.ndarray, right: np.ndarray, sure: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are needed to connect all rows that the given pairs connect.
-
-    Of the sure pairs, a spanning forest is enough; of the others, all between its trees.
-    """
-    root, kept = np.arange(rows), []
-    a, b = left[sure], right[sure]
-    while len(a):
-        apart = root[a] != root[b]
-        a, b = a[apart], b[apart]
-        high, first = np.unique(np.maximum(root[a], root[b]), return_index=True)
-        kept.append((a[first], b[first]))
-        root[high] = np.minimum(root[a], root[b])[first]
+def _roots(left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
+    """For every row, the first row that the given pairs connect it to."""
+    root = np.arange(rows)
+    while len(left):
+        a, b = root[left], root[right]
+        apart = a != b
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-    open_ = ~sure & (root[left] != root[right])
-    kept.append((left[open_], right[open_]))
-    return tuple(np.concatenate(side) for side in zip(*kept))
+    return root
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by the named column, cut only where its value changes."""
+    rest = []  # the last bucket, which may go on in the next batch
+    for batch in (b for b in batches if b.num_rows):
+        rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+        key = int64_column(rows, name)
+        whole = int(np.searchsorted(key, key[-1]))
+        if whole:
+            yield rows.slice(0, whole)
+        rest = [rows.slice(whole)]
+    yield from rest
 
 
 def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
-    """``a, b`` pairs that connect the similar documents of each bucket, from comparing all of its pairs.
+    """``a, b`` pairs that connect all documents of a bucket that may be similar, from comparing all of its pairs.
 
     ``members`` holds ``path, rep, size, marks``, with at most ``SMALL_BUCKET`` rows a path.
     """
 
-    def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
-        path, rep, size = (int64_column(rows, c) for c in ("path", "rep", "size"))
-        marks, end = _marks(rows, "marks"), np.searchsorted(path, path, "right")
-        found, at, gap = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))], np.arange(len(path)), 1
-        while len(at := at[at + gap < end[at]]):
-            # Sizes rise within a bucket: once one is too large, so are all later ones.
-            at = at[size[at] >= similarity * size[at + gap]]
-            near, sure = _alike((size[at], size[at + gap]), (marks[at], marks[at + gap]), similarity)
-            found.append((at[near], at[near] + gap, sure[near]))
-            gap += 1
-        a, b = (rep[x] for x in _linking(*(np.concatenate(x) for x in zip(*found)), len(path)))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = []  # the last bucket, which may go on in the next batch
-        for batch in chain((b for b in batches if b.num_rows), [None]):
-            if batch is None:
-                yield from (pairs(r) for r in rest)
-                return
-            rows = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
-            path = int64_column(rows, "path")
-            whole = int(np.searchsorted(path, path[-1]))
-            if whole:
-                yield pairs(rows.slice(0, whole))
-            rest = [rows.slice(whole)]
+        for rows in _whole_buckets(batches, "path"):
+            path, rep, size = (int64_column(rows, c) for c in ("path", "rep", "size"))
+            marks, end = _marks(rows, "marks"), np.searchsorted(path, path, "right")
+            found, at, gap = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(path)), 1
+            while len(at := at[at + gap < end[at]]):
+                # Sizes rise within a bucket: once one is too large, so are all later ones.
+                at = at[size[at] >= similarity * size[at + gap]]
+                near, _ = _alike((size[at], size[at + gap]), (marks[at], marks[at + gap]), similarity)
+                found.append((at[near], at[near] + gap))
+                gap += 1
+            root = _roots(*(np.concatenate(x) for x in zip(*found)), len(path))
+            tied = np.flatnonzero(root != np.arange(len(path)))
+            a, b = rep[tied], rep[root[tied]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     dealt = members.select("path", "rep", "size", "marks").repartition("path").sortWithinPartitions("path", "size")
     return dealt.mapInArrow(compare, "a bigint, b bigint")
@@ -271,8 +270,30 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
         paths = _split(rest, overlap)
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+def _shared(tokens: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each set of ``left`` has in common with each set of ``right``."""
+    row = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
+    _, column, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    row, column = row[count[column] > 1], (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, TOKEN_COLUMNS):
+        a, b = np.searchsorted(column, (first, first + TOKEN_COLUMNS))
+        held = np.zeros((len(tokens), min(TOKEN_COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def similar_pairs(texts: DataFrame, candidates: DataFrame, similarity: float, words: int) -> DataFrame:
+    """``rep, root, n_links``: the similar pairs among all documents that candidates connect, summed up.
+
+    Every two documents of a connected group are compared by their full shingle sets,
+    whether or not they are a candidate pair themselves.  A large group is dealt into
+    parts, and each task compares two of them.  It returns one row per document with
+    similar ones there: their number, and a document that they connect it to.
+    """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_slices(batches, "body"):
@@ -282,23 +303,41 @@ def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, words: int)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-                common = len(np.intersect1d(x, y))
-                good.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
+        for rows in _whole_buckets(batches, "block"):
+            block, part, rep = (int64_column(rows, c) for c in ("block", "part", "rep"))
+            sets = [np.unique(np.frombuffer(v.as_buffer(), np.uint32)) for v in rows.column(rows.schema.get_field_index("tokens"))]
+            sizes, out = np.array([len(x) for x in sets]), []
+            bounds = np.flatnonzero(np.diff(block, prepend=block[0] - 1, append=block[-1] + 1))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                own = part[a:b]
+                left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+                common = _shared(sets[a:b], left, right).astype(float)
+                size = sizes[a:b]
+                good = common * (1 + similarity) >= similarity * np.add.outer(size[left], size[right]) - 1e-9
+                x, y = np.nonzero(good)
+                x, y = left[x], right[y]
+                if own[0] == own[-1]:
+                    x, y = x[x < y], y[x < y]
+                links = np.bincount(np.concatenate([x, y]), minlength=b - a)
+                linked = np.flatnonzero(links)
+                out.append((rep[a:b][linked], rep[a:b][_roots(x, y, b - a)[linked]], links[linked]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["rep", "root", "n_links"])
+
+    groups = _stored(connected(candidates))
+    groups = _stored(groups.union(groups.select("root", "root").distinct()))
+    parts = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / GROUP_PART).alias("parts"))
     # A broadcast leaves the whole texts where they are.
-    wanted = _sent_whole(_stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), BROADCAST_IDS)
+    wanted = _sent_whole(groups.select(F.col("rep").alias("doc_id")), BROADCAST_IDS)
     sets = _stored(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id bigint, tokens binary").dropDuplicates(["doc_id"])
     )
-    return (
-        pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        .mapInArrow(compare, "a bigint, b bigint")
+    part, other = F.pmod(F.xxhash64("rep"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (
+        groups.join(parts, "root").select("root", "rep", part.alias("part"), other.alias("other"))
+        .select(F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "part", "rep")
+        .join(sets.withColumnRenamed("doc_id", "rep"), "rep").repartition("block").sortWithinPartitions("block", "part")
     )
+    return dealt.mapInArrow(compare, "rep bigint, root bigint, n_links bigint")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -331,9 +370,8 @@ def similar_documents(
     Compares the sets of ``words``-word shingles; words are runs of letters and digits
     with A-Z in lower case.  Returns ``doc_id, class_id, n_links``, one row per input
     row.  ``class_id`` is the smallest id of the group, and a document's own id if it
-    has no similar one.  ``n_links`` counts the different shingle sets to which the
-    document's own was directly linked; in a dense group, where documents are linked
-    through a few common ones, that is less than the number of similar documents.
+    has no similar one.  ``n_links`` counts the different shingle sets of the
+    group that reach the similarity to the document's own.
 
     Texts with equal shingle sets are always in one group.  Texts without words (null
     and empty ones too) and rows without an id are not compared.
@@ -346,9 +384,9 @@ def similar_documents(
     sets = _stored(samples.groupBy("set_key").agg(first).select("set_key", F.col("first.doc_id").alias("rep"), "first.size", "first.sample", "first.marks"))
     member = samples.select("doc_id", "set_key").join(sets.select("set_key", "rep"), "set_key").select("doc_id", "rep")
     pairs = _stored(candidate_pairs(sets, similarity, recall))
-    links = _stored(_verified(comparable, pairs, similarity, words))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = member.join(connected(links), "rep", "left").join(degrees, "rep", "left").select(
+    links = _stored(similar_pairs(comparable, pairs, similarity, words))
+    degrees = links.groupBy("rep").agg(F.sum("n_links").alias("n_links"))
+    classes = member.join(connected(links.select(F.col("rep").alias("a"), F.col("root").alias("b")).where("a <> b")), "rep", "left").join(degrees, "rep", "left").select(
         "doc_id", F.coalesce("root", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     ).dropDuplicates(["doc_id"])
     return texts.select("doc_id").join(classes, "doc_id", "left").select(

@@ -111,6 +111,12 @@ def test_large_group_of_near_copies(spark):
     assert all(r.class_id == r.doc_id for r in rows if r.doc_id >= 60)
 
 
+def test_all_links_of_a_group_are_counted(spark):
+    texts = [(i, f"{passage(0, 200)} own{i} {passage(200, 200)}") for i in range(3)]
+    rows = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [(r.class_id, r.n_links) for r in rows] == [(0, 2)] * 3
+
+
 def test_benchmark_overlap(spark, docs):
     items = [(1, passage(20, 15)), (2, "One"), (10, passage(25, 15).upper()), (3, None), (4, "..."), (None, "w1"), (5, "no such words")]
     found = by_id(benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")))
