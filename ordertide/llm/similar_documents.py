@@ -197,26 +197,28 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.
 def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
     """``a, b`` pairs that connect all documents of a bucket that may be similar, from comparing all of its pairs.
 
-    ``members`` holds ``path, rep, size, marks``, with at most ``SMALL_BUCKET`` rows a path.
+    ``members`` holds ``path, side, rep, size, marks``, with about ``SMALL_BUCKET`` rows a path at most.
+    Documents of one side are not compared with each other, except for those of side 0.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_buckets(batches, "path"):
-            path, rep, size = (int64_column(rows, c) for c in ("path", "rep", "size"))
+            path, side, rep, size = (int64_column(rows, c) for c in ("path", "side", "rep", "size"))
             marks, end = _marks(rows, "marks"), np.searchsorted(path, path, "right")
             found, at, gap = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(path)), 1
             while len(at := at[at + gap < end[at]]):
                 # Sizes rise within a bucket: once one is too large, so are all later ones.
                 at = at[size[at] >= similarity * size[at + gap]]
-                near, _ = _alike((size[at], size[at + gap]), (marks[at], marks[at + gap]), similarity)
-                found.append((at[near], at[near] + gap))
+                now = at[(side[at] == 0) | (side[at] != side[at + gap])]
+                near, _ = _alike((size[now], size[now + gap]), (marks[now], marks[now + gap]), similarity)
+                found.append((now[near], now[near] + gap))
                 gap += 1
             root = _roots(*(np.concatenate(x) for x in zip(*found)), len(path))
             tied = np.flatnonzero(root != np.arange(len(path)))
             a, b = rep[tied], rep[root[tied]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    dealt = members.select("path", "rep", "size", "marks").repartition("path").sortWithinPartitions("path", "size")
+    dealt = members.select("path", "side", "rep", "size", "marks").repartition("path").sortWithinPartitions("path", "size")
     return dealt.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -235,13 +237,31 @@ def _compared_with_pivot(members: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _linked_with_rest(compared: DataFrame) -> DataFrame:
+    """``path, side, rep``: buckets in which each linked document meets each one of its old bucket that is not.
+
+    Both sides are dealt into parts of half a small bucket, and every two parts form a bucket.
+    """
+    half, linked = SMALL_BUCKET // 2, F.col("linked")
+    parts = _stored(compared.groupBy("path").agg(
+        F.ceil(F.count(F.when(linked, 1)) / half).alias("p"), F.ceil(F.count(F.when(~linked, 1)) / half).alias("q")
+    ).where("p > 0 and q > 0"))
+    own, others = F.when(linked, F.col("p")).otherwise(F.col("q")), F.when(linked, F.col("q")).otherwise(F.col("p"))
+    dealt = compared.join(_sent_whole(parts, BROADCAST_PIVOTS), "path").select(
+        "path", "rep", "linked", F.pmod(F.xxhash64("rep", "path"), own).alias("part"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other")
+    )
+    first, second = F.when(linked, F.col("part")).otherwise(F.col("other")), F.when(linked, F.col("other")).otherwise(F.col("part"))
+    return dealt.select(F.xxhash64("path", first, second).alias("path"), F.when(linked, 1).otherwise(2).alias("side"), "rep")
+
+
 def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``a, b`` pairs of documents that probably reach the similarity, each once.
 
     Documents of a small bucket are all compared with each other.  In a large one, they
     are compared with one of them, picked at random.  Those that are surely similar to it
     are linked through it and need no further split, so a large group of near copies costs
-    one pair per member and run instead of all pairs.
+    one pair per member and run instead of all pairs.  They are still compared with the
+    rest of the bucket, which may hold documents that are similar to them alone.
 
     Documents just below the threshold to each other part slowly.  So the more often a
     bucket was split and the larger it still is, the more steps its next split takes.
@@ -249,7 +269,7 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
     overlap = 2 * similarity / (1 + similarity)
     steps, splits = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1, 0
     marks = sets.select("rep", "size", "marks")
-    paths, all_paths, small, found = _split(sets, overlap, runs_for(recall)), [], [], []
+    paths, all_paths, small, across, found = _split(sets, overlap, runs_for(recall)), [], [], [], []
     while True:
         paths = _stored(paths)
         buckets = _stored(paths.groupBy("path").agg(
@@ -260,11 +280,13 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
         large = buckets.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             members = reduce(DataFrame.union, all_paths).join(reduce(DataFrame.union, small), "path")
+            members = reduce(DataFrame.union, across, members.select("path", F.lit(0).alias("side"), "rep"))
             return reduce(DataFrame.union, found, _pairs_in_buckets(members.join(marks, "rep"), similarity)).distinct()
         pivots = _stored(large.join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"))
         members = paths.join(_sent_whole(pivots, BROADCAST_PIVOTS), "path").where("rep <> pivot")
         compared = _stored(_compared_with_pivot(members.join(sets, "rep"), similarity))
         found.append(compared.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
+        across.append(_linked_with_rest(compared))
         splits += 1
         rest = compared.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
         paths = _split(rest, overlap)

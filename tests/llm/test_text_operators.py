@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.llm import similar_documents as similarity
 from ordertide.llm.benchmark_overlap import benchmark_overlap
 from ordertide.llm.exact_duplicates import exact_duplicates
 from ordertide.llm.repeated_lines import without_repeated_lines
@@ -117,6 +118,15 @@ def test_all_links_of_a_group_are_counted(spark):
     assert [(r.class_id, r.n_links) for r in rows] == [(0, 2)] * 3
 
 
+def test_large_bucket_keeps_links_of_outlying_documents(spark, monkeypatch):
+    # Text 101 is similar to text 100 only, which is similar to all others.
+    monkeypatch.setattr(similarity, "SMALL_BUCKET", 20)
+    texts = [(i, f"{passage(0, 200)} own{i}") for i in range(100)] + [(100, passage(0, 177)), (101, passage(0, 157))]
+    rows = {r.doc_id: r for r in similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert {r.class_id for r in rows.values()} == {0}
+    assert rows[100].n_links == 101 and rows[101].n_links == 1
+
+
 def test_benchmark_overlap(spark, docs):
     items = [(1, passage(20, 15)), (2, "One"), (10, passage(25, 15).upper()), (3, None), (4, "..."), (None, "w1"), (5, "no such words")]
     found = by_id(benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")))
