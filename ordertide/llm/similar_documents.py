@@ -35,7 +35,7 @@ TOKEN_COLUMNS = 4096
 BROADCAST_IDS = 5_000_000
 # The same for large buckets with the marks of their pivots, about 300 bytes each.
 BROADCAST_PIVOTS = 100_000
-# Splits that one run is expected to need for the runs' recall; deeper buckets are still split.
+# Splits for which the first runs give the recall; documents that are split more often take part in further runs.
 EXPECTED_DEPTH = 3
 
 
@@ -51,14 +51,14 @@ def _sent_whole(table: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(table) if table.count() <= limit else table
 
 
-def runs_for(recall: float) -> int:
-    """Independent runs after which a pair at the threshold is found with the given probability.
+def runs_for(recall: float, depth: int = EXPECTED_DEPTH) -> int:
+    """Independent runs after which a pair at the threshold is found with the given probability, at ``depth`` splits a run.
 
     A pair shares one chosen shingle per split on average, so it survives a split
     whose next one succeeds with probability p with probability 1 - exp(-p).
     """
     found = 1.0
-    for _ in range(EXPECTED_DEPTH):
+    for _ in range(depth):
         found = 1 - math.exp(-found)
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
@@ -114,11 +114,11 @@ def shingle_samples(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sample, "doc_id bigint, set_key bigint, size int, sample array<int>, marks binary")
 
 
-def _split(members: DataFrame, overlap: float, runs: int = 0) -> DataFrame:
+def _split(members: DataFrame, overlap: float, runs: range = range(0)) -> DataFrame:
     """Extend each document's path by the sampled shingles that a random function of the path picks.
 
-    ``members`` holds ``rep``, ``sample`` and, unless ``runs`` starts new paths, ``path`` and
-    ``steps``, the number of shingles to add to it.  Two documents at the threshold pick one common
+    ``members`` holds ``rep``, ``sample`` and, unless ``runs`` starts new paths, ``path``, ``steps``,
+    the number of shingles to add to it, and ``depth``, the number it then has.  Two documents at the threshold pick one common
     shingle a step on average.
     """
 
@@ -128,7 +128,8 @@ def _split(members: DataFrame, overlap: float, runs: int = 0) -> DataFrame:
             sizes = sample.value_lengths().to_numpy(zero_copy_only=False)
             first = np.cumsum(sizes) - sizes
             tokens = sample.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            starts = [mix(np.full(len(rep), r + 1, np.uint64)) for r in range(runs)] or [int64_column(batch, "path").view(np.uint64)]
+            starts = [mix(np.full(len(rep), r + 1, np.uint64)) for r in runs] or [int64_column(batch, "path").view(np.uint64)]
+            depth = np.ones(len(rep), np.int64) if runs else int64_column(batch, "depth")
             for path in starts:
                 doc, steps = np.arange(len(rep)), np.ones(len(rep), int) if runs else int64_column(batch, "steps")
                 while len(doc):
@@ -140,11 +141,12 @@ def _split(members: DataFrame, overlap: float, runs: int = 0) -> DataFrame:
                     path, doc, steps = mix(longer[chosen]), doc[row[chosen]], steps[row[chosen]] - 1
                     done = steps == 0
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(path[done].view(np.int64)), pa.array(rep[doc[done]])], names=["path", "rep"]
+                        [pa.array(path[done].view(np.int64)), pa.array(rep[doc[done]]), pa.array(depth[doc[done]])],
+                        names=["path", "rep", "depth"],
                     )
                     path, doc, steps = path[~done], doc[~done], steps[~done]
 
-    return members.mapInArrow(split, "path bigint, rep bigint")
+    return members.mapInArrow(split, "path bigint, rep bigint, depth bigint")
 
 
 def _marks(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -223,17 +225,17 @@ def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _compared_with_pivot(members: DataFrame, similarity: float) -> DataFrame:
-    """``path, n, rep, pivot, sample, near, linked``: whether each document may be, or surely is, similar to its pivot."""
+    """``path, n, depth, rep, pivot, sample, near, linked``: whether each document may be, or surely is, similar to its pivot."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = int64_column(batch, "size"), int64_column(batch, "pivot_size")
             near, sure = _alike(sizes, (_marks(batch, "marks"), _marks(batch, "pivot_marks")), similarity)
-            kept = batch.select(["path", "n", "rep", "pivot", "sample"])
+            kept = batch.select(["path", "n", "depth", "rep", "pivot", "sample"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near), pa.array(sure)], names=[*kept.schema.names, "near", "linked"])
 
     return members.mapInArrow(
-        compare, "path bigint, n bigint, rep bigint, pivot bigint, sample array<int>, near boolean, linked boolean"
+        compare, "path bigint, n bigint, depth bigint, rep bigint, pivot bigint, sample array<int>, near boolean, linked boolean"
     )
 
 
@@ -265,31 +267,43 @@ def candidate_pairs(sets: DataFrame, similarity: float, recall: float) -> DataFr
 
     Documents just below the threshold to each other part slowly.  So the more often a
     bucket was split and the larger it still is, the more steps its next split takes.
+    Each step may also part similar documents.  Those that took more steps than the runs
+    so far allow for take part in further runs, until the recall holds at their depth.
     """
     overlap = 2 * similarity / (1 + similarity)
-    steps, splits = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1, 0
+    steps = F.floor(F.log2(F.col("n") / SMALL_BUCKET)) + 1
     marks = sets.select("rep", "size", "marks")
-    paths, all_paths, small, across, found = _split(sets, overlap, runs_for(recall)), [], [], [], []
-    while True:
-        paths = _stored(paths)
-        buckets = _stored(paths.groupBy("path").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep"))["rep"].alias("pivot")
-        ).where("n > 1"))
-        all_paths.append(paths)
-        small.append(buckets.where(F.col("n") <= SMALL_BUCKET).select("path"))
-        large = buckets.where(F.col("n") > SMALL_BUCKET)
-        if large.isEmpty():
-            members = reduce(DataFrame.union, all_paths).join(reduce(DataFrame.union, small), "path")
-            members = reduce(DataFrame.union, across, members.select("path", F.lit(0).alias("side"), "rep"))
-            return reduce(DataFrame.union, found, _pairs_in_buckets(members.join(marks, "rep"), similarity)).distinct()
-        pivots = _stored(large.join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"))
-        members = paths.join(_sent_whole(pivots, BROADCAST_PIVOTS), "path").where("rep <> pivot")
-        compared = _stored(_compared_with_pivot(members.join(sets, "rep"), similarity))
-        found.append(compared.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
-        across.append(_linked_with_rest(compared))
-        splits += 1
-        rest = compared.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
-        paths = _split(rest, overlap)
+    all_paths, small, across, found = [], [], [], []
+    members, done, depth = sets, 0, EXPECTED_DEPTH
+    while done < (runs := runs_for(recall, depth)):
+        paths, splits, parted = _split(members, overlap, range(done, runs)), 0, []
+        while True:
+            paths = _stored(paths)
+            buckets = _stored(paths.groupBy("path").agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("rep", "path"), "rep"))["rep"].alias("pivot")
+            ).where("n > 1"))
+            all_paths.append(paths.select("path", "rep"))
+            small.append(buckets.where(F.col("n") <= SMALL_BUCKET).select("path"))
+            large = buckets.where(F.col("n") > SMALL_BUCKET)
+            if large.isEmpty():
+                break
+            pivots = _stored(large.join(marks.toDF("pivot", "pivot_size", "pivot_marks"), "pivot"))
+            compared = paths.join(_sent_whole(pivots, BROADCAST_PIVOTS), "path").where("rep <> pivot")
+            compared = _stored(_compared_with_pivot(compared.join(sets, "rep"), similarity))
+            found.append(compared.where("near").select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")))
+            across.append(_linked_with_rest(compared))
+            splits += 1
+            rest = compared.where("not linked").withColumn("steps", F.least(steps, F.lit(splits)))
+            rest = rest.withColumn("depth", F.col("depth") + F.col("steps"))
+            parted.append(rest.select("rep", "depth"))
+            paths = _split(rest, overlap)
+        done = runs
+        if parted:
+            deep = _stored(reduce(DataFrame.union, parted).where(F.col("depth") > depth).groupBy("rep").agg(F.max("depth").alias("depth")))
+            members, depth = sets.join(deep.select("rep"), "rep"), deep.agg(F.max("depth")).first()[0] or depth
+    members = reduce(DataFrame.union, all_paths).join(reduce(DataFrame.union, small), "path")
+    members = reduce(DataFrame.union, across, members.select("path", F.lit(0).alias("side"), "rep"))
+    return reduce(DataFrame.union, found, _pairs_in_buckets(members.join(marks, "rep"), similarity)).distinct()
 
 
 def _shared(tokens: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -127,6 +128,18 @@ def test_large_bucket_keeps_links_of_outlying_documents(spark, monkeypatch):
     assert rows[100].n_links == 101 and rows[101].n_links == 1
 
 
+def test_recall_in_buckets_that_part_slowly(spark, monkeypatch):
+    # Eighty pairs just above the threshold; all other texts are about 0.65 similar, so that every shingle is frequent.
+    monkeypatch.setattr(similarity, "SMALL_BUCKET", 10)
+    draw, texts = random.Random(1), []
+    for i in range(80):
+        places = draw.sample(range(5, 195, 6), 8)
+        for own in (places[:4], places):
+            texts.append((len(texts), " ".join(f"own{i}x{j}" if j in own else WORDS[j] for j in range(200))))
+    rows = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sum(r.doc_id % 2 and r.class_id == r.doc_id - 1 for r in rows) >= 79
+
+
 def test_benchmark_overlap(spark, docs):
     items = [(1, passage(20, 15)), (2, "One"), (10, passage(25, 15).upper()), (3, None), (4, "..."), (None, "w1"), (5, "no such words")]
     found = by_id(benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")))
