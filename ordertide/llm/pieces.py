@@ -26,6 +26,8 @@ from ordertide.llm.arrow_text import SpanHashes, list_array, text_slices
 
 # Distinct words whose pieces a task remembers.
 CACHED_WORDS = 1_000_000
+# Longer words of BPE models, in bytes, are merged one by one: a search step per byte takes too long for them.
+LONG_WORD = 10_000
 _SPACE = "▁"
 
 
@@ -121,6 +123,7 @@ class PieceModel:
         """For each piece, the pair it is merged from; for each pair that can merge, the merge's rank."""
         ids = {pieces[i]: i for i in words}
         ranks = {p: -self.score[i] for p, i in ids.items() if len(p) > 1}
+        self.word_ids, self.word_ranks = ids, ranks
         self.rank = np.full(len(pieces), -np.inf)
         self.left, self.right = np.arange(len(pieces)), np.arange(len(pieces))
         pairs, reachable = {}, []
@@ -177,7 +180,13 @@ class PieceModel:
         word_of, place, ids = [], [], []
         for size in np.unique(sizes):
             group = np.flatnonzero(sizes == size)
-            for part in np.array_split(group, -(-len(group) * int(size) // 400_000)):
+            if self.bpe and size > LONG_WORD:
+                for i in group.tolist():
+                    ids.append(self._merge_word(data[starts[i]:ends[i]].tobytes().decode()))
+                    word_of.append(np.full(len(ids[-1]), i))
+                    place.append(np.arange(len(ids[-1])))
+                continue
+            for part in np.array_split(group, min(len(group), -(-len(group) * int(size) // 400_000))):
                 found = self._encode_equal(data, hashes, char_start, starts[part], int(size))
                 word_of.append(part[found[0]])
                 place.append(found[1])
@@ -185,6 +194,13 @@ class PieceModel:
         word_of, place, ids = map(np.concatenate, (word_of, place, ids))
         return ids[np.lexsort((place, word_of))], np.bincount(word_of, minlength=len(starts))
 
+    def _merge_word(self, word: str) -> np.ndarray:
+        out = []
+        for piece in merge_pieces(word.replace(" ", _SPACE), self.word_ranks)[0]:
+            known = self.word_ids.get(piece)
+            out += self.byte_ids[list(piece.encode())].tolist() if known is None else [known]
+        return np.array(out, np.int32)
+
     def _encode_equal(self, data, hashes, char_start, starts, size):
         """Word, place and id of every piece of words of one size."""
         count, rows = len(starts), np.arange(len(starts))

@@ -29,6 +29,13 @@ def test_pieces_match_the_library(spark):
     assert {r.doc_id: (r.ids, r.text) for r in rows} == {i: (library.encode(t or ""), t or "") for i, t in enumerate(texts)}
 
 
+def test_very_long_word(spark):
+    text = "a " + "-" * 500_000 + " b " + "né" * 5_001
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    row = encode_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), piece_model()).first()
+    assert row.ids == library.encode(text)
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
