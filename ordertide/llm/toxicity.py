@@ -23,8 +23,8 @@ TRAINING_DOCS = 20_000
 MAX_WORDS = 2_000
 # Documents that must hold a word before it can be used.
 MIN_DOCS = 4
-# Score of a sentence without any telling word, as a logit.  Thousands of such
-# sentences together stay far below one half.
+# Score of a sentence without any telling word, as a logit.  Only what a sentence has
+# above it is evidence, so plain sentences count for nothing, however many a text has.
 PLAIN_SENTENCE = -10.0
 # Bytes of a word's beginning that count as a word too, for its inflected forms.
 STEM_BYTES = 5
@@ -46,6 +46,11 @@ class ToxicityModel:
         return PLAIN_SENTENCE + np.bincount(sentence[known], self.weights[at[known]], minlength=count)
 
 
+def _evidence(z: np.ndarray) -> np.ndarray:
+    """What sentences of these logits add to -log P(not toxic) of their document."""
+    return np.logaddexp(0, np.maximum(z, PLAIN_SENTENCE)) - np.logaddexp(0, PLAIN_SENTENCE)
+
+
 def _sentence_words(part, data, offsets) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of words and their beginnings, with their sentence; the sentences' rows and byte spans.
 
@@ -83,9 +88,9 @@ def _fit(words, word, sentence, doc_of, toxic, steps: int) -> ToxicityModel:
     for step in range(1, steps + 1):
         z = np.bincount(sentence, params[word], minlength=len(doc_of)) + PLAIN_SENTENCE
         p, leak = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-params[-1]))
-        clean = np.bincount(doc_of, np.logaddexp(0, z), minlength=docs) - np.log1p(-leak)  # -log P(not toxic)
+        clean = np.bincount(doc_of, _evidence(z), minlength=docs) - np.log1p(-leak)  # -log P(not toxic)
         slope = np.where(toxic > 0, -1 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-6), 1.0)
-        by_sentence = slope[doc_of] * p
+        by_sentence = slope[doc_of] * p * (z > PLAIN_SENTENCE)
         grad = np.append(np.bincount(word, by_sentence[sentence], minlength=len(words)), slope.sum() * leak) / docs
         grad[:-1] += 2e-5 * params[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
@@ -168,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for part, data, offsets in text_slices(batches, "body"):
             word, sentence, row, starts, ends = _sentence_words(part, data, offsets)
             z = model.sentence_scores(word, sentence, len(row))
-            clean = np.bincount(row, np.logaddexp(0, z), minlength=part.num_rows) - np.log1p(-min(model.leak, 1 - 1e-9))
+            clean = np.bincount(row, _evidence(z), minlength=part.num_rows) - np.log1p(-min(model.leak, 1 - 1e-9))
             bad = np.flatnonzero(z > 0)
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             base = chars[offsets[row[bad]]]

@@ -45,6 +45,13 @@ def test_toxicity_on_held_out_documents(spark, medium_dir):
     assert right >= 0.9 * held_out.count()
 
 
+def test_length_alone_is_not_toxic(spark, medium_dir):
+    docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
+    model = fit_toxicity(docs, toxicity_training_labels(spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))))
+    row = score_toxicity(spark.createDataFrame([(1, "3.14\n" * 50_000 + "It rains. " * 50_000)], "doc_id long, text string"), model).first()
+    assert row.score == pytest.approx(model.leak) and not row.sentences
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "Some words. More words!")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
