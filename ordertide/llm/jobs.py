@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.benchmark_overlap import benchmark_overlap
+from ordertide.llm.centroid_clusters import centroid_clusters
 from ordertide.llm.chat_trees import format_conversations, read_conversations
 from ordertide.llm.exact_duplicates import exact_duplicates
 from ordertide.llm.main_text import extract_main_text
+from ordertide.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from ordertide.llm.pieces import decode_pieces, encode_pieces
 from ordertide.llm.repeated_lines import without_repeated_lines
 from ordertide.llm.repeated_passages import without_repeated_passages
@@ -107,3 +109,21 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None
     docs, model = _table(spark, tables_dir, "documents"), piece_model(model_file)
     decoded = decode_pieces(encode_pieces(docs, model), model)
     return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places of the usual forms, and all places."""
+    docs = _table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, fit_personal_data(docs))
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    usual = F.filter("spans", lambda s: s["usual"])
+    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(text(usual), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings after three rounds, with the inertia of each."""
+    return centroid_clusters(_table(spark, tables_dir, "embeddings"))
