@@ -13,7 +13,7 @@ from ordertide.llm.chat_trees import format_conversations, read_conversations
 from ordertide.llm.exact_duplicates import exact_duplicates
 from ordertide.llm.main_text import extract_main_text
 from ordertide.llm.personal_data import KINDS, find_personal_data, fit_personal_data
-from ordertide.llm.pieces import decode_pieces, encode_pieces
+from ordertide.llm.pieces import encode_and_decode_pieces
 from ordertide.llm.repeated_lines import without_repeated_lines
 from ordertide.llm.repeated_passages import without_repeated_passages
 from ordertide.llm.similar_documents import similar_documents
@@ -105,9 +105,9 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Piece ids of every document, and whether they decode to the same text."""
+    """Piece ids of every document, and the digest of the text that they decode to."""
     docs, model = _table(spark, tables_dir, "documents"), piece_model(model_file)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_and_decode_pieces(docs, model)
     return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
 
 

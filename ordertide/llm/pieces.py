@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -371,33 +372,46 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     empty text has no ids.  The driver reads ``model_file`` and sends the lookup
     arrays, which are as large as the vocabulary, with the tasks.
     """
-    with open(model_file, "rb") as f:
-        model = PieceModel(f.read())
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _WordMemory.of(model)
-        for part, data, offsets in text_slices(batches, "body"):
-            ids, counts = _encode_slice(memory, data, offsets)
-            yield pa.RecordBatch.from_arrays([part.column(0), list_array(pa.array(ids), counts)], names=["doc_id", "ids"])
-
-    texts = docs.select(
-        F.col(id_col).alias("doc_id"), F.replace(F.col(text_col), F.lit(_SPACE), F.lit(" ")).alias("body")
-    )
-    return texts.mapInArrow(encode, f"doc_id {dict(texts.dtypes)['doc_id']}, ids array<int>")
+    model = _model(model_file)
+    texts = _texts(docs, id_col, text_col)
+    return texts.mapInArrow(partial(_encode, model), f"doc_id {dict(texts.dtypes)['doc_id']}, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``doc_id, ids, text``: the text of every list of piece ids; null ids give an empty text."""
+    model = _model(model_file)
+    rows = encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids"))
+    return rows.mapInArrow(partial(_decode, model), f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>, text string")
+
+
+def encode_and_decode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, ids, text`` as ``decode_pieces`` gives them for encoded ``docs``, with one Python worker a task instead of two."""
+    model = _model(model_file)
+    texts = _texts(docs, id_col, text_col)
+    return texts.mapInArrow(
+        lambda batches: _decode(model, _encode(model, batches)), f"doc_id {dict(texts.dtypes)['doc_id']}, ids array<int>, text string")
+
+
+def _model(model_file: str) -> PieceModel:
     with open(model_file, "rb") as f:
-        model = PieceModel(f.read())
+        return PieceModel(f.read())
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                column = part.column(1)
-                counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-                text = model.decode(column.flatten().to_numpy(zero_copy_only=False), counts)
-                yield pa.RecordBatch.from_arrays([part.column(0), column, text], names=["doc_id", "ids", "text"])
 
-    rows = encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(decode, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>, text string")
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.replace(F.col(text_col), F.lit(_SPACE), F.lit(" ")).alias("body"))
+
+
+def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memory = _WordMemory.of(model)
+    for part, data, offsets in text_slices(batches, "body"):
+        ids, counts = _encode_slice(memory, data, offsets)
+        yield pa.RecordBatch.from_arrays([part.column(0), list_array(pa.array(ids), counts)], names=["doc_id", "ids"])
+
+
+def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            column = part.column(1)
+            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+            text = model.decode(column.flatten().to_numpy(zero_copy_only=False), counts)
+            yield pa.RecordBatch.from_arrays([part.column(0), column, text], names=["doc_id", "ids", "text"])

@@ -27,6 +27,8 @@ SAMPLE_SIZE = 48
 COMPARED_SIZE, MARK_BITS = 256, 2048
 # Buckets up to this size are compared pair by pair, each within one task.
 SMALL_BUCKET = 2000
+# Near pairs that a task holds before it joins them up.
+HELD_PAIRS = 200_000
 # Documents of a group that is compared by full shingle sets are dealt into parts of about this size.
 GROUP_PART = 500
 # Shingles whose holders one matrix product counts.
@@ -207,13 +209,19 @@ def _pairs_in_buckets(members: DataFrame, similarity: float) -> DataFrame:
         for rows in _whole_buckets(batches, "path"):
             path, side, rep, size = (int64_column(rows, c) for c in ("path", "side", "rep", "size"))
             marks, end = _marks(rows, "marks"), np.searchsorted(path, path, "right")
-            found, at, gap = [(np.zeros(0, int), np.zeros(0, int))], np.arange(len(path)), 1
+            found, pairs, at, gap = [(np.zeros(0, int), np.zeros(0, int))], 0, np.arange(len(path)), 1
             while len(at := at[at + gap < end[at]]):
                 # Sizes rise within a bucket: once one is too large, so are all later ones.
                 at = at[size[at] >= similarity * size[at + gap]]
                 now = at[(side[at] == 0) | (side[at] != side[at + gap])]
                 near, _ = _alike((size[now], size[now + gap]), (marks[now], marks[now + gap]), similarity)
                 found.append((now[near], now[near] + gap))
+                pairs += len(found[-1][0])
+                if pairs > HELD_PAIRS:
+                    # What is connected so far takes one pair a document.
+                    root = _roots(*(np.concatenate(x) for x in zip(*found)), len(path))
+                    tied = np.flatnonzero(root != np.arange(len(path)))
+                    found, pairs = [(tied, root[tied])], 0
                 gap += 1
             root = _roots(*(np.concatenate(x) for x in zip(*found)), len(path))
             tied = np.flatnonzero(root != np.arange(len(path)))

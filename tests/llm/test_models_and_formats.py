@@ -12,7 +12,7 @@ import zstandard
 from ordertide.llm.chat_trees import format_conversations, read_conversations
 from ordertide.llm.jobs import piece_model, toxicity_training_labels
 from ordertide.llm.main_text import extract_main_text, minimum_cut
-from ordertide.llm.pieces import decode_pieces, encode_pieces
+from ordertide.llm.pieces import decode_pieces, encode_and_decode_pieces, encode_pieces
 from ordertide.llm.toxicity import fit_toxicity, score_toxicity
 from ordertide.llm.web_archives import build_record, parse_record, read_archive, read_archives, write_archive, write_archives
 from ordertide.session import new_work_dir
@@ -25,8 +25,9 @@ def test_pieces_match_the_library(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
-    rows = decode_pieces(encode_pieces(docs, piece_model()), piece_model()).collect()
-    assert {r.doc_id: (r.ids, r.text) for r in rows} == {i: (library.encode(t or ""), t or "") for i, t in enumerate(texts)}
+    expected = {i: (library.encode(t or ""), t or "") for i, t in enumerate(texts)}
+    for decoded in (decode_pieces(encode_pieces(docs, piece_model()), piece_model()), encode_and_decode_pieces(docs, piece_model())):
+        assert {r.doc_id: (r.ids, r.text) for r in decoded.collect()} == expected
 
 
 def test_very_long_word(spark):
@@ -36,13 +37,13 @@ def test_very_long_word(spark):
     assert row.ids == library.encode(text)
 
 
-def test_toxicity_on_held_out_documents(spark, medium_dir):
-    docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
-    labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
+def test_toxicity_on_held_out_documents(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("documents", "labels"))
     model = fit_toxicity(docs, toxicity_training_labels(labels))
     held_out = score_toxicity(docs, model).join(labels.where("crc32(cast(doc_id as string)) % 5 = 0"), "doc_id")
-    right = held_out.where("(score >= 0.5) = (toxic = 1)").count()
-    assert right >= 0.9 * held_out.count()
+    found, right, toxic = held_out.selectExpr("count_if(score >= 0.5)", "count_if(score >= 0.5 and toxic = 1)", "count_if(toxic = 1)").first()
+    assert toxic and right >= 0.8 * toxic and right >= 0.95 * found
 
 
 def test_length_alone_is_not_toxic(spark, medium_dir):

@@ -140,13 +140,30 @@ def test_recall_in_buckets_that_part_slowly(spark, monkeypatch):
     assert sum(r.doc_id % 2 and r.class_id == r.doc_id - 1 for r in rows) >= 79
 
 
+def benchmark_hits(text, items, size=10):
+    """Hit words and found items of one text, from comparing all its windows."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    own, hit, found = words(text), set(), set()
+    for item, item_text in items:
+        item_words = words(item_text)
+        length = min(size, len(item_words))
+        windows = {tuple(item_words[i:i + length]) for i in range(len(item_words) - length + 1)} if length else ()
+        for i in range(len(own) - length + 1 if length else 0):
+            if tuple(own[i:i + length]) in windows:
+                hit |= set(range(i, i + length))
+                found |= {str(item)} if item is not None else set()
+    return len(own), len(hit), sorted(found)
+
+
 def test_benchmark_overlap(spark, docs):
-    items = [(1, passage(20, 15)), (2, "One"), (10, passage(25, 15).upper()), (3, None), (4, "..."), (None, "w1"), (5, "no such words")]
+    # Only A-Z is lower-cased, so an item in capitals with accents (10) is not found and one without (11) is.
+    items = [(1, passage(20, 15)), (2, "One"), (10, passage(25, 15).upper()), (11, passage(50, 6).upper()), (3, None), (4, "..."), (5, "no such words")]
     found = by_id(benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")))
-    assert found[1].items == ["1", "10"] and found[1].n_hit == 20 and found[1].n_words == 120
-    assert found[7].items == ["2"] and found[7].n_hit == 1
-    assert found[19].items == ["1"] and found[19].n_hit == 10
-    assert found[4].n_words == found[6].n_words == found[9].n_hit == 0
+    for i, row in found.items():
+        assert (row.n_words, row.n_hit, sorted(row["items"])) == benchmark_hits(TEXTS[i], items), i
+    assert found[1]["items"] == ["1", "11"]
 
 
 def test_empty_tables(spark, no_docs):
@@ -160,6 +177,17 @@ def test_empty_tables(spark, no_docs):
 
 def test_passages_against_all_windows(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
-    result = without_repeated_passages(docs).agg(F.sum("n_words"), F.count("*")).first()
-    words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.select("text").collect())
-    assert tuple(result) == (words, docs.count())
+    first, texts = {}, {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in docs.select("doc_id", "text").collect()}
+    for i in sorted(texts):
+        for at in range(len(texts[i]) - 49):
+            first.setdefault(tuple(texts[i][at:at + 50]), i)
+    removed = 0
+    for row in without_repeated_passages(docs).collect():
+        words, gone = texts[row.doc_id], set()
+        for at in range(len(words) - 49):
+            if first[tuple(words[at:at + 50])] < row.doc_id:
+                gone |= set(range(at, at + 50))
+        assert (row.n_words, row.n_removed) == (len(words), len(gone))
+        assert row.kept == " ".join(w for at, w in enumerate(words) if at not in gone)
+        removed += len(gone)
+    assert removed
