@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.benchmark_overlap import benchmark_overlap
 from ordertide.llm.jobs import piece_model, toxicity_training_labels
-from ordertide.llm.pieces import decode_pieces, encode_pieces
+from ordertide.llm.pieces import encode_and_decode_pieces
 from ordertide.llm.repeated_lines import without_repeated_lines
 from ordertide.llm.similar_documents import similar_documents
 from ordertide.llm.toxicity import fit_toxicity, score_toxicity
@@ -51,8 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document, with the text that they decode to."""
-    model = piece_model()
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_and_decode_pieces(docs, piece_model())
 
 
 STAGES = [
