@@ -120,7 +120,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     usual = F.filter("spans", lambda s: s["usual"])
-    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(usual, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(text(usual), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
 

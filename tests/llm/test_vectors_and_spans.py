@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.llm import jobs
 from ordertide.llm import personal_data as pd_
 from ordertide.llm.centroid_clusters import centroid_clusters
 from ordertide.llm.hard_negatives import hard_negatives
@@ -158,3 +159,17 @@ def test_personal_data_of_odd_rows(spark, model):
     assert [(s.kind, s.start, s.end) for r in got if r.doc_id is None for s in r.spans] == [("email", 0, 25)]
     assert [("ip", 0, 14)] in [[(s.kind, s.start, s.end) for s in r.spans] for r in got if r.doc_id == 0]
     assert pd_.find_personal_data(docs.where("false"), model).collect() == []
+
+
+def test_personal_data_of_all_documents(spark, small_dir):
+    """The job's counts and digests, against the patterns as written."""
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    total = 0
+    for row in jobs.personal_data(spark, small_dir).collect():
+        usual = [(pd_.KINDS[k], a, b) for k, a, b in plain_spans(texts[row.doc_id])]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[0] == kind for s in usual) for kind in pd_.KINDS]
+        places = [":".join(map(str, span)) for span in usual]
+        assert row.base_sha256 == hashlib.sha256(",".join(places).encode()).hexdigest()
+        assert set(places) <= set(row.spans.split(","))
+        total += len(usual)
+    assert total
