@@ -12,10 +12,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans.inputs import DEAD_LETTER_FEED, ORDER_FEED
+from ordertide.plans.inputs import DEAD_LETTER_FEED, ORDER_FEED, load_changelog
 from ordertide.session import new_work_dir
 from ordertide.sources.decode import accepted
 from ordertide.streaming import jobs
+from ordertide.streaming.changelog import ChangelogService, last_values
 
 
 def _glob(feed: str) -> str:
@@ -53,6 +54,13 @@ def materialize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_metrics(spark, out)
 
 
+def state_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last value logged per shard and key by the services, restored from the changelog and fed the orders topic."""
+    service = ChangelogService(spark, new_work_dir(spark, "state-changelog"))
+    jobs.await_all([service.start(load_changelog(spark, tables_dir), tables_dir, _glob(ORDER_FEED))])
+    return last_values(service.records())
+
+
 def dlq_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per dead-lettered order of the dead-letter topic."""
     out = new_work_dir(spark, "dlq-monitor")
