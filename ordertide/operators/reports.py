@@ -46,32 +46,6 @@ def metrics_report(products: DataFrame, k: int = 3) -> DataFrame:
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in merged.columns])
 
 
-def dashboard_data(orders: DataFrame, series_minutes: int = 12) -> DataFrame:
-    """Rows (panel, label, value): headline cards, product revenue, user orders, throughput."""
-    products = m.product_totals(orders)
-    cards_row = products.agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("c"),
-        F.count(F.lit(1)).alias("p"),
-    )
-    cards = cards_row.select(F.explode(F.array(
-        F.struct(F.lit("total_orders").alias("label"), F.col("n").cast("double").alias("value")),
-        F.struct(F.lit("total_revenue").alias("label"), amount_from_cents("c").alias("value")),
-        F.struct(F.lit("avg_order_value").alias("label"), avg_amount_half_up("c", "n").alias("value")),
-        F.struct(F.lit("products").alias("label"), F.col("p").cast("double").alias("value")),
-    )).alias("r")).select(F.lit("card").alias("panel"), "r.label", "r.value")
-    product_panel = products.select(
-        F.lit("product_revenue").alias("panel"), F.col("product").alias("label"),
-        amount_from_cents("revenue_cents").alias("value"))
-    user_panel = m.orders_by_user(orders).select(
-        F.lit("user_orders").alias("panel"), F.col("user_id").alias("label"),
-        F.col("orders").cast("double").alias("value"))
-    series = m.throughput_series(m.throughput_per_minute(orders), series_minutes).select(
-        F.lit("throughput").alias("panel"), minute_label("minute_start").alias("label"),
-        F.col("orders").cast("double").alias("value"))
-    return cards.unionByName(product_panel).unionByName(user_panel).unionByName(series)
-
-
 def dashboard_from_metrics(collected: DataFrame, series_minutes: int = 12) -> DataFrame:
     """Dashboard rows (panel, label, value) from one ``collect_metrics`` result.
 

@@ -12,11 +12,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.operators.metrics import metrics_rows
 from ordertide.plans.inputs import DEAD_LETTER_FEED, ORDER_FEED, load_changelog
 from ordertide.session import new_work_dir
 from ordertide.sources.decode import accepted
 from ordertide.streaming import jobs
 from ordertide.streaming.changelog import ChangelogService, last_values
+from ordertide.streaming.snapshots import LiveOutputs
 
 
 def _glob(feed: str) -> str:
@@ -38,17 +40,20 @@ def order_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live metrics after consuming the orders topic, read from the store."""
+    """Live metrics after consuming the orders topic, from the version that all live outputs share."""
     out = new_work_dir(spark, "live-metrics")
+    outputs = LiveOutputs(spark, out)
     jobs.await_all(jobs.live_metrics_job(spark, tables_dir, out, _glob(ORDER_FEED)))
-    return jobs.read_metrics(spark, out)
+    outputs.refresh()
+    outputs.write_report()
+    return metrics_rows(outputs.read("metrics"))
 
 
 def materialize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metric store after the feed is consumed and the store compacted."""
     out = new_work_dir(spark, "metric-store")
     parsed = jobs.parsed_feed(spark, tables_dir, _glob(ORDER_FEED))
-    query = jobs.materialize_metrics(spark, accepted(parsed), out, report=False)
+    query = jobs.materialize_metrics(spark, accepted(parsed), out)
     jobs.await_all([query])
     jobs.metrics_store(spark, out).compact()
     return jobs.read_metrics(spark, out)
@@ -69,12 +74,18 @@ def dlq_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_cycle(spark: SparkSession, tables_dir: str, feed: str, name: str):
-    from ordertide.streaming.retry_cycle import RetryCycle, drain, retry_cycle_job
+    from ordertide.streaming.retry_cycle import RetryCycle, drain, quarantine_job, report_job, retry_cycle_job
 
     out = new_work_dir(spark, name)
-    query = retry_cycle_job(spark, tables_dir, out, _glob(feed))
     cycle = RetryCycle(spark, out)
-    drain(query, cycle)
+    query = retry_cycle_job(spark, tables_dir, out, _glob(feed))
+    reports = report_job(cycle)
+    try:
+        quarantine_job(spark, tables_dir, out, _glob(feed)).awaitTermination()
+        drain(query, cycle)
+    finally:
+        reports.stop()
+    cycle.write_report()
     return cycle
 
 

@@ -28,7 +28,7 @@ from ordertide.operators.state import latest_records, shard_entries
 from ordertide.schema import CHANGELOG_SCHEMA
 from ordertide.sources.decode import accepted
 from ordertide.streaming.jobs import DEFAULT_LATENESS, DRAIN, parsed_feed
-from ordertide.streaming.store import is_missing
+from ordertide.streaming.store import is_missing, pass_over
 
 # What one counted group of orders updates: changelog topic, fixed key (or the group's own) and measure.
 TABLES = {
@@ -155,6 +155,7 @@ class ChangelogService:
         """Write one micro-batch of changed values; a batch that is committed already is left as it is."""
         commits = self._commits()
         if batch_id in commits:
+            pass_over(changed)
             return
         start = max(commits.values())
         folder = self._path("changelog", f"batch_id={batch_id}")

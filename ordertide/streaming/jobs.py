@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordertide.functions.money import amount_from_cents
 from ordertide.operators import metrics as m
-from ordertide.operators import reports
 from ordertide.operators.retry import MANUAL_ACTION
 from ordertide.operators.running import order_line
 from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
@@ -214,43 +213,21 @@ def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return m.metrics_rows(collected)
 
 
-def products_from_metrics(collected: DataFrame) -> DataFrame:
-    """Per-product totals (``product, orders, revenue_cents``) from a metrics snapshot."""
-    return collected.filter(F.col("grain") == "product").select(
-        F.col("group_key").alias("product"), "orders", "revenue_cents")
-
-
-def report_from_snapshot(collected: DataFrame) -> DataFrame:
-    """The periodic metrics report computed from one snapshot of the store."""
-    return reports.metrics_report(products_from_metrics(collected), 3)
-
-
-def materialize_metrics(spark: SparkSession, orders: DataFrame, out_dir: str, trigger: dict | None = None,
-                        report: bool = True) -> StreamingQuery:
-    """Run collect_metrics continuously into the keyed store, reporting after each batch.
-
-    Each micro-batch's changed keys are committed to the store first; then the
-    metrics report is computed from the store snapshot and appended to the
-    ``reports`` table with its batch id (one report per trigger that had data).
-    """
+def materialize_metrics(spark: SparkSession, orders: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run collect_metrics continuously, committing each micro-batch's changed keys to the keyed store."""
     store = metrics_store(spark, out_dir)
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        store.write_batch(changed, batch_id)
-        if report:
-            snapshot = m.with_global_row(spark, store.read())
-            (report_from_snapshot(snapshot).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("append").parquet(_path(out_dir, "reports")))
-
     return (m.collect_metrics(orders).writeStream.outputMode("update")
-            .foreachBatch(write)
+            .foreachBatch(lambda changed, batch_id: store.write_batch(changed, batch_id))
             .option("checkpointLocation", _path(out_dir, "_checkpoints", "metrics"))
             .trigger(**(trigger or DRAIN)).start())
 
 
 def live_metrics_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
                      trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
-    """Live global, user, product and minute metrics plus the rejects quarantine."""
+    """Live global, user, product and minute metrics plus the rejects quarantine.
+
+    ``ordertide.streaming.snapshots.LiveOutputs`` serves JSON, reports and dashboard data from them.
+    """
     trigger = trigger or DRAIN
     metrics = materialize_metrics(spark, accepted(parsed_feed(spark, folder, file_glob, lateness)), out_dir,
                                   trigger)
@@ -258,28 +235,6 @@ def live_metrics_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
     return [metrics, rejects]
 
 
-def dashboard_refresher(spark: SparkSession, out_dir: str, every: str = "5 seconds") -> StreamingQuery:
-    """Refresh the dashboard panels from the store snapshot on a fixed cadence.
-
-    A rate source ticks the trigger; each tick reads one snapshot and replaces
-    the ``dashboard`` table, so the panels agree with each other.
-    """
-    def refresh(_: DataFrame, batch_id: int) -> None:
-        snapshot = m.with_global_row(spark, metrics_store(spark, out_dir).read())
-        panels = dashboard_from_snapshot(snapshot)
-        panels.write.mode("overwrite").parquet(_path(out_dir, "dashboard"))
-
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (ticks.writeStream.foreachBatch(refresh)
-            .option("checkpointLocation", _path(out_dir, "_checkpoints", "dashboard"))
-            .trigger(processingTime=every).start())
-
-
-def dashboard_from_snapshot(collected: DataFrame, series_minutes: int = 12) -> DataFrame:
-    """Dashboard rows (panel, label, value) from one metrics snapshot."""
-    return reports.dashboard_from_metrics(collected, series_minutes)
-
-
 # ---------------------------------------------------------------- dead letters
 
 def dlq_monitor_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -45,8 +45,8 @@ from ordertide.operators.handlers import ExpressionHandler, PythonHandler
 from ordertide.schema import BACKOFF_BASE, MAX_RETRIES, ORDER_FIELDS
 from ordertide.sources.publish import order_payload
 from ordertide.sources.decode import accepted
-from ordertide.streaming.jobs import DEFAULT_LATENESS, _path, parsed_feed
-from ordertide.streaming.store import is_missing
+from ordertide.streaming.jobs import DEFAULT_LATENESS, DRAIN, _path, _to_parquet, parsed_feed, rejected_feed
+from ordertide.streaming.store import is_missing, pass_over
 
 # The gate runs in a Python process the stateful operator starts on its own; it
 # receives the processor by value, so it needs no import of this package.
@@ -97,6 +97,9 @@ _RELEASED_IDS = T.StructType([
 ])
 _GATE_OUT = T.StructType(_HELD.fields + [T.StructField("released_us", T.LongType())])
 
+COUNTERS = ["total", "success", "retry_sent", "dlq"]
+COMMIT_SCHEMA = "batch_id long, " + ", ".join(f"{name} long" for name in COUNTERS)
+
 _INT_FIELDS = {"kafka_partition", "kafka_offset", "event_us", "attempt", "quantity", "retry_count", "due_us"}
 
 
@@ -212,16 +215,63 @@ class RetryCycle:
                 raise
             return None
 
+    def _commits(self) -> DataFrame:
+        """One row per committed micro-batch: its id and what its attempts add to the counters."""
+        commits = self._read("commits")
+        return self.spark.createDataFrame([], COMMIT_SCHEMA) if commits is None else commits.dropDuplicates(["batch_id"])
+
     def committed_batches(self) -> list[int]:
         """Ids of the micro-batches whose outputs are complete (a few per minute of running)."""
-        commits = self._read("commits")
-        if commits is None:
-            return []
-        return sorted(row.batch_id for row in commits.select("batch_id").distinct().collect())
+        return sorted(row.batch_id for row in self._commits().select("batch_id").collect())
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self._read("commits")
-        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
+        return not self._commits().filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def attempts_of(self, batch: DataFrame, batch_id: int, attempt: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The attempts of a micro-batch: those recorded for it, or else those that ``attempt`` makes now.
+
+        Attempts are recorded before anything is sent on.  If the service stops between
+        the two, the replayed batch sends on the recorded outcomes and does not call
+        the handler again, whose answer may have changed.
+        """
+        path = self.path("attempts", f"batch_id={batch_id}")
+        recorded = self._read("attempt_ledger")
+        if recorded is None or recorded.filter(F.col("batch_id") == batch_id).isEmpty():
+            attempt(batch).write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path("attempt_ledger"))
+        else:
+            pass_over(batch)
+        return self.spark.read.parquet(path)
+
+    def commit(self, batch_id: int, attempts: DataFrame) -> None:
+        """Complete a micro-batch and count its attempts."""
+        counted = r.dlq_stats(attempts).select(F.lit(batch_id).cast("long").alias("batch_id"), *COUNTERS)
+        counted.coalesce(1).write.mode("append").parquet(self.path("commits"))
+
+    def counters(self) -> DataFrame:
+        """The four outcome counters so far: one row, zeros at first.
+
+        Adds up one small row per committed micro-batch; attempts are not read.
+        """
+        return self._commits().agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
+
+    def write_report(self) -> bool:
+        """Append a report of the counters, unless nothing was committed since the last one."""
+        batches = self.committed_batches()
+        upto = batches[-1] if batches else -1
+        reports = self._read("reports")
+        if upto < 0 or (reports is not None and not reports.filter(F.col("upto") >= upto).isEmpty()):
+            return False
+        (r.dlq_report(self.counters()).withColumns({"upto": F.lit(upto).cast("long"), "report_ts": F.current_timestamp()})
+         .write.mode("append").parquet(self.path("reports")))
+        return True
+
+    def latest_report(self) -> DataFrame:
+        """The counters and success rate as last reported; no row before the first report."""
+        reports = self._read("reports")
+        if reports is None:
+            return r.dlq_report(self.counters()).where("false")
+        return reports.orderBy(F.col("upto").desc(), F.col("report_ts").desc()).limit(1).drop("upto", "report_ts")
 
     def batch_clock(self, batch_id: int):
         """The time a micro-batch first ran; a replay of the batch reads the same time.
@@ -301,14 +351,13 @@ class RetryCycle:
             F.col("retry_before").alias("retry_count"), F.col("held_due_ts").alias("due_ts"), "released_ts")
 
     def pending_retries(self) -> int:
-        """Retries sent but not yet attempted again."""
-        attempts = self.committed_attempts()
-        if attempts is None:
-            return 0
-        counts = attempts.agg(
-            F.count_if(F.col("route") == "retry").alias("sent"),
-            F.count_if(F.col("attempt") > 1).alias("done")).first()
-        return int(counts["sent"] - counts["done"])
+        """Retries sent but not yet attempted again: orders that neither succeeded nor were given up."""
+        counts = self.counters().first()
+        return counts["total"] - counts["success"] - counts["dlq"]
+
+    def rejects(self) -> DataFrame | None:
+        """Messages of the topic that could not be decoded, with the reason."""
+        return self._read("rejects")
 
 
 def retry_cycle_job(
@@ -325,12 +374,11 @@ def retry_cycle_job(
 ) -> StreamingQuery:
     """Start the retry service over a landed topic; returns the running query.
 
-    The gate's timers need a state store with timer support, so the session's
-    state store provider is set to RocksDB for this query.  Every
+    The gate's timers need a state store with timer support, so this query runs
+    with the RocksDB provider; the session's own setting stays as it is.  Every
     ``compact_every`` micro-batches the committed attempts are folded into a
     segment (see :meth:`RetryCycle.compact`).
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     cycle = RetryCycle(spark, out_dir)
     retry_topic = cycle.path("retry_topic")
     spark.createDataFrame([], RETRY_TOPIC_SCHEMA).write.mode("append").parquet(retry_topic)
@@ -343,15 +391,16 @@ def retry_cycle_job(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after its commit was written has all outputs already.
         if cycle.is_committed(batch_id):
+            pass_over(batch)
             return
-        attempts_dir = cycle.path("attempts", f"batch_id={batch_id}")
-        clock = F.lit(cycle.batch_clock(batch_id)).cast("timestamp")
-        attempted = r.attempt_once(
-            batch.withColumns({"attempt_ts": clock, "retry_before": F.col("retry_count")}),
-            handler, max_retries, base)
-        attempted.select(*r.ATTEMPT_STORE_COLUMNS, "retry_before", "held_due_ts", "released_ts").write.mode(
-            "overwrite").parquet(attempts_dir)
-        stored = spark.read.parquet(attempts_dir)
+
+        def attempt(deliveries: DataFrame) -> DataFrame:
+            clock = F.lit(cycle.batch_clock(batch_id)).cast("timestamp")
+            timed = deliveries.withColumns({"attempt_ts": clock, "retry_before": F.col("retry_count")})
+            return r.attempt_once(timed, handler, max_retries, base).select(
+                *r.ATTEMPT_STORE_COLUMNS, "retry_before", "held_due_ts", "released_ts")
+
+        stored = cycle.attempts_of(batch, batch_id, attempt)
         to_retry = stored.filter(F.col("route") == "retry").select(
             "kafka_partition", "kafka_offset", "event_ts", "attempt", *ORDER_FIELDS, "delay_s", "due_ts",
             F.lit(None).cast("string").alias("msg_key"), order_payload().alias("payload"))
@@ -361,12 +410,38 @@ def retry_cycle_job(
                     order_payload().alias("payload")).write.mode("overwrite").parquet(
             cycle.path("dlq_topic", f"batch_id={batch_id}"))
         r.dlq_alerts(dead).write.mode("overwrite").parquet(cycle.path("alerts", f"batch_id={batch_id}"))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(cycle.path("commits"))
+        cycle.commit(batch_id, stored)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             cycle.compact()
 
-    return (deliveries.writeStream.foreachBatch(run_batch)
-            .option("checkpointLocation", cycle.path("_checkpoints", "cycle"))
+    # A query takes its settings from the session when it starts.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        return (deliveries.writeStream.foreachBatch(run_batch)
+                .option("checkpointLocation", cycle.path("_checkpoints", "cycle"))
+                .trigger(processingTime=every).start())
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def quarantine_job(
+    spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None, trigger: dict | None = None,
+    lateness: str | None = DEFAULT_LATENESS,
+) -> StreamingQuery:
+    """Keep messages that the retry service cannot decode in its ``rejects`` table, each once, with the reason."""
+    return _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger or DRAIN)
+
+
+def report_job(cycle: RetryCycle, every: str = "30 seconds") -> StreamingQuery:
+    """Report the counters and the success rate on a fixed cadence; an idle service gives no new report."""
+    ticks = cycle.spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (ticks.writeStream.foreachBatch(lambda _, batch_id: cycle.write_report() and None)
+            .option("checkpointLocation", cycle.path("_checkpoints", "reports"))
             .trigger(processingTime=every).start())
 
 

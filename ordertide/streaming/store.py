@@ -29,6 +29,14 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def pass_over(batch: DataFrame) -> None:
+    """Run a replayed micro-batch whose results are stored already, without using its rows.
+
+    Operators with state must see every micro-batch, or the query fails.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class KeyedStore:
     """Latest value per key over committed micro-batches."""
 
@@ -70,6 +78,7 @@ class KeyedStore:
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of changed keys; a complete batch is skipped."""
         if self.is_committed(batch_id):
+            pass_over(changed)
             return
         changed.select(*self.keys, *self.values).write.mode("overwrite").parquet(
             posixpath.join(self._data_path(), f"batch_id={batch_id}"))
@@ -77,18 +86,19 @@ class KeyedStore:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact()
 
-    def _latest_base(self) -> int | None:
-        bases = self.commits().filter(F.col("kind") == "base").agg(F.max("batch_id")).first()[0]
-        return bases
+    def last_committed(self) -> int | None:
+        """The latest committed batch, or none."""
+        return self.commits().filter(F.col("kind") == "batch").agg(F.max("batch_id")).first()[0]
 
-    def read(self) -> DataFrame:
-        """Current value per key, from committed batches only.
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Value per key as of the latest committed batch, or as of batch ``upto``.
 
         Committed batch folders are opened by explicit path, so a batch being
         written (or rewritten after a failure) is never listed by a reader.
         """
-        base_id = self._latest_base()
-        committed = self.commits().filter(F.col("kind") == "batch").select("batch_id").distinct()
+        commits = self.commits() if upto is None else self.commits().filter(F.col("batch_id") <= upto)
+        base_id = commits.filter(F.col("kind") == "base").agg(F.max("batch_id")).first()[0]
+        committed = commits.filter(F.col("kind") == "batch").select("batch_id").distinct()
         if base_id is not None:
             committed = committed.filter(F.col("batch_id") > base_id)
         batch_ids = sorted(row.batch_id for row in committed.collect())
@@ -117,7 +127,7 @@ class KeyedStore:
 
     def compact(self) -> int | None:
         """Fold every committed batch into a base snapshot; reads are unchanged."""
-        upto = self.commits().filter(F.col("kind") == "batch").agg(F.max("batch_id")).first()[0]
+        upto = self.last_committed()
         if upto is None or self.is_committed(upto, "base"):
             return upto
         snapshot = self.read()

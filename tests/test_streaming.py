@@ -184,3 +184,58 @@ def test_topic_in_several_files_with_an_old_one_arriving_late(spark, tmp_path):
             messages(spark, rows).coalesce(1).write.mode("append").parquet(table)
         jobs.await_all(jobs.ingest_orders_job(spark, str(tmp_path), out, "orders.parquet"))
     assert spark.read.parquet(f"{out}/orders").count() == 9
+
+
+def test_replayed_batch_keeps_recorded_outcomes(spark, tmp_path):
+    """The service stops after an attempt and before its commit; the handler would now answer differently."""
+    from ordertide.streaming import retry_cycle as rc
+    from ordertide.operators.handlers import ExpressionHandler
+
+    from pyspark.sql import functions as F
+
+    rows = [(0, i, "2026-03-02 00:00:00", None, order_json(f"ORD-{i}", "u", "P", 1, 2.0)) for i in range(4)]
+    rows.append((0, 9, "2026-03-02 00:00:00", None, "{broken"))
+    messages(spark, rows).coalesce(1).write.parquet(str(tmp_path / "orders.parquet"))
+    out = str(tmp_path / "out")
+    cycle = rc.RetryCycle(spark, out)
+
+    class Stops(rc.RetryCycle):
+        def commit(self, batch_id, attempts):
+            if not attempts.isEmpty():
+                raise RuntimeError("worker stopped before the commit")
+            super().commit(batch_id, attempts)
+
+    original = rc.RetryCycle
+    rc.RetryCycle = Stops
+    try:
+        one_down = ExpressionHandler(lambda: F.when(F.col("order_id") == "ORD-0", F.lit("down")))
+        with pytest.raises(Exception, match="worker stopped"):
+            rc.retry_cycle_job(spark, str(tmp_path), out, "orders.parquet", handler=one_down).awaitTermination(120)
+    finally:
+        rc.RetryCycle = original
+    assert cycle.counters().first().total == 0 and not cycle.write_report() and cycle.latest_report().count() == 0
+
+    # Now every first attempt would fail, and later ones succeed.
+    other = ExpressionHandler(lambda: F.when(F.col("attempt") == 1, F.lit("changed")))
+    rc.drain(rc.retry_cycle_job(spark, str(tmp_path), out, "orders.parquet", handler=other), cycle)
+    attempts = {(r.kafka_offset, r.attempt): r.route for r in cycle.committed_attempts().collect()}
+    assert attempts == {(0, 1): "retry", (0, 2): "success", (1, 1): "success", (2, 1): "success", (3, 1): "success"}
+    assert tuple(cycle.counters().first()) == (4, 4, 1, 0)
+    assert cycle.write_report() and not cycle.write_report()  # idle: nothing new to report
+    assert tuple(cycle.latest_report().first()) == (4, 4, 1, 0, 100.0)
+
+    rc.quarantine_job(spark, str(tmp_path), out, "orders.parquet").awaitTermination()
+    assert [(r.kafka_offset, r.reason) for r in cycle.rejects().collect()] == [(9, "malformed JSON")]
+
+
+def test_batch_replayed_after_its_commit(spark, small_dir, tmp_path):
+    """The stores hold a batch that the query's own checkpoint does not know as done yet."""
+    out = str(tmp_path / "out")
+    jobs.await_all(jobs.live_metrics_job(spark, small_dir, out, "order_feed.parquet"))
+    before = _as_dict(jobs.read_metrics(spark, out), ["grain", "group_key"], "orders")
+    last = max(int(name) for name in os.listdir(f"{out}/_checkpoints/metrics/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{out}/_checkpoints/metrics/commits/{name}"):
+            os.remove(f"{out}/_checkpoints/metrics/commits/{name}")
+    jobs.await_all(jobs.live_metrics_job(spark, small_dir, out, "order_feed.parquet"))
+    assert _as_dict(jobs.read_metrics(spark, out), ["grain", "group_key"], "orders") == before
