@@ -25,6 +25,7 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 # Elements without content, and elements whose content is never text of the page.
+_DIGITS = re.compile(r"[0-9]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset(
     "script style title noscript template iframe object svg math canvas audio video select button textarea".split()
@@ -36,31 +37,72 @@ BOILERPLATE_WORDS = frozenset(
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 
-# Cost of going against the page's own markup, and most that the fitted classifier can add.
-MARKUP_COST = 8.0
+# Words that make a class describe the page's layout and not the element: "has-sidebar", "no-comments".
+LAYOUT_WORDS = frozenset("has no with without not show hide hidden enable enabled disable disabled".split())
+
+# What markup counts for, as costs of calling a block boilerplate (positive) or content (negative).
+ARTICLE_LEAN, NAMED_ARTICLE_LEAN = 8.0, 4.0
+BOILERPLATE_TAG_LEAN, BOILERPLATE_NAME_LEAN = -8.0, -6.0
+# A word in a class of three and more words, like "share-price-news", says little.
+LONG_NAME_LEAN = -1.0
+# On a page without an article element, what holds this share of its text is hardly boilerplate, whatever its name.
+MOST_OF_PAGE = 0.6
+# Most that the fitted classifier of a block's text can add or take.
 MAX_TEXT_COST = 3.0
+# Markup that is certain enough to learn from.
+CERTAIN = 6.0
 # Cost of different labels for two blocks with the same parent element; less when further apart.
 SMOOTHNESS = 1.0
 # Pages from which the block classifier is fitted.
 TRAINING_PAGES = 1000
 
 
+def _name_lean(names: str) -> float:
+    """What the class and id of an element say about it."""
+    lean = 0.0
+    for name in names.lower().split():
+        words = re.findall(r"[a-z]+", name)
+        if words and words[0] not in LAYOUT_WORDS and not BOILERPLATE_WORDS.isdisjoint(words):
+            lean = min(lean, BOILERPLATE_NAME_LEAN if len(words) < 3 else LONG_NAME_LEAN)
+    return lean
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "mark", "silent")
+    """An open element; ``text`` and ``articles`` count what it holds once the page is read."""
+
+    __slots__ = ("tag", "parent", "depth", "names", "role", "silent", "text", "articles", "lean")
 
-    def __init__(self, tag: str, parent: _Element | None, words: set[str], role: str):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Element | None, names: str, role: str):
+        self.tag, self.parent, self.names, self.role = tag, parent, names, role
         self.depth = parent.depth + 1 if parent else 0
         self.silent = tag in SILENT or bool(parent and parent.silent)
-        above = parent.mark if parent else 0
-        outside = tag == "header" and above <= 0
-        hidden = tag not in ("html", "body") and (tag in BOILERPLATE_TAGS or outside or bool(words & BOILERPLATE_WORDS))
-        if above < 0 or hidden or role in ("navigation", "banner", "contentinfo", "complementary", "search"):
-            self.mark = -1
-        else:
-            self.mark = 1 if tag in CONTENT_TAGS or role == "main" else above
+        self.text = self.articles = 0
+        self.lean = 0.0
+
+    def weigh(self, most: float) -> None:
+        """Set ``lean``: how much the markup speaks for content here; the innermost element that says something decides.
+
+        Elements with more than ``most`` characters of text are not boilerplate.
+        """
+        self.lean = self._own_lean(self.parent.lean, most)
+
+    def _own_lean(self, above: float, most: float) -> float:
+        if self.tag in ("html", "body"):
+            return above
+        named = _name_lean(self.names) if self.names else 0.0
+        if self.tag in CONTENT_TAGS or self.role == "main":
+            # Reader comments and teasers are articles too, by their names and surroundings.
+            if above < 0 and (named < 0 or self.parent.articles > 1):
+                return above
+            return NAMED_ARTICLE_LEAN if named < 0 or above < 0 else ARTICLE_LEAN
+        tagged = self.tag in BOILERPLATE_TAGS or (self.tag == "header" and above <= 0) or self.role in BOILERPLATE_ROLES
+        own = min(BOILERPLATE_TAG_LEAN if tagged else 0.0, named)
+        if self.text > most:
+            own = 0.0
+        return min(above, own) if own < 0 and above <= 0 else own or above
 
 
 class _Blocks(HTMLParser):
@@ -68,7 +110,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = _Element("", None, set(), "")
+        self.at = self.root = _Element("", None, "", "")
+        self.elements: list[_Element] = []
         self.blocks: list[tuple[_Element, str, int]] = []
         self._text: list[str] = []
         self._linked = self._links = 0
@@ -102,8 +145,8 @@ class _Blocks(HTMLParser):
             self._text.append(" ")
         if tag not in VOID:
             named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-            words = set(re.findall(r"[a-z]+", f"{named.get('class', '')} {named.get('id', '')}".lower())) if named else set()
-            self.at = _Element(tag, self.at, words, named.get("role", ""))
+            self.at = _Element(tag, self.at, f"{named.get('class', '')} {named.get('id', '')}" if named else "", named.get("role", ""))
+            self.elements.append(self.at)
             self._links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -127,7 +170,8 @@ class _Blocks(HTMLParser):
                 self._linked += len(data.strip())
 
 
-def page_blocks(html: str) -> list[tuple[_Element, str, int]]:
+def page_blocks(html: str) -> list[tuple[_Element, str, int, float]]:
+    """The page's blocks: element, text, characters inside links, and what the markup says about them."""
     parser = _Blocks()
     cut = html.rfind("<")
     # A page cut off inside a tag or comment ends before it.
@@ -136,23 +180,31 @@ def page_blocks(html: str) -> list[tuple[_Element, str, int]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
-
-
-def _features(blocks: list[tuple[_Element, str, int]]) -> np.ndarray:
+    for element, text, linked in parser.blocks:
+        element.text += max(len(text) - linked, 0)
+    for element in reversed(parser.elements):  # elements come after those around them
+        element.parent.text += element.text
+        element.parent.articles += element.articles + (element.tag in CONTENT_TAGS and element.text > 0)
+    page = parser.root
+    for element in parser.elements:
+        element.weigh(float("inf") if page.articles else MOST_OF_PAGE * page.text)
+    return [(element, text, linked, element.lean) for element, text, linked in parser.blocks]
+
+
+def _features(blocks: list[tuple[_Element, str, int, float]]) -> np.ndarray:
     return np.array([
-        (1.0, np.log1p(len(text)) / 4, linked / len(text), text[-1] in ".!?:;\"'", sum(map(str.isdigit, text[:200])) / 50)
-        for _, text, linked in blocks
+        (1.0, np.log1p(len(text)) / 4, linked / len(text), text[-1] in ".!?:;\"'", 4 * sum(map(len, _DIGITS.findall(text))) / len(text))
+        for _, text, linked, _ in blocks
     ]).reshape(-1, 5)
 
 
 def fit_block_classifier(pages: list[str], steps: int = 300) -> np.ndarray:
-    """Logistic weights for blocks that no markup labels, learnt from blocks that it does.
+    """Logistic weights of a block's text, learnt from blocks that the markup labels with certainty.
 
     Without labelled blocks of both kinds, all weights are zero.
     """
-    blocks = [b for html in pages for b in page_blocks(html) if b[0].mark]
-    x, y = _features(blocks), np.array([b[0].mark > 0 for b in blocks], float)
+    blocks = [b for html in pages for b in page_blocks(html) if abs(b[3]) >= CERTAIN]
+    x, y = _features(blocks), np.array([b[3] > 0 for b in blocks], float)
     weights = np.zeros(5)
     if 0 < y.sum() < len(y):
         share = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
@@ -236,9 +288,9 @@ def main_text(html: str, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     scores = np.clip(_features(blocks) @ weights, -MAX_TEXT_COST, MAX_TEXT_COST)
-    excess = [MARKUP_COST * e.mark + s * (e.mark == 0) for (e, _, _), s in zip(blocks, scores.tolist())]
+    excess = [lean + score for (_, _, _, lean), score in zip(blocks, scores.tolist())]
     edges, last_child = [], {}
-    for i, (element, _, _) in enumerate(blocks):
+    for i, (element, _, _, _) in enumerate(blocks):
         if i:
             edges.append((i - 1, i, SMOOTHNESS / (1 + _distance(blocks[i - 1][0], element))))
         sibling = last_child.get(element.parent)
@@ -246,7 +298,7 @@ def main_text(html: str, weights: np.ndarray) -> str:
             edges.append((sibling, i, SMOOTHNESS / 3))
         last_child[element.parent] = i
     content = minimum_cut(excess, edges)
-    return "\n\n".join(text for (_, text, _), keep in zip(blocks, content) if keep)
+    return "\n\n".join(text for (_, text, _, _), keep in zip(blocks, content) if keep)
 
 
 def extract_main_text(
@@ -258,13 +310,17 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments are left out.  A null or empty page gives an empty text.
 
-    The classifier for blocks without telling markup is fitted on the first
-    ``training_pages`` pages.  Only those pages reach the driver.
+    Elements, classes and ids speak for or against a block, and so do its length,
+    links and digits; the cut weighs both against the labels of its neighbours.  The text
+    classifier is fitted on at most ``training_pages`` pages, picked by a hash of their id.
+    Only those pages reach the driver.
     """
     source = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html")
     )
-    weights = fit_block_classifier([r.html for r in source.select("html").take(training_pages)])
+    picked = source.select("page_id").na.drop().distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages)
+    training = source.join(F.broadcast(picked), "page_id").select("html").limit(training_pages).collect()
+    weights = fit_block_classifier([row.html for row in training])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

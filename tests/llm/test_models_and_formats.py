@@ -11,7 +11,7 @@ import zstandard
 
 from ordertide.llm.chat_trees import format_conversations, read_conversations
 from ordertide.llm.jobs import piece_model, toxicity_training_labels
-from ordertide.llm.main_text import extract_main_text, minimum_cut
+from ordertide.llm.main_text import extract_main_text, fit_block_classifier, main_text, minimum_cut
 from ordertide.llm.pieces import decode_pieces, encode_and_decode_pieces, encode_pieces
 from ordertide.llm.toxicity import fit_toxicity, score_toxicity
 from ordertide.llm.web_archives import build_record, parse_record, read_archive, read_archives, write_archive, write_archives
@@ -110,6 +110,36 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in rows.collect()} == {1: f"Head & line\n\n{text} more\n\nSecond <one>", 2: "", 3: ""}
 
 
+LONG = "A long paragraph, with several words and a full stop at its end. It goes on for a while, so that its length speaks for it."
+LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News</a></ul>"
+
+
+@pytest.mark.parametrize("html, kept", [
+    ('<div class="content has-sidebar"><article><p>{}</article></div>', 1),
+    ('<main class="no-comments"><p>{}</main>', 1),
+    ("<form><article><p>{}</article></form>", 1),
+    ('<article class="share-price-news"><p>{}</article>', 1),
+    ('<form><div>{links}</div><div class="page-with-menu"><p>{}<p>{}</div></form>', 2),  # no article element, but most of the text
+    ('<article><p>{}</article><div class="comments"><article class="comment"><p>{}</article><article><p>{}</article></div>', 1),
+    ('<article><p>{}<div class="comments"><p>{}</div></article><aside><article><p>{}</article><article><p>{}</article></aside>', 1),
+    # The name of the second paragraph speaks against it; its text and neighbours outweigh that in the cut.
+    ('<article><p>{}<p class="share-price-news">{}<p>{}</article><footer><p>{}</footer>', 3),
+])
+def test_markup_is_weighed_against_text(html, kept):
+    page = f"<body><nav>{LINKS}</nav><article><p>{LONG}<p>{LONG}</article><footer>&copy; 2026 me</footer>"
+    weights = fit_block_classifier([page])
+    text = main_text(html.replace("{links}", LINKS).replace("{}", LONG), weights)
+    assert text == "\n\n".join([LONG] * kept)
+
+
+def test_main_text_of_odd_rows(spark):
+    rows = [(None, None, "<p>x", 1), (1, "u", f"<p>{LONG}", 1), (1, "u", f"<p>{LONG}", 1), (2, "u", "<" * 1000, 1), (3, "u", "<div>" * 3000 + LONG, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = extract_main_text(pages).collect()
+    assert len(got) == 5 and [r.text for r in got if r.page_id in (1, 3)] == [LONG] * 3
+    assert extract_main_text(pages.where("false")).collect() == []
+
+
 def test_minimum_cut():
     # A weak node follows its strong neighbour; a strong one pays for the cut edge.
     assert minimum_cut([5.0, -1.0, -5.0], [(0, 1, 2.0), (1, 2, 0.5)]) == [True, True, False]
