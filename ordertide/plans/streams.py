@@ -18,6 +18,7 @@ from ordertide.session import new_work_dir
 from ordertide.sources.decode import accepted
 from ordertide.streaming import jobs
 from ordertide.streaming.changelog import ChangelogService, last_values
+from ordertide.streaming.order_batches import DailySales, OrderLog
 from ordertide.streaming.snapshots import LiveOutputs
 
 
@@ -66,6 +67,20 @@ def state_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_values(service.records())
 
 
+def live_order_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order of the orders topic with the running count, revenue and average reached."""
+    log = OrderLog(spark, new_work_dir(spark, "order-log"))
+    jobs.await_all([log.start(tables_dir, _glob(ORDER_FEED))])
+    return log.rows()
+
+
+def daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units, buyers and revenue per day and product, after consuming the orders topic."""
+    sales = DailySales(spark, new_work_dir(spark, "daily-sales"))
+    jobs.await_all([sales.start(tables_dir, _glob(ORDER_FEED))])
+    return sales.history()
+
+
 def dlq_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per dead-lettered order of the dead-letter topic."""
     out = new_work_dir(spark, "dlq-monitor")

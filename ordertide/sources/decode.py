@@ -29,9 +29,6 @@ REQUIRED_TEXT = ["order_id", "user_id", "product"]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-# Marks the end of a payload while it is parsed.
-_END = "end of payload"
-
 FIELDS = REQUIRED_TEXT + ["quantity", "price", "retry_count", "error_message"]
 
 
@@ -49,6 +46,12 @@ def _is_whole_number(t: Column) -> Column:
     return _is_integer(t) | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
+def _long_integer(name: str) -> Column:
+    """The digits of an integer too long for a decimal, which the parser reads as a double; else null."""
+    text = F.get_json_object("payload", f"$.{name}")
+    return F.when((F.col(f"_t_{name}") == "DOUBLE") & text.rlike(r"^-?\d+$"), text)
+
+
 def _is_number(t: Column) -> Column:
     return _is_integer(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
@@ -77,8 +80,10 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     doc = F.col("_doc")
     values = F.col("_values")
     # The parser stops after the first value.  As the first of two array members, the
-    # payload is followed by the second one only if it holds a single value.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]')))
+    # payload is followed by the second one only if it holds a single value.  The second
+    # one is the payload's own hash, which no payload can contain by accident or design.
+    end = F.xxhash64("payload").cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), end, F.lit('"]')))
     with_doc = messages.withColumn("_doc", listed)
     with_values = with_doc.withColumn("_values", F.try_variant_get(doc, "$[0]", ORDER_VALUES))
     with_types = with_values.withColumns(
@@ -89,14 +94,14 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     checks = [
         F.when(F.col("payload").isNull(), F.lit("null payload")),
         F.when(F.trim(F.col("payload")) == "", F.lit("empty payload")),
-        F.when(doc.isNull() | ~F.try_variant_get(doc, "$[1]", "string").eqNullSafe(F.lit(_END)), F.lit("malformed JSON")),
+        F.when(doc.isNull() | ~F.try_variant_get(doc, "$[1]", "string").eqNullSafe(end), F.lit("malformed JSON")),
         F.when(values.isNull(), F.lit("payload is not a JSON object")),
     ]
     for name in REQUIRED_TEXT + ["quantity", "price"]:
         checks.append(F.when(_absent(t[name]), F.lit(f"missing or null field: {name}")))
     for name in REQUIRED_TEXT:
         checks.append(F.when(
-            ~((t[name] == "STRING") | _is_whole_number(t[name])),
+            ~((t[name] == "STRING") | _is_whole_number(t[name])) & _long_integer(name).isNull(),
             F.lit(f"{name} is not a string or integer")))
     checks.append(F.when(~_is_integer(t["quantity"]), F.lit("quantity is not a JSON integer")))
     checks.append(F.when(~_is_number(t["price"]), F.lit("price is not a JSON number")))
@@ -108,9 +113,9 @@ def parse_orders(messages: DataFrame) -> DataFrame:
         F.lit("error_message is not a JSON string")))
 
     typed = {
-        "order_id": F.try_variant_get(v["order_id"], "$", "string"),
-        "user_id": F.try_variant_get(v["user_id"], "$", "string"),
-        "product": F.try_variant_get(v["product"], "$", "string"),
+        "order_id": F.coalesce(_long_integer("order_id"), F.try_variant_get(v["order_id"], "$", "string")),
+        "user_id": F.coalesce(_long_integer("user_id"), F.try_variant_get(v["user_id"], "$", "string")),
+        "product": F.coalesce(_long_integer("product"), F.try_variant_get(v["product"], "$", "string")),
         "quantity": F.try_variant_get(v["quantity"], "$", "bigint"),
         "price": F.try_variant_get(v["price"], "$", "double"),
         "retry_count": F.coalesce(

@@ -41,7 +41,7 @@ class KeyedStore:
     """Latest value per key over committed micro-batches."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], values: list[str],
-                 schema: T.StructType | None = None, compact_every: int | None = 600):
+                 schema: T.StructType | str | None = None, compact_every: int | None = 600):
         self.spark = spark
         # Committed batches between compactions; None or 0 leaves compaction to the caller.
         self.compact_every = compact_every

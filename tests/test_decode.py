@@ -37,6 +37,9 @@ def _cases(spark):
         23: "{" + GOOD + "}, {" + GOOD + "}",
         24: '{"order_id": 5.0, "user_id": "u", "product": "P", "quantity": 1, "price": 1}',
         25: '{"order_id": 12345678901234567890123, "user_id": "u", "product": "P", "quantity": 1, "price": 1}',
+        26: '{"order_id": ' + "9" * 41 + ', "user_id": "u", "product": "P", "quantity": 1, "price": 1}',
+        27: "{" + GOOD + '},"end of payload"] xyz',
+        28: '{"order_id": 1e40, "user_id": "u", "product": "P", "quantity": 1, "price": 1}',
         18: '{"order_id": 1.5, "user_id": "u", "product": "P", "quantity": 1, "price": 1}',
     }
     rows = [(0, k, "2026-03-02 00:00:00", None, v) for k, v in payloads.items()]
@@ -46,9 +49,10 @@ def _cases(spark):
 
 def test_accepted_rows_and_defaults(spark):
     got = {r.kafka_offset: r for r in distinct_positions(decode_orders(_cases(spark))).collect()}
-    assert sorted(got) == [1, 2, 3, 4, 13, 25]
+    assert sorted(got) == [1, 2, 3, 4, 13, 25, 26]
     assert (got[1].retry_count, got[1].error_message) == (0, "")
     assert (got[2].retry_count, got[2].error_message) == (0, "")
+    assert got[26].order_id == "9" * 41
     assert got[3].order_id == "123" and got[3].price == 10.0
     assert got[13].product == " Café " and got[13].quantity == -3 and got[13].price == -0.5
 
@@ -61,8 +65,8 @@ def test_rejects_cover_every_other_position(spark):
     assert set(rejects) | accepted == every and not (set(rejects) & accepted)
     assert rejects[5] == "missing or null field: order_id"
     assert rejects[6] == rejects[7] == "quantity is not a JSON integer"
-    assert {rejects[k] for k in (8, 19, 20, 21, 22, 23)} == {"malformed JSON"}
-    assert rejects[24] == "order_id is not a string or integer"
+    assert {rejects[k] for k in (8, 19, 20, 21, 22, 23, 27)} == {"malformed JSON"}
+    assert rejects[28] == rejects[24] == "order_id is not a string or integer"
     assert rejects[9] == "empty payload"
     assert rejects[10] == "null payload"
     assert rejects[11] == rejects[12] == "payload is not a JSON object"
