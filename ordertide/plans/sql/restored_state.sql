@@ -9,7 +9,7 @@ latest AS (
 ),
 entries AS (
   SELECT regexp_extract(topic, '^(.*)-([^-]+)-changelog$', 1) AS service,
-         regexp_extract(topic, '^(.*)-([^-]+)-changelog$', 2) AS state_table,
+         regexp_extract(topic, '^(.*)-([^-]+)-changelog$', 2) AS state_table, kafka_partition,
          CASE WHEN json_valid(state_key) THEN json_extract_string(state_key, '$') ELSE state_key END AS state_key,
          CASE WHEN json_valid(state_value) AND json_type(state_value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(state_value AS DOUBLE) END AS value
