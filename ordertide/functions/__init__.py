@@ -13,7 +13,6 @@ from ordertide.functions.timekeys import (
     clock_minute_label,
     minute_of_day,
     clock_label,
-    utc_wall_clock,
 )
 
 __all__ = [
@@ -27,5 +26,4 @@ __all__ = [
     "clock_minute_label",
     "minute_of_day",
     "clock_label",
-    "utc_wall_clock",
 ]

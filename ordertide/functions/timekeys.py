@@ -1,8 +1,7 @@
 """Time keys in UTC that do not depend on the session time zone.
 
-``minute_start`` truncates the instant itself, and labels are rendered from a
-``timestamp_ntz`` that holds the UTC wall clock, built by adding the instant's
-microseconds to the epoch.  Results are therefore the same in every session.
+``minute_start`` truncates the instant itself, and labels are put together from the
+instant's day, minute and microseconds.  Results are therefore the same in every session.
 """
 
 from __future__ import annotations
@@ -24,20 +23,23 @@ def minute_start(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_MINUTE)))
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall-clock reading of ``ts`` as ``timestamp_ntz``."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
+def _date_text(ts: Column | str) -> Column:
+    # Formatting a timestamp would shift hours that the session's time zone skips in spring.
+    return F.date_from_unix_date(epoch_day(ts)).cast("string")
+
+
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")
 
 
 def minute_label(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm`` label of the UTC minute of ``ts``."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm")
+    return F.concat(_date_text(ts), F.lit(" "), clock_minute_label(ts))
 
 
 def clock_minute_label(ts: Column | str) -> Column:
     """``HH:mm`` time-of-day label in UTC, the same for every day."""
-    return F.date_format(utc_wall_clock(ts), "HH:mm")
+    return clock_label(minute_of_day(ts))
 
 
 def minute_of_day(ts: Column | str) -> Column:
@@ -53,12 +55,14 @@ def minute_of_day(ts: Column | str) -> Column:
 def clock_label(minute: Column | str) -> Column:
     """``HH:mm`` label of a minute of the day (see :func:`minute_of_day`)."""
     m = _col(minute)
-    return F.format_string("%02d:%02d", (m / 60).cast("int"), m % 60)
+    return F.concat(_two_digits((m / 60).cast("int")), F.lit(":"), _two_digits(m % 60))
 
 
 def iso_text(ts: Column | str) -> Column:
     """ISO-8601 text with microseconds, ``yyyy-MM-ddTHH:mm:ss.SSSSSS``, in UTC."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    micros = F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_MINUTE))
+    second = F.format_string(":%02d.%06d", (micros / 1_000_000).cast("int"), micros % 1_000_000)
+    return F.concat(_date_text(ts), F.lit("T"), clock_minute_label(ts), second)
 
 
 def epoch_day(ts: Column | str) -> Column:

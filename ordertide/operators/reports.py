@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions.money import amount_from_cents, avg_amount_half_up
-from ordertide.functions.timekeys import minute_label
 from ordertide.operators import metrics as m
 
 _TOP = T.ArrayType(T.StructType([

@@ -99,3 +99,17 @@ def test_always_global_matches_the_global_row_fallback(spark):
     plain = m.metrics_rows(m.with_global_row(spark, m.collect_metrics(orders))).collect()
     marked = m.metrics_rows(m.collect_metrics(orders, always_global=True)).collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, marked), key=str)
+
+
+def test_labels_in_an_hour_that_the_session_zone_skips(spark):
+    from ordertide.functions.timekeys import clock_minute_label, iso_text, minute_label
+    from tests.util import ts
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(ts("2026-03-08 02:46:07.000123"),), (None,)], "t timestamp")
+        got = rows.select(minute_label("t"), clock_minute_label("t"), iso_text("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in got] == [("2026-03-08 02:46", "02:46", "2026-03-08T02:46:07.000123"), (None, None, None)]
