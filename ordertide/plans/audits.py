@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import audits as a
 from ordertide.operators import metrics as m
-from ordertide.operators import reports
+from ordertide.operators import reports, retention
 from ordertide.operators import sketches
 from ordertide.plans.inputs import DEAD_LETTER_FEED, RETRY_FEED, feed_messages, load_orders, load_rejects
 from ordertide.session import new_work_dir
@@ -127,3 +127,8 @@ def net_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product texts that senders write in more than one way."""
     return a.product_name_variants(load_orders(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new users that order again in later weeks."""
+    return retention.user_retention(load_orders(spark, tables_dir))
