@@ -133,16 +133,12 @@ def _offer_positives(best: _Best, block: dict, columns: slice, found: np.ndarray
     best.offer(queries, found, ids[:, 0], (labels == block["label"][columns]) & (ids != block["vec_id"][columns]))
 
 
-def _offer_negatives(low: int, high: int) -> Callable:
-    def offer(best: _Best, block: dict, columns: slice, found: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
-        other = labels != block["label"][columns]
-        places = block["positive"].shape[1]
-        for place in range(places):
-            floor, ceiling = block["floor"][columns, place], block["ceiling"][columns, place]
-            queries = np.arange(len(block["parts"]))[columns] * places + place
-            best.offer(queries, found, ids[:, 0], other & (found >= floor) & (found <= ceiling))
-
-    return offer
+def _offer_negatives(best: _Best, block: dict, columns: slice, found: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
+    other, anchors = labels != block["label"][columns], np.arange(len(block["parts"]))[columns]
+    places = block["floor"].shape[1]
+    for place in range(places):
+        fits = (found >= block["floor"][columns, place]) & (found <= block["ceiling"][columns, place])
+        best.offer(anchors * places + place, found, ids[:, 0], other & fits)
 
 
 def _first(found: DataFrame, k: int) -> DataFrame:
@@ -212,8 +208,8 @@ def _mine_block(candidates: DataFrame, anchors, largest: int, positives: int, ne
     floor, ceiling = np.ones((n, positives), np.int64), np.zeros((n, positives), np.int64)
     positive[at], score[at] = first["vec_id"], first["score"]
     floor[at], ceiling[at] = -(-low * score[at] // 100), high * score[at] // 100
-    block |= {"positive": positive, "floor": floor, "ceiling": ceiling}
-    search = _search(spark.sparkContext.broadcast(block), n * positives, negatives, _offer_negatives(low, high))
+    block |= {"floor": floor, "ceiling": ceiling}
+    search = _search(spark.sparkContext.broadcast(block), n * positives, negatives, _offer_negatives)
     found = _first(candidates.mapInArrow(search, _BEST), negatives)
 
     query, place = np.arange(n * positives) // positives, np.arange(n * positives) % positives
