@@ -158,12 +158,12 @@ def attempt_rows(attempts: DataFrame) -> DataFrame:
 
 
 def retry_messages(attempts: DataFrame) -> DataFrame:
-    """Retry-topic messages: attempts routed to retry, as JSON orders with their delay."""
+    """Retry-topic messages: attempts routed to retry, as JSON orders with their delay and due time."""
     from ordertide.sources.publish import order_payload
 
     return attempts.filter(F.col("route") == ROUTE_RETRY).select(
         "kafka_partition", "kafka_offset", "attempt", "order_id", "retry_count", "delay_s",
-        order_payload().alias("payload"),
+        order_payload().alias("payload"), "due_ts",
     )
 
 
