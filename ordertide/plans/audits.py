@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.operators import audits as a
 from ordertide.operators import metrics as m
 from ordertide.operators import reports, retention
-from ordertide.operators import sketches
-from ordertide.plans.inputs import DEAD_LETTER_FEED, RETRY_FEED, feed_messages, load_orders, load_rejects
+from ordertide.operators import message_schema, sketches
+from ordertide.plans.inputs import DEAD_LETTER_FEED, RETRY_FEED, TOPICS, feed_messages, load_orders, load_rejects
 from ordertide.session import new_work_dir
 from ordertide.sources.publish import append_messages, order_messages
 from ordertide.sources.topics import distinct_positions
@@ -132,3 +134,9 @@ def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each week's new users that order again in later weeks."""
     return retention.user_retention(load_orders(spark, tables_dir))
+
+
+def message_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the messages of each topic carry, and since when."""
+    feeds = [feed_messages(spark, tables_dir, feed).withColumn("topic", F.lit(topic)) for feed, topic in TOPICS.items()]
+    return message_schema.message_schema_profile(reduce(DataFrame.unionByName, feeds))

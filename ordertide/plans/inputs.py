@@ -24,6 +24,9 @@ RETRY_FEED = "retry_feed"
 DEAD_LETTER_FEED = "dead_letter_feed"
 STATE_CHANGELOG = "state_changelog"
 
+# Landed tables of messages and the topics they hold.
+TOPICS = {ORDER_FEED: "orders", RETRY_FEED: "orders_retry", DEAD_LETTER_FEED: "orders_dlq"}
+
 
 def feed_messages(spark: SparkSession, tables_dir: str, feed: str = ORDER_FEED) -> DataFrame:
     """Raw messages of a landed topic with ``event_ts``, before de-duplication."""

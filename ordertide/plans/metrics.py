@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.timekeys import minute_label
-from ordertide.operators import exports
+from ordertide.operators import exports, forecast
 from ordertide.operators import metrics as m
 from ordertide.plans.inputs import feed_messages, load_orders, load_rejects
 from ordertide.sources.topics import distinct_positions
 
 # Read time of reports over the landed feed: the close of its last day.
 AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+# The day that the forecast plans for.
+FORECAST_DAY = datetime(2026, 3, 31, tzinfo=timezone.utc)
 
 
 def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,3 +159,8 @@ def export_throughput_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = recent.select(minute_label("minute_start").alias("minute"), "orders")
     return exports.keyed_json(spark, labelled, "minute", F.col("orders"))
 
+
+
+def order_forecast(spark: SparkSession, tables_dir: str, as_of: datetime = FORECAST_DAY) -> DataFrame:
+    """Expected orders per product for every hour of the coming day."""
+    return forecast.order_forecast(load_orders(spark, tables_dir), as_of)
