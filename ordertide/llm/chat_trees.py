@@ -4,6 +4,12 @@ Conversations that begin with the same turns share the nodes of a tree.  The nod
 texts form one sequence in depth-first order.  Each node carries the position ids it
 has in its own conversation and the intervals of its ancestors in the sequence, which
 are all that its text may attend to besides itself.
+
+Each node belongs to the conversation with the smallest id that has it.  What a conversation
+owns is therefore one run of turns at its end, and a run follows on a place inside another
+run.  The sequence is built from runs: a run first, then those that leave it, the one that
+leaves last in front.  Rows grow with the number of runs that a conversation passes through,
+not with its turns.
 """
 
 from __future__ import annotations
@@ -11,14 +17,17 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Control strings of the template.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-KEY_BYTES = 12
+KEY_BYTES = 16
+# A join splits keys with more than this many rows and more than a thousandth of all rows.
+HOT_ROWS = 10_000
 
 
 def escape(text: str) -> str:
@@ -47,30 +56,29 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def _turn_nodes(rows: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """``conv_id, path, text, loss_start, loss_end, last`` of every turn.
+def _turns(rows: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+    """``conv_id, key, position, text, loss_start, loss_end`` of every turn, in the template.
 
-    ``path`` joins the hashes of the conversation's beginnings up to the turn.  Equal
-    beginnings have equal paths, and the order of paths is depth-first.
+    ``key`` is the hash of the conversation up to and including the turn, and
+    ``position`` the number of characters before it.
     """
 
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for conv_id, turns in zip(batch.column(0).to_pylist(), batch.column(1)):
-                path, chain = b"", hashlib.sha256()
-                turns = turns.as_py()
-                for i, turn in enumerate(turns):
+            for conv_id, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                position, chain = 0, hashlib.sha256()
+                for turn in rows.as_py():
                     text, start, end = format_turn(turn["role"], turn["text"])
                     chain.update(text.encode(errors="surrogatepass"))
-                    path += chain.digest()[:KEY_BYTES]
                     mask = (start, end) if turn["role"] == "assistant" else (0, 0)
-                    out.append((conv_id, path, text, *mask, i + 1 == len(turns)))
+                    out.append((conv_id, chain.digest()[:KEY_BYTES], position, text, *mask))
+                    position += len(text)
             if out:
+                types = (batch.schema.field(0).type, pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (
-                        batch.schema.field(0).type, pa.binary(), pa.string(), pa.int32(), pa.int32(), pa.bool_()))],
-                    names=["conv_id", "path", "text", "loss_start", "loss_end", "last"],
+                    [pa.array(c, t) for c, t in zip(zip(*out), types)],
+                    names=["conv_id", "key", "position", "text", "loss_start", "loss_end"],
                 )
 
     convs = (
@@ -81,101 +89,104 @@ def _turn_nodes(rows: DataFrame, conv_col: str, turn_col: str, role_col: str, te
         .where("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("turns"))
     )
     return convs.mapInArrow(
-        nodes, f"conv_id {dict(convs.dtypes)['conv_id']}, path binary, text string, loss_start int, loss_end int, last boolean"
+        turns, f"conv_id {dict(convs.dtypes)['conv_id']}, key binary, position bigint, text string, loss_start int, loss_end int"
     )
 
 
+def _join_shared(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join rows with the one fact of their key; ``facts.shared`` is the number of rows that have the key.
+
+    A key with many rows, as the first turn that most conversations begin with, is split into
+    shares of a thousandth of all rows, each with its copy of the fact.  There are at most
+    1,000 such keys and 2,000 copies.
+    """
+    share = max(rows.count() / 1000, HOT_ROWS)
+    hot = F.broadcast(facts.where(F.col("shared") > share).select(key, F.ceil(F.col("shared") / share).cast("int").alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("share", F.pmod(F.xxhash64("conv_id"), shares).cast("int")).drop("shares")
+    copies = facts.join(hot, key, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    return dealt.join(copies, [key, "share"]).drop("share")
+
+
+def _run_starts(runs: DataFrame) -> DataFrame:
+    """``run, shared, start``: where each run begins in the sequence.
+
+    Runs have their ``path`` and ``size``.  They are sorted in ranges; the driver sees one size for each range.
+    """
+    ranges = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = runs.repartitionByRange(ranges, "path").withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = ordered.groupBy("range").agg(F.sum("size").alias("size")).orderBy("range").collect()
+    before = accumulate((r["size"] for r in sizes), initial=0)
+    offsets = runs.sparkSession.createDataFrame([(r["range"], at) for r, at in zip(sizes, before)], "range int, offset bigint")
+    upto = F.sum("size").over(Window.partitionBy("range").orderBy("path").rowsBetween(Window.unboundedPreceding, 0))
+    return ordered.withColumn("upto", upto).join(F.broadcast(offsets), "range").select(
+        "run", "shared", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
+
+
 def format_conversations(
     rows: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
-    """The formatted tree, and the leaf of every conversation.
+    """The formatted tree, and the tree rows that make up every conversation.
 
     The tree has one row per distinct beginning of a conversation:
 
     * ``start, end``: the turn's place in the depth-first sequence, in characters
     * ``position``: position id of its first character; the others follow
-    * ``attends``: the ancestors' intervals in the sequence, from the root down
+    * ``attends``: what it attends to in the sequence, from the root down; one interval
+      covers all ancestors that follow one another there
     * ``text`` and its part under the loss mask, ``loss_start`` to ``loss_end``
+    * ``shared``: the number of conversations that have it
 
-    Leaves are ``conv_id, path``, where ``path`` is the key of a tree row.
+    The second table has ``conv_id, start`` for every turn of every conversation.
 
     Turns are ordered by ``turn``, then role and text; a null turn comes first, a null
     role or text counts as empty, and repeated rows stay repeated turns.  Rows without
-    a conversation id are left out.  A single conversation must fit into memory; the
-    conversations that share a beginning need not, as the sequence is built in ranges.
+    a conversation id are left out.  A single conversation must fit into memory.
     """
-    turns = _turn_nodes(rows, conv_col, turn_col, role_col, text_col).checkpoint()
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        turns.groupBy("path").agg(F.min(F.struct("text", "loss_start", "loss_end")).alias("node")).select("path", "node.*")
-        .repartitionByRange(ranges, "path").sortWithinPartitions("path")
-        .withColumn("size", F.char_length("text")).withColumn("range", F.spark_partition_id()).checkpoint()
-    )
-    # Per range, its size and first node: the ranges' offsets, and the ancestors they continue below.
-    bounds = ordered.groupBy("range").agg(F.sum("size").alias("size"), F.min("path").alias("path")).orderBy("range").collect()
-    offsets, upto = {}, 0
-    for bound in bounds:
-        offsets[bound.range] = upto
-        upto += bound.size
-    above = {bytes(b.path[:i]) for b in bounds for i in range(KEY_BYTES, len(b.path), KEY_BYTES)}
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], list[int], list[int]]]:
-        at = None
-        for batch in batches:
-            paths, sizes, own = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("path", "size", "range"))
-            starts = []
-            for size, range_ in zip(sizes, own):
-                at = offsets[range_] if at is None else at
-                starts.append(at)
-                at += size
-            yield batch, paths, starts, sizes
-
-    def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, paths, starts, sizes in spans(batches):
-            found = [(p, s, s + n) for p, s, n in zip(paths, starts, sizes) if p in above]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["path", "start", "end"])
-
-    known = {bytes(r.path): (r.start, r.end) for r in ordered.mapInArrow(outer, "path binary, start bigint, end bigint").collect()}
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stack: list[tuple[bytes, int, int]] = []
-        for batch, paths, starts, sizes in spans(batches):
-            positions, attends = [], []
-            for path, start, size in zip(paths, starts, sizes):
-                if not stack:
-                    stack = [(path[:i], *known[path[:i]]) for i in range(KEY_BYTES, len(path), KEY_BYTES)]
-                while stack and not (len(stack[-1][0]) < len(path) and path.startswith(stack[-1][0])):
-                    stack.pop()
-                attends.append([{"start": a, "end": b} for _, a, b in stack])
-                positions.append(sum(b - a for _, a, b in stack))
-                stack.append((path, start, start + size))
-            interval = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
-            yield pa.RecordBatch.from_arrays(
-                [column["path"], pa.array(starts, pa.int64()), pa.array([s + n for s, n in zip(starts, sizes)], pa.int64()),
-                 pa.array(positions, pa.int64()), pa.array(attends, interval), column["text"], column["loss_start"], column["loss_end"]],
-                names=["path", "start", "end", "position", "attends", "text", "loss_start", "loss_end"],
-            )
-
-    tree = ordered.mapInArrow(
-        place, "path binary, start bigint, end bigint, position bigint, attends array<struct<start:bigint,end:bigint>>, "
-        "text string, loss_start int, loss_end int",
+    turns = _turns(rows, conv_col, turn_col, role_col, text_col).checkpoint()
+    owners = turns.groupBy("key").agg(F.min("conv_id").alias("run"), F.count(F.lit(1)).alias("shared")).checkpoint()
+    owned = _join_shared(turns.select("conv_id", "key", "position", F.char_length("text").alias("size")), owners, "key")
+    # The parts of a conversation that lie in one run each.  A conversation enters a run at its first turn.
+    parts = owned.groupBy("conv_id", "run").agg(
+        F.min("position").alias("base"), F.max(F.col("position") + F.col("size")).alias("upto"),
+        F.max("shared").alias("shared"), F.collect_list("position").alias("positions")).checkpoint()
+
+    # Runs that leave their parent late come first, as depth-first order asks.
+    path = F.transform(F.array_sort(F.collect_list(F.struct("base", "run"))), lambda p: F.struct(-p["base"], p["run"]))
+    own = F.col("run") == F.col("conv_id")
+    runs = parts.groupBy("conv_id").agg(
+        path.alias("path"), F.max(F.when(own, F.col("upto") - F.col("base"))).alias("size"), F.max(F.when(own, F.col("shared"))).alias("shared"))
+    starts = _run_starts(runs.where("size is not null").withColumnRenamed("conv_id", "run")).checkpoint()
+    placed = _join_shared(parts.drop("shared"), starts, "run").checkpoint()
+
+    # A run's own turns attend to the parts of other runs above it, and to the run up to themselves.
+    above = F.array_sort(F.collect_list(F.when(~own, F.struct(
+        "base", "start", (F.col("start") + F.col("upto") - F.col("base")).alias("end")))))
+    places = placed.groupBy("conv_id").agg(
+        F.transform(above, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))).alias("above"),
+        F.max(F.when(own, F.col("base"))).alias("base"), F.max(F.when(own, F.col("start"))).alias("run_start"))
+    start = F.col("run_start") + F.col("position") - F.col("base")
+    before = F.when(F.col("position") > F.col("base"), F.array(F.struct(F.col("run_start").alias("start"), start.alias("end"))))
+    tree = (
+        turns.join(places.where("base is not null"), "conv_id").where("position >= base").join(owners.select("key", "shared"), "key")
+        .select(
+            start.alias("start"), (start + F.char_length("text")).alias("end"), "position",
+            F.when(before.isNull(), F.col("above")).otherwise(F.concat("above", before)).alias("attends"),
+            "text", "loss_start", "loss_end", "shared")
     )
-    return tree, turns.where("last").select("conv_id", "path")
+    members = placed.select("conv_id", "base", F.col("start").alias("run_start"), F.explode("positions").alias("position"))
+    return tree, members.select("conv_id", start.alias("start"))
 
 
-def read_conversations(tree: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Put conversations together again from what each leaf attends to.
+def read_conversations(tree: DataFrame, members: DataFrame) -> DataFrame:
+    """Put conversations together again from the rows of the tree.
 
     Returns ``conv_id, formatted, turns, loss_text``: the whole formatted text, its
     roles and texts, and all text under the loss mask, unescaped.
     """
-    tree = tree.checkpoint()
+    nodes = tree.select("start", "position", "text", "loss_start", "loss_end", "shared").checkpoint()
     parts = (
-        leaves.join(tree.select("path", "start", "attends"), "path")
-        .select("conv_id", F.explode(F.concat(F.col("attends.start"), F.array("start"))).alias("start"))
-        .join(tree.select("start", "position", "text", "loss_start", "loss_end"), "start")
+        _join_shared(members, nodes, "start")
         .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("position", "text", "loss_start", "loss_end"))).alias("parts"))
     )
 

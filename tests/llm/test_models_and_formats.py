@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import io
 import os
+import random
 
 import pytest
 import sentencepiece
 import zstandard
+from pyspark.sql import functions as F
 
-from ordertide.llm.chat_trees import format_conversations, read_conversations
+from ordertide.llm import chat_trees
+from ordertide.llm.chat_trees import format_conversations, format_turn, read_conversations
 from ordertide.llm.jobs import piece_model, toxicity_training_labels
 from ordertide.llm.main_text import extract_main_text, fit_block_classifier, main_text, minimum_cut
 from ordertide.llm.pieces import decode_pieces, encode_and_decode_pieces, encode_pieces
@@ -66,18 +69,65 @@ def test_shared_turns_are_written_once(spark):
         (1, 0, "system", "s"), (1, 1, "user", "a"), (1, 2, "assistant", "b"), (2, 0, "system", "s"), (2, 1, "user", "a"),
         (2, 2, "assistant", "c"), (3, 0, "system", "s"), (4, 0, "user", quote), (4, 1, "assistant", quote), (5, None, None, None),
     ]
-    tree, leaves = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    tree, members = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     nodes = tree.orderBy("start").collect()
     assert len(nodes) == 7 and [n.start for n in nodes[1:]] == [n.end for n in nodes[:-1]] and nodes[0].start == 0
     for node in nodes:
         assert node.position == sum(a.end - a.start for a in node.attends)
-    read = {r.conv_id: r for r in read_conversations(tree, leaves).collect()}
+    read = {r.conv_id: r for r in read_conversations(tree, members).collect()}
     assert [tuple(t) for t in read[2].turns] == [("system", "s"), ("user", "a"), ("assistant", "c")]
     assert [tuple(t) for t in read[4].turns] == [("user", quote), ("assistant", quote)]
     assert (read[1].loss_text, read[3].loss_text, read[4].loss_text) == ("b", "", quote)
     assert [tuple(t) for t in read[5].turns] == [("", "")]
 
 
+def _beginnings(conversations):
+    """Every distinct beginning of the conversations, as formatted text."""
+    return {"".join(format_turn(*turn)[0] for turn in turns[:i + 1]) for turns in conversations.values() for i in range(len(turns))}
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 3])
+def test_tree_against_all_beginnings(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(chat_trees, "HOT_ROWS", hot_rows)
+    draw = random.Random(5)
+    # Made-up chats of few different turns, so that they part and end at many depths; some are equal.
+    chats = {i: [("user", "a")] + [(draw.choice(["user", "assistant"]), draw.choice("ab")) for _ in range(draw.randrange(9))] for i in range(300)}
+    rows = [(str(i), at, role, text, "x") for i, turns in chats.items() for at, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows + [(None, 0, "user", "no id", "x")], "conv_id string, turn long, role string, text string, start string")
+    tree, members = format_conversations(table)
+    nodes = tree.orderBy("start").collect()
+    sequence = "".join(n.text for n in nodes)
+    # What a turn attends to, and then the turn, is one beginning; each beginning is there once.
+    seen = ["".join(sequence[a.start:a.end] for a in n.attends) + n.text for n in nodes]
+    assert len(seen) == len(set(seen)) and set(seen) == _beginnings(chats)
+    assert all(n.position + len(n.text) == len(text) and sequence[n.start:n.end] == n.text for n, text in zip(nodes, seen))
+    # Depth first: the parent of each turn is the last one before it that is one turn shorter.
+    stack = []
+    for text, node in zip(seen, nodes):
+        while stack and not text.startswith(stack[-1]):
+            stack.pop()
+        assert text == "".join(stack[-1:]) + node.text
+        stack.append(text)
+    read = {int(r.conv_id): [tuple(t) for t in r.turns] for r in read_conversations(tree, members).collect()}
+    assert read == chats
+
+
+def test_very_many_turns(spark):
+    turns = spark.range(60_000).select(F.explode(F.array(F.lit(1), F.lit(2))).alias("conv_id"), F.col("id").alias("turn"))
+    # The second conversation differs in its last turn.
+    text = F.when((F.col("conv_id") == 2) & (F.col("turn") == 59_999), "z").otherwise("a")
+    tree, members = format_conversations(turns.withColumns({"role": F.lit("user"), "text": text}))
+    tree = tree.checkpoint()
+    assert tree.count() == 60_001 and tree.agg(F.max(F.size("attends"))).first()[0] == 1
+    assert [(r.conv_id, len(r.turns), r.turns[-1].text) for r in read_conversations(tree, members).orderBy("conv_id").collect()] == [
+        (1, 60_000, "a"), (2, 60_000, "z")]
+
+
+def test_no_conversations(spark):
+    tree, members = format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
+    assert tree.count() == 0 and read_conversations(tree, members).count() == 0
+
+
 def test_archives(spark):
     same = "<p>the same page</p>" * 10
     pages = [(1, "http://a/", same), (2, "http://b/\r\nX: y", same), (3, None, None), (4, "u", ""), (5, "u", "é" * 70_000), (6, "u", "short"), (7, "u", "short")]
