@@ -44,9 +44,9 @@ def item_windows(benchmark: DataFrame, id_col: str, text_col: str, window: int)
 
 
 def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id, start, end, items`` of every place where a document contains a window."""
+    """``doc_id, version, start, end, items`` of every place where a document contains a window."""
     # An outer explode, because Spark would otherwise split every text twice to filter empty ones.
-    words = texts.select("doc_id", _lower_words("body").alias("words"))
+    words = texts.select("doc_id", "version", _lower_words("body").alias("words"))
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     frequency = (
         words.select(F.explode_outer("words").alias("word")).join(F.broadcast(vocabulary), "word")
@@ -65,11 +65,11 @@ def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
     size = F.size("window")
     return (
-        words.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
+        words.select("doc_id", "version", "words", F.posexplode_outer("words").alias("position", "word"))
         .join(F.broadcast(rarest), "word")
         .where((start >= 0) & (start + size <= F.size("words")))
         .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, size) == F.col("window"))
-        .select("doc_id", start.alias("start"), (start + size).alias("end"), "items")
+        .select("doc_id", "version", start.alias("start"), (start + size).alias("end"), "items")
     )
 
 
@@ -98,21 +98,24 @@ def benchmark_overlap(
     ``spans`` the word positions of the windows found.
 
     Null and empty texts have no words.  Documents without an id are not compared.
+    Rows that share an id are judged each by its own text.
     The benchmark's windows are broadcast in blocks of bounded size, one pass over the
     documents for each block.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"))
+    # The text's hash tells rows apart that share an id.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("version"))
     windows = item_windows(benchmark, item_id_col, item_text_col, window).checkpoint()
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     found = reduce(DataFrame.union, (
         _occurrences(texts.where("doc_id is not null"), windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == i))
         for i in range(blocks)
     ))
-    hits = found.groupBy("doc_id").agg(
+    hits = found.groupBy("doc_id", "version").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    return texts.select("doc_id", F.size(_words("body")).cast("bigint").alias("n_words")).join(hits, "doc_id", "left").select(
+    sizes = texts.select("doc_id", "version", F.size(_words("body")).cast("bigint").alias("n_words"))
+    return sizes.join(hits, ["doc_id", "version"], "left").select(
         "doc_id", "n_words",
         F.coalesce(_covered("spans"), F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -166,6 +166,13 @@ def test_benchmark_overlap(spark, docs):
     assert found[1]["items"] == ["1", "11"]
 
 
+def test_benchmark_overlap_of_rows_that_share_an_id(spark):
+    rows = [(1, passage(0, 12)), (1, "clean"), (1, passage(0, 12)), (1, None), (2, passage(0, 10))]
+    found = benchmark_overlap(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, passage(0, 12))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found.collect()) == [(1, 0, 0), (1, 1, 0), (1, 12, 12), (1, 12, 12), (2, 10, 10)]
+
+
 def test_empty_tables(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (
