@@ -85,7 +85,7 @@ def running_totals(orders: DataFrame, ranges: int | None = None) -> DataFrame:
 
 def running_totals_rows(orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """Position, ``order_no``, ``cum_revenue`` and unrounded ``cum_avg`` per order."""
-    totals = running_totals(orders, ranges)
+    totals = running_totals(with_revenue(orders).select(*ORDER_KEYS, "revenue_cents"), ranges)
     return totals.select(
         "kafka_partition", "kafka_offset", "order_no",
         amount_from_cents("cum_revenue_cents").alias("cum_revenue"),
@@ -105,7 +105,8 @@ def order_line() -> Column:
 
 def order_log(orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """One log line per order: id, product, quantity, revenue and running counts."""
-    numbered = running_user_orders(running_totals(ranged(with_revenue(orders), ranges)))
+    logged = with_revenue(orders).select(*ORDER_KEYS, "order_id", "user_id", "product", "quantity", "revenue_cents")
+    numbered = running_user_orders(running_totals(ranged(logged, ranges)))
     return numbered.select(
         "kafka_partition", "kafka_offset", "order_id", "product", "quantity",
         amount_from_cents("revenue_cents").alias("revenue"),

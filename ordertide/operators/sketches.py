@@ -2,22 +2,16 @@
 
 * distinct users: HyperLogLog++ (``approx_count_distinct``), a fixed-size
   register array per task merged across tasks;
-* heavy users: Misra-Gries summaries.  Each task keeps at most ``k`` counters;
-  per-batch exact counts are folded in and the summary is cut back by its
-  ``(k+1)``-th largest counter, which keeps every count an underestimate by at
-  most ``rows / (k + 1)``.  Summaries of all tasks are summed, so the total
-  error stays below ``N / (k + 1)``.
+* heavy users: a frequent-items sketch (``approx_top_k``), a fixed number of
+  counters per task merged across tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_users(orders: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -25,51 +19,13 @@ def approx_distinct_users(orders: DataFrame, rsd: float = 0.005) -> DataFrame:
     return orders.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for key, c in batch["user_id"].value_counts(dropna=False).items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        users = list(counters)
-        yield pd.DataFrame({
-            "user_id": users + [None],
-            "count": [counters[u] for u in users] + [rows],
-            "is_total": [False] * len(users) + [True],
-        })
-    return summarize
-
-
-def heavy_user_summary(orders: DataFrame, error: float = 0.001) -> DataFrame:
-    """Summed Misra-Gries counters per user plus one ``is_total`` row with N."""
-    k = math.ceil(1.0 / error)
-    per_task = orders.select("user_id").mapInPandas(_misra_gries(k), _SUMMARY)
-    return per_task.groupBy("user_id", "is_total").agg(F.sum("count").alias("count"))
-
-
 def approx_heavy_users(orders: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Users with at least ``support`` of all orders, with counts within ``error * N``.
+    """Users with at least ``support`` of all orders, with counts within ``error`` of all orders.
 
-    Reports every user whose estimate reaches ``(support - error) * N``: since
-    estimates never exceed the true count by anything and fall short by less
-    than ``error * N``, all users at ``support`` are reported and none below
-    ``support - error``.  Only the summary (at most ``k`` rows per task) is
-    checkpointed and read twice.
+    All users at ``support`` are reported and none below ``support - error``.  The sketch
+    tracks ``7 / error`` users, which keeps its counts within half the error.
     """
-    summary = heavy_user_summary(orders, error).checkpoint(eager=True)
-    total = summary.filter(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    threshold = (support - error) * total
-    return summary.filter(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
-        "user_id", F.col("count").cast("double").alias("orders_estimate"))
+    most = math.ceil(1 / (support - error))
+    top = orders.agg(F.expr(f"approx_top_k(user_id, {most}, {math.ceil(7 / error)})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= (support - error / 2) * F.col("n")).select(
+        F.col("item").alias("user_id"), F.col("count").cast("double").alias("orders_estimate"))

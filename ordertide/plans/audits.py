@@ -45,7 +45,7 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users with at least 1% of orders, from Misra-Gries summaries."""
+    """Users with at least 1% of orders, from a frequent-items sketch."""
     return sketches.approx_heavy_users(load_orders(spark, tables_dir))
 
 

@@ -10,7 +10,7 @@ from ordertide.plans.inputs import load_orders
 
 def running_user_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order numbered within its user's orders so far."""
-    numbered = rn.running_user_orders(load_orders(spark, tables_dir))
+    numbered = rn.running_user_orders(load_orders(spark, tables_dir).select(*rn.ORDER_KEYS, "user_id"))
     return numbered.select("kafka_partition", "kafka_offset", "user_id", "user_order_no")
 
 
