@@ -7,32 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.timekeys import minute_start
+from ordertide.functions.timekeys import epoch_day
 
 
 class DelayedTopic:
-    """Messages with a ``due_ts``, stored in one folder for each minute in which they fall due.
+    """Messages with a ``due_ts``, stored in one folder for each UTC day on which they fall due.
 
-    A reader opens only the minutes since it last asked, however many messages wait or have
-    long been delivered.
+    Files are sorted by due time.  A reader opens only the days since it last asked, and of
+    their files only the parts whose times it needs.
     """
 
     def __init__(self, spark: SparkSession, topic_dir: str):
         self.spark, self.topic_dir = spark, topic_dir
 
-    @staticmethod
-    def _minute(ts) -> F.Column:
-        return (F.unix_seconds(minute_start(ts)) / 60).cast("int")
-
     def append(self, messages: DataFrame) -> None:
         """Store messages; all need a ``due_ts``.
 
-        Rows of a minute are brought together first, so that a folder gets few files.  A
-        minute with very many messages is split over several tasks.
+        Rows of a day are brought together first, so that a folder gets few files.  A
+        day with very many messages is split over several tasks.
         """
         due = F.coalesce("due_ts", F.raise_error(F.lit("a delayed message has no due_ts")).cast("timestamp"))
-        rows = messages.withColumn("due_ts", due).withColumn("due_minute", self._minute("due_ts"))
-        rows.hint("rebalance", "due_minute").write.mode("append").partitionBy("due_minute").parquet(self.topic_dir)
+        rows = messages.withColumn("due_ts", due).withColumn("due_day", epoch_day("due_ts"))
+        rows.hint("rebalance", "due_day").sortWithinPartitions("due_day", "due_ts").write.mode("append").partitionBy("due_day").parquet(self.topic_dir)
 
     def due(self, until: dt.datetime | None, after: dt.datetime | None = None) -> DataFrame:
         """Messages that fall due up to ``until`` and, if given, later than ``after``.
@@ -42,8 +38,8 @@ class DelayedTopic:
         due.  With no clock there is nothing to deliver.
         """
         clock = F.lit(until).cast("timestamp")
-        wanted = (F.col("due_minute") <= self._minute(clock)) & (F.col("due_ts") <= clock)
+        wanted = (F.col("due_day") <= epoch_day(clock)) & (F.col("due_ts") <= clock)
         if after is not None:
             last = F.lit(after).cast("timestamp")
-            wanted &= (F.col("due_minute") >= self._minute(last)) & (F.col("due_ts") > last)
-        return self.spark.read.parquet(self.topic_dir).where(wanted).drop("due_minute")
+            wanted &= (F.col("due_day") >= epoch_day(last)) & (F.col("due_ts") > last)
+        return self.spark.read.parquet(self.topic_dir).where(wanted).drop("due_day")

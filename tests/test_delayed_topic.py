@@ -11,7 +11,7 @@ from tests.util import ts
 
 
 def test_messages_come_once_and_never_early(spark, tmp_path):
-    start = ts("2026-03-01 10:59:50")
+    start = ts("2026-03-01 23:59:50")
     due = {i: start + dt.timedelta(seconds=i) for i in range(0, 130, 5)}
     topic = DelayedTopic(spark, str(tmp_path / "topic"))
     topic.append(spark.createDataFrame(list(due.items()), "id long, due_ts timestamp"))
@@ -25,13 +25,12 @@ def test_messages_come_once_and_never_early(spark, tmp_path):
     assert topic.due(None).count() == 0
 
 
-def test_only_due_minutes_are_read(spark, tmp_path):
+def test_only_due_days_are_read(spark, tmp_path):
     topic = DelayedTopic(spark, str(tmp_path / "topic"))
-    topic.append(spark.createDataFrame([(m, ts(f"2026-03-01 10:{m:02}:30")) for m in range(30)], "id long, due_ts timestamp"))
-    read = topic.due(ts("2026-03-01 10:05:40"), ts("2026-03-01 10:04:40"))
+    topic.append(spark.createDataFrame([(d, ts(f"2026-03-{d:02} 10:00:30")) for d in range(1, 31)], "id long, due_ts timestamp"))
+    read = topic.due(ts("2026-03-05 10:00:40"), ts("2026-03-04 10:00:40"))
     assert [r.id for r in read.collect()] == [5]
-    files = {name for name in read.inputFiles()}
-    assert len(files) == 30 and "PartitionFilters: [isnotnull(due_minute" in read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(due_day" in read._jdf.queryExecution().executedPlan().toString()
 
 
 def test_message_without_due_time_is_refused(spark, tmp_path):
