@@ -24,12 +24,11 @@ from ordertide.operators.retry import MANUAL_ACTION
 from ordertide.operators.running import order_line
 from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
 from ordertide.sources.topics import stream_topic, topic_messages
-from ordertide.streaming.store import KeyedStore
+from ordertide.streaming.store import DRAIN, KeyedStore
 
 # How late a message may arrive.  None accepts any, so a backfill or a partition
 # that lags behind loses nothing; the positions seen stay in the state store.
 DEFAULT_LATENESS = None
-DRAIN = {"availableNow": True}
 
 
 def deliveries_once(messages: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:

@@ -30,8 +30,7 @@ from ordertide.operators.metrics import with_revenue
 from ordertide.schema import POSITION
 from ordertide.sources.decode import REJECT_COLUMNS, accepted, parse_orders
 from ordertide.sources.topics import stream_topic, topic_messages
-from ordertide.streaming.jobs import DRAIN
-from ordertide.streaming.store import KeyedStore, is_missing, pass_over
+from ordertide.streaming.store import DRAIN, KeyedStore, is_missing, pass_over
 
 # Positions in one number.
 WORD = 62
@@ -39,8 +38,8 @@ WORD = 62
 _COMMIT = "batch_id long, orders long, cents long"
 
 
-class OrderBatches:
-    """Takes in each message of the orders topic once; subclasses keep a table of their own."""
+class TopicIntake:
+    """Takes in each message of a topic once, however often and in whichever micro-batch it is delivered."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -50,26 +49,6 @@ class OrderBatches:
     def path(self, *parts: str) -> str:
         return posixpath.join(self.out_dir, *parts)
 
-    def _commits(self) -> dict[int, tuple[int, int]]:
-        """Orders and cents taken in up to and including each committed batch."""
-        try:
-            rows = self.spark.read.schema(_COMMIT).parquet(self.path("commits")).collect()
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return {}
-        return {row.batch_id: (row.orders, row.cents) for row in rows}
-
-    def committed(self, name: str, schema: str) -> DataFrame:
-        """One of the job's tables over all committed batches."""
-        paths = [self.path(name, f"batch_id={b}") for b in sorted(self._commits())]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def rejects(self) -> DataFrame:
-        """Messages that could not be decoded, each once, with the reason."""
-        rows = self.committed("taken", "kafka_partition int, kafka_offset long, event_ts timestamp, payload string, reason string")
-        return rows.where("reason is not null").select(*REJECT_COLUMNS)
-
     def _unseen(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         offset = F.col("kafka_offset")
         digit = F.pmod(offset, F.lit(WORD))
@@ -79,7 +58,7 @@ class OrderBatches:
         joined = keyed.join(seen, (F.col("kafka_partition") == F.col("shard")) & (F.col("_word") == F.col("word")), "left")
         return joined.where(~F.coalesce(held, F.lit(False))).drop("shard", "word")
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's new messages and positions; after a stop, read what was stored."""
         folder = self.path("taken", f"batch_id={batch_id}")
         if self._positions.is_committed(batch_id):
@@ -96,12 +75,36 @@ class OrderBatches:
         self._positions.write_batch(words, batch_id)
         return taken
 
+
+class OrderBatches(TopicIntake):
+    """Takes in each message of the orders topic once; subclasses keep a table of their own."""
+
+    def _commits(self) -> dict[int, tuple[int, int]]:
+        """Orders and cents taken in up to and including each committed batch."""
+        try:
+            rows = self.spark.read.schema(_COMMIT).parquet(self.path("commits")).collect()
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return {}
+        return {row.batch_id: (row.orders, row.cents) for row in rows}
+
+    def committed(self, name: str, schema: str) -> DataFrame:
+        """One of the job's tables over all committed batches."""
+        paths = [self.path(name, f"batch_id={b}") for b in sorted(self._commits())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def rejects(self) -> DataFrame:
+        """Messages that could not be decoded, each once, with the reason."""
+        rows = self.committed("taken", "kafka_partition int, kafka_offset long, event_ts timestamp, payload string, reason string")
+        return rows.where("reason is not null").select(*REJECT_COLUMNS)
+
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         commits = self._commits()
         if batch_id in commits:
             pass_over(batch)
             return
-        orders = with_revenue(accepted(self._take_in(batch, batch_id)))
+        orders = with_revenue(accepted(self.take_in(batch, batch_id)))
         before = commits[max(commits)] if commits else (0, 0)
         self.update(orders, batch_id, *before)
         total = orders.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("cents")).first()

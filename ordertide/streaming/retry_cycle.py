@@ -4,190 +4,46 @@
 
     order topic ──► first deliveries ─┐
                                       ├─► handler ─► attempts (stored per batch) ─┬─► retry topic ──┐
-    retry topic ──► release gate ─────┘                                          ├─► dead-letter topic + alerts
+    retry topic ──► retries now due ──┘                                          ├─► dead-letter topic + alerts
           ▲                                                                      └─► counters / reports
           └──────────────────────────────────────────────────────────────────────────────────────┘
 
-A Spark plan has no cycles, so the loop passes through storage: each
-micro-batch appends its retries to the retry topic folder, which the same query
-reads as a second file stream.  The release gate holds each retry until its
-``due_ts`` with processing-time timers, so a waiting order never delays others
-and held orders survive a restart in the state store.  The gate is keyed by
-(due second, hash bucket of the position): one timer serves every retry due in
-that second, and a burst of retries due together is still spread over many
-keys.  Every micro-batch writes its attempts before branching, so the retry
+A Spark plan has no cycles, so the loop passes through storage.  All attempts of a
+micro-batch share one time, so its retries with the same delay fall due together: the
+retry topic keeps them in one folder.  A later micro-batch reads the folders that
+have fallen due since the last one.  Waiting retries thus cost nothing, never delay other
+orders and survive a restart.  A tick every second starts a micro-batch also when no
+orders arrive.  Every micro-batch writes its attempts before branching, so the retry
 topic, dead letters, alerts and counters all derive from the same stored rows.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+import time
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo,
-    StatefulProcessor,
-    StatefulProcessorHandle,
-    TimerValues,
-)
 
 from ordertide.operators import retry as r
 from ordertide.operators.handlers import ExpressionHandler, PythonHandler
-from ordertide.schema import BACKOFF_BASE, MAX_RETRIES, ORDER_FIELDS
+from ordertide.schema import BACKOFF_BASE, MAX_RETRIES, ORDER_FIELDS, POSITION
+from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
 from ordertide.sources.publish import order_payload
-from ordertide.sources.decode import accepted
-from ordertide.streaming.jobs import DEFAULT_LATENESS, DRAIN, _path, _to_parquet, parsed_feed, rejected_feed
-from ordertide.streaming.store import is_missing, pass_over
-
-# The gate runs in a Python process the stateful operator starts on its own; it
-# receives the processor by value, so it needs no import of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Spread of retries due in the same second over gate keys.
-GATE_BUCKETS = 64
-# How long the gate remembers released retries, to drop copies replayed after a failure.
-RELEASED_TTL_MS = 6 * 3600 * 1000
-
-RETRY_TOPIC_SCHEMA = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("event_ts", T.TimestampType()),
-    T.StructField("attempt", T.LongType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("retry_count", T.LongType()),
-    T.StructField("error_message", T.StringType()),
-    T.StructField("delay_s", T.LongType()),
-    T.StructField("due_ts", T.TimestampType()),
-    T.StructField("msg_key", T.StringType()),
-    T.StructField("payload", T.StringType()),
-])
-
-_HELD = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("event_us", T.LongType()),
-    T.StructField("attempt", T.LongType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("retry_count", T.LongType()),
-    T.StructField("error_message", T.StringType()),
-    T.StructField("due_us", T.LongType()),
-])
-_RELEASED_IDS = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("attempt", T.LongType()),
-])
-_GATE_OUT = T.StructType(_HELD.fields + [T.StructField("released_us", T.LongType())])
+from ordertide.sources.topics import distinct_positions, stream_topic, topic_messages
+from ordertide.streaming.order_batches import TopicIntake
+from ordertide.streaming.store import DRAIN, KeyedStore, is_missing
+
+RETRY_TOPIC_SCHEMA = (
+    "kafka_partition int, kafka_offset long, event_ts timestamp, attempt long, order_id string, user_id string, product string, "
+    "quantity long, price double, retry_count long, error_message string, due_ts timestamp, msg_key string, payload string")
 
 COUNTERS = ["total", "success", "retry_sent", "dlq"]
-COMMIT_SCHEMA = "batch_id long, " + ", ".join(f"{name} long" for name in COUNTERS)
-
-_INT_FIELDS = {"kafka_partition", "kafka_offset", "event_us", "attempt", "quantity", "retry_count", "due_us"}
-
-
-def _plain(name: str, value):
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return None
-    if name in _INT_FIELDS:
-        return int(value)
-    if name == "price":
-        return float(value)
-    return str(value)
-
-
-class ReleaseGate(StatefulProcessor):
-    """Holds retries until due, then releases each exactly once."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", _HELD)
-        self.released = handle.getListState("released", _RELEASED_IDS, RELEASED_TTL_MS)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues):
-        seen = set()
-        if self.released.exists():
-            seen = {tuple(x) for x in self.released.get()}
-        if self.pending.exists():
-            seen |= {(p[0], p[1], p[3]) for p in self.pending.get()}
-        fresh = []
-        due = None
-        names = [f.name for f in _HELD.fields]
-        for batch in rows:
-            for rec in batch[names].itertuples(index=False, name=None):
-                row = tuple(_plain(n, v) for n, v in zip(names, rec))
-                ident = (row[0], row[1], row[3])
-                if ident in seen:
-                    continue
-                seen.add(ident)
-                fresh.append(row)
-                due = row[-1] if due is None else max(due, row[-1])
-        if fresh:
-            self.pending.appendList(fresh)
-            # Timers are whole seconds at or after every held row's due time.
-            self.handle.registerTimer(int(math.ceil(due / 1_000_000)) * 1000)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
-        if not self.pending.exists():
-            return iter([])
-        now_us = timerValues.getCurrentProcessingTimeInMs() * 1000
-        held = list(self.pending.get())
-        ready = [h for h in held if h[-1] <= now_us]
-        later = [h for h in held if h[-1] > now_us]
-        self.pending.clear()
-        if later:
-            self.pending.put(later)
-            self.handle.registerTimer(int(math.ceil(max(h[-1] for h in later) / 1_000_000)) * 1000)
-        if not ready:
-            return iter([])
-        self.released.appendList([(h[0], h[1], h[3]) for h in ready])
-        out = pd.DataFrame(ready, columns=[f.name for f in _HELD.fields])
-        out["released_us"] = now_us
-        return iter([out])
-
-
-def release_due_retries(retry_messages: DataFrame, buckets: int = GATE_BUCKETS) -> DataFrame:
-    """Stream of retries released no earlier than their ``due_ts``.
-
-    Output: the failed attempt's position, ``attempt``, order fields, ``due_ts``
-    and ``released_ts`` (processing time of the release).
-    """
-    keyed = retry_messages.select(
-        "kafka_partition", "kafka_offset", F.unix_micros("event_ts").alias("event_us"), "attempt",
-        *ORDER_FIELDS, F.unix_micros("due_ts").alias("due_us"),
-        F.ceil(F.unix_micros("due_ts") / F.lit(1_000_000)).alias("_due_sec"),
-        F.pmod(F.hash("kafka_partition", "kafka_offset", "attempt"), F.lit(buckets)).alias("_bucket"),
-    )
-    released = keyed.groupBy("_due_sec", "_bucket").transformWithStateInPandas(
-        ReleaseGate(), _GATE_OUT, "Append", "ProcessingTime")
-    return released.select(
-        "kafka_partition", "kafka_offset", F.timestamp_micros("event_us").alias("event_ts"), "attempt",
-        *ORDER_FIELDS, F.timestamp_micros("due_us").alias("due_ts"),
-        F.timestamp_micros("released_us").alias("released_ts"))
-
-
-def _deliveries_from_releases(released: DataFrame) -> DataFrame:
-    return released.select(
-        "kafka_partition", "kafka_offset", "event_ts", (F.col("attempt") + 1).alias("attempt"),
-        *ORDER_FIELDS, F.col("due_ts").alias("held_due_ts"), "released_ts")
+# ``clock_us`` is the time of the batch's attempts, ``delays`` the different delays of its retries in seconds.
+COMMIT_SCHEMA = "batch_id long, clock_us long, delays array<long>, " + ", ".join(f"{name} long" for name in COUNTERS)
 
 
 def _first_deliveries(orders: DataFrame) -> DataFrame:
@@ -197,16 +53,9 @@ def _first_deliveries(orders: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("held_due_ts"), F.lit(None).cast("timestamp").alias("released_ts"))
 
 
-class RetryCycle:
+class RetryCycle(TopicIntake):
     """Folders of one retry-cycle deployment and the readers of its tables."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
-
-    def path(self, *parts: str) -> str:
-        return _path(self.out_dir, *parts)
-
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
@@ -227,8 +76,31 @@ class RetryCycle:
     def is_committed(self, batch_id: int) -> bool:
         return not self._commits().filter(F.col("batch_id") == batch_id).isEmpty()
 
-    def attempts_of(self, batch: DataFrame, batch_id: int, attempt: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The attempts of a micro-batch: those recorded for it, or else those that ``attempt`` makes now.
+    def release_due_retries(self, clock_us: int) -> DataFrame | None:
+        """Retries that fell due before the given time and after the last micro-batch, as deliveries; none if there are none.
+
+        A retry's due time is its batch's time plus its delay, so the small records of
+        the batches tell which folders to open.
+        """
+        commits = self._commits()
+        last = commits.agg(F.max("clock_us")).first()[0]
+        if last is None:
+            return None
+        due_us = F.col("clock_us") + F.col("delay_s") * 1_000_000
+        due = commits.select("batch_id", "clock_us", F.explode("delays").alias("delay_s")).where((due_us >= last) & (due_us < clock_us)).collect()
+        if not due:
+            return None
+        folders = [self.path("retry_topic", f"batch_id={row.batch_id}", f"delay_s={row.delay_s}") for row in due]
+        return self.spark.read.schema(RETRY_TOPIC_SCHEMA).parquet(*folders).select(
+            "kafka_partition", "kafka_offset", "event_ts", (F.col("attempt") + 1).alias("attempt"), *ORDER_FIELDS,
+            F.col("due_ts").alias("held_due_ts"), F.timestamp_micros(F.lit(clock_us)).alias("released_ts"))
+
+    def now_us(self) -> int:
+        """The present time, never earlier than that of a committed micro-batch."""
+        return max(time.time_ns() // 1000, self._commits().agg(F.max("clock_us")).first()[0] or 0)
+
+    def attempts_of(self, batch_id: int, attempt: Callable[[], DataFrame | None]) -> DataFrame | None:
+        """The attempts of a micro-batch: those recorded for it, or else those that ``attempt`` makes now, if any.
 
         Attempts are recorded before anything is sent on.  If the service stops between
         the two, the replayed batch sends on the recorded outcomes and does not call
@@ -237,15 +109,18 @@ class RetryCycle:
         path = self.path("attempts", f"batch_id={batch_id}")
         recorded = self._read("attempt_ledger")
         if recorded is None or recorded.filter(F.col("batch_id") == batch_id).isEmpty():
-            attempt(batch).write.mode("overwrite").parquet(path)
+            attempts = attempt()
+            if attempts is None:
+                return None
+            attempts.write.mode("overwrite").parquet(path)
             self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path("attempt_ledger"))
-        else:
-            pass_over(batch)
         return self.spark.read.parquet(path)
 
     def commit(self, batch_id: int, attempts: DataFrame) -> None:
-        """Complete a micro-batch and count its attempts."""
-        counted = r.dlq_stats(attempts).select(F.lit(batch_id).cast("long").alias("batch_id"), *COUNTERS)
+        """Complete a micro-batch: count its attempts and record when its retries fall due."""
+        times = attempts.agg(F.max(F.unix_micros("attempt_ts")).alias("clock_us"), F.collect_set("delay_s").alias("delays"))
+        counted = r.dlq_stats(attempts).crossJoin(times).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), "clock_us", "delays", *COUNTERS)
         counted.coalesce(1).write.mode("append").parquet(self.path("commits"))
 
     def counters(self) -> DataFrame:
@@ -273,23 +148,6 @@ class RetryCycle:
             return r.dlq_report(self.counters()).where("false")
         return reports.orderBy(F.col("upto").desc(), F.col("report_ts").desc()).limit(1).drop("upto", "report_ts")
 
-    def batch_clock(self, batch_id: int):
-        """The time a micro-batch first ran; a replay of the batch reads the same time.
-
-        Attempt times, and with them the due times of retries, are then the
-        same in a replay, so a retry message written twice is an exact copy
-        that the release gate recognises.
-        """
-        path = self.path("clock", f"batch_id={batch_id}")
-        try:
-            return self.spark.read.parquet(path).first()["attempt_ts"]
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            now = datetime.now(timezone.utc)
-            self.spark.createDataFrame([(now,)], "attempt_ts timestamp").write.mode("overwrite").parquet(path)
-            return now
-
     def segments(self) -> list[int]:
         """Batch ids up to which attempts have been compacted, one per recorded segment."""
         recorded = self._read("attempt_segments")
@@ -297,15 +155,18 @@ class RetryCycle:
             return []
         return sorted(row.upto for row in recorded.select("upto").distinct().collect())
 
+    def _loose_batches(self) -> list[int]:
+        """Committed batches that no segment holds yet."""
+        last = max(self.segments(), default=-1)
+        return [b for b in self.committed_batches() if b > last]
+
     def committed_attempts(self) -> DataFrame | None:
         """Attempts of committed micro-batches: compacted segments plus later batches.
 
         Committed batch folders are opened by path, so a batch being written, or
         rewritten after a failure, is never listed by a reader.
         """
-        segments = self.segments()
-        last = segments[-1] if segments else None
-        batches = [b for b in self.committed_batches() if last is None or b > last]
+        segments, batches = self.segments(), self._loose_batches()
         parts = [self.spark.read.parquet(*[self.path("attempts_compacted", f"upto={u}") for u in segments])] \
             if segments else []
         if batches:
@@ -328,11 +189,9 @@ class RetryCycle:
         is recorded, and readers use recorded segments only, so a failure in
         between leaves reads as they were.
         """
-        segments = self.segments()
-        last = segments[-1] if segments else None
-        batches = [b for b in self.committed_batches() if last is None or b > last]
+        batches = self._loose_batches()
         if not batches:
-            return last
+            return max(self.segments(), default=None)
         upto = batches[-1]
         paths = [self.path("attempts", f"batch_id={b}") for b in batches]
         fresh = self.spark.read.option("basePath", self.path("attempts")).parquet(*paths).drop("batch_id")
@@ -355,9 +214,21 @@ class RetryCycle:
         counts = self.counters().first()
         return counts["total"] - counts["success"] - counts["dlq"]
 
-    def rejects(self) -> DataFrame | None:
-        """Messages of the topic that could not be decoded, with the reason."""
-        return self._read("rejects")
+    def compact_every(self, batches: int) -> None:
+        """Compact once that many micro-batches were committed since the last time."""
+        if len(self._loose_batches()) >= batches:
+            self.compact()
+
+    def rejects(self) -> DataFrame:
+        """Messages of the topic that could not be decoded, each once, with the reason."""
+        return _rejects_store(self.spark, self.out_dir).read()
+
+
+def _ticking(messages: DataFrame) -> DataFrame:
+    """The topic's messages with ``tick`` false, and one row each second with ``tick`` true."""
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in messages.schema.fields]
+    return messages.withColumn("tick", F.lit(False)).unionByName(ticks.select(*empty, F.lit(True).alias("tick")))
 
 
 def retry_cycle_job(
@@ -369,72 +240,74 @@ def retry_cycle_job(
     max_retries: int = MAX_RETRIES,
     base: int = BACKOFF_BASE,
     every: str = "1 second",
-    lateness: str | None = DEFAULT_LATENESS,
     compact_every: int = 600,
 ) -> StreamingQuery:
     """Start the retry service over a landed topic; returns the running query.
 
-    The gate's timers need a state store with timer support, so this query runs
-    with the RocksDB provider; the session's own setting stays as it is.  Every
-    ``compact_every`` micro-batches the committed attempts are folded into a
+    Every ``compact_every`` micro-batches that made attempts, these are folded into a
     segment (see :meth:`RetryCycle.compact`).
     """
     cycle = RetryCycle(spark, out_dir)
-    retry_topic = cycle.path("retry_topic")
-    spark.createDataFrame([], RETRY_TOPIC_SCHEMA).write.mode("append").parquet(retry_topic)
-
-    first = _first_deliveries(accepted(parsed_feed(spark, folder, file_glob, lateness)))
-    retries_in = spark.readStream.schema(RETRY_TOPIC_SCHEMA).parquet(retry_topic)
-    again = _deliveries_from_releases(release_due_retries(retries_in))
-    deliveries = first.unionByName(again)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after its commit was written has all outputs already.
         if cycle.is_committed(batch_id):
-            pass_over(batch)
             return
 
-        def attempt(deliveries: DataFrame) -> DataFrame:
-            clock = F.lit(cycle.batch_clock(batch_id)).cast("timestamp")
-            timed = deliveries.withColumns({"attempt_ts": clock, "retry_before": F.col("retry_count")})
+        def attempt() -> DataFrame | None:
+            clock_us = cycle.now_us()
+            deliveries = cycle.release_due_retries(clock_us)
+            messages = batch.where("not tick").drop("tick")
+            if not messages.isEmpty():
+                first = _first_deliveries(accepted(cycle.take_in(messages, batch_id)))
+                deliveries = first if deliveries is None else first.unionByName(deliveries)
+            if deliveries is None:
+                return None
+            timed = deliveries.withColumns({"attempt_ts": F.timestamp_micros(F.lit(clock_us)), "retry_before": F.col("retry_count")})
             return r.attempt_once(timed, handler, max_retries, base).select(
                 *r.ATTEMPT_STORE_COLUMNS, "retry_before", "held_due_ts", "released_ts")
 
-        stored = cycle.attempts_of(batch, batch_id, attempt)
+        stored = cycle.attempts_of(batch_id, attempt)
+        if stored is None:
+            return
         to_retry = stored.filter(F.col("route") == "retry").select(
             "kafka_partition", "kafka_offset", "event_ts", "attempt", *ORDER_FIELDS, "delay_s", "due_ts",
             F.lit(None).cast("string").alias("msg_key"), order_payload().alias("payload"))
-        to_retry.write.mode("append").parquet(retry_topic)
+        to_retry.write.mode("overwrite").partitionBy("delay_s").parquet(cycle.path("retry_topic", f"batch_id={batch_id}"))
         dead = r.dead_letters(stored)
         dead.select("kafka_partition", "kafka_offset", "attempt", F.lit(None).cast("string").alias("msg_key"),
                     order_payload().alias("payload")).write.mode("overwrite").parquet(
             cycle.path("dlq_topic", f"batch_id={batch_id}"))
         r.dlq_alerts(dead).write.mode("overwrite").parquet(cycle.path("alerts", f"batch_id={batch_id}"))
         cycle.commit(batch_id, stored)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            cycle.compact()
+        if compact_every:
+            cycle.compact_every(compact_every)
+
+    return (_ticking(stream_topic(spark, folder, file_glob)).writeStream.foreachBatch(run_batch)
+            .option("checkpointLocation", cycle.path("_checkpoints", "cycle"))
+            .trigger(processingTime=every).start())
 
-    # A query takes its settings from the session when it starts.
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        return (deliveries.writeStream.foreachBatch(run_batch)
-                .option("checkpointLocation", cycle.path("_checkpoints", "cycle"))
-                .trigger(processingTime=every).start())
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+
+def _rejects_store(spark: SparkSession, out_dir: str) -> KeyedStore:
+    return KeyedStore(spark, f"{out_dir.rstrip('/')}/rejects", POSITION, ["event_ts", "payload", "reason"],
+                      "kafka_partition int, kafka_offset long, event_ts timestamp, payload string, reason string")
 
 
 def quarantine_job(
     spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None, trigger: dict | None = None,
-    lateness: str | None = DEFAULT_LATENESS,
 ) -> StreamingQuery:
-    """Keep messages that the retry service cannot decode in its ``rejects`` table, each once, with the reason."""
-    return _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger or DRAIN)
+    """Keep messages that the retry service cannot decode in its ``rejects`` table, each once, with the reason.
+
+    The table is keyed by position, so a message delivered again changes nothing
+    and no other positions need to be remembered.
+    """
+    store = _rejects_store(spark, out_dir)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(rejected(distinct_positions(reject_candidates(parse_orders(topic_messages(batch))))), batch_id)
+
+    return (stream_topic(spark, folder, file_glob).writeStream.foreachBatch(keep)
+            .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/rejects").trigger(**(trigger or DRAIN)).start())
 
 
 def report_job(cycle: RetryCycle, every: str = "30 seconds") -> StreamingQuery:
@@ -445,22 +318,25 @@ def report_job(cycle: RetryCycle, every: str = "30 seconds") -> StreamingQuery:
             .trigger(processingTime=every).start())
 
 
+def _consumed(query: StreamingQuery) -> bool:
+    """Whether the last micro-batch found nothing new in the topic; ticks do not count."""
+    progress = query.lastProgress
+    return progress is not None and all(
+        source["startOffset"] == source["endOffset"] for source in progress["sources"] if not source["description"].startswith("RateStream"))
+
+
 def drain(query: StreamingQuery, cycle: RetryCycle, timeout_s: float | None = None, settle_s: float = 3.0) -> None:
     """Wait until the feed is consumed and no retry is pending, then stop the query.
 
     With a ``timeout_s``, raises ``TimeoutError`` if that takes longer.
     """
-    import time
-
     deadline = time.monotonic() + (math.inf if timeout_s is None else timeout_s)
     quiet_since = None
     try:
         while time.monotonic() < deadline:
             if query.exception() is not None:
                 raise query.exception()
-            progress = query.lastProgress
-            idle_input = progress is not None and progress.get("numInputRows", 1) == 0
-            if idle_input and cycle.pending_retries() == 0:
+            if _consumed(query) and cycle.pending_retries() == 0:
                 quiet_since = quiet_since or time.monotonic()
                 if time.monotonic() - quiet_since >= settle_s:
                     return

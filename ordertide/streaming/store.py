@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Trigger that consumes what has landed and stops.
+DRAIN = {"availableNow": True}
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("kind", T.StringType()),
