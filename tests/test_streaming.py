@@ -239,3 +239,23 @@ def test_batch_replayed_after_its_commit(spark, small_dir, tmp_path):
             os.remove(f"{out}/_checkpoints/metrics/commits/{name}")
     jobs.await_all(jobs.live_metrics_job(spark, small_dir, out, "order_feed.parquet"))
     assert _as_dict(jobs.read_metrics(spark, out), ["grain", "group_key"], "orders") == before
+
+
+def test_waiting_retries_keep_no_state_and_zero_delays_are_released_once(spark, tmp_path):
+    """Retry counts below zero give a delay of 0 s: such retries fall due at the very time of their attempt."""
+    from pyspark.sql import functions as F
+
+    from ordertide.operators.handlers import ExpressionHandler
+    from ordertide.streaming.retry_cycle import RetryCycle, drain, retry_cycle_job
+
+    rows = [(0, i, "2026-03-02 00:00:00", None, order_json(f"ORD-{i}", "u", "P", 1, 2.0, retry_count=-5 * i)) for i in range(3)]
+    messages(spark, rows + rows[:1]).coalesce(1).write.parquet(str(tmp_path / "orders.parquet"))
+    out = str(tmp_path / "out")
+    cycle = RetryCycle(spark, out)
+    once = ExpressionHandler(lambda: F.when(F.col("attempt") == 1, F.lit("busy")))
+    drain(retry_cycle_job(spark, str(tmp_path), out, "orders.parquet", handler=once), cycle)
+    attempts = sorted((r.kafka_offset, r.attempt, r.route, r.delay_s) for r in cycle.committed_attempts().collect())
+    assert attempts == [(0, 1, "retry", 2), (0, 2, "success", None), (1, 1, "retry", 0), (1, 2, "success", None),
+                        (2, 1, "retry", 0), (2, 2, "success", None)]
+    assert cycle.releases().where("released_ts >= due_ts").count() == 3
+    assert not os.path.exists(f"{out}/_checkpoints/cycle/state")  # a store of waiting orders would grow with them
