@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordertide.operators.state import changelog_table, json_key
@@ -28,7 +28,10 @@ def mark_messages(raw: DataFrame, user_ids: list[str]) -> DataFrame:
     """
     parsed = parse_orders(raw.select(F.struct("*").alias("record"), "msg_key", "payload"))
     theirs = F.when(F.col("reason").isNull(), F.col("user_id").isin(user_ids)).otherwise(_names_user("payload", user_ids))
-    return parsed.select("record", (F.coalesce(F.col("msg_key").isin(user_ids), F.lit(False)) | F.coalesce(theirs, F.lit(False))).alias("erase"))
+    marked = parsed.select("record", (F.coalesce(F.col("msg_key").isin(user_ids), F.lit(False)) | F.coalesce(theirs, F.lit(False))).alias("erase"))
+    # The optimizer moves no filter below an observed metric.  Below the decoding, a filter
+    # on ``erase`` would repeat it many times for each message.
+    return marked.observe(Observation(), F.count_if("erase").alias("erased"))
 
 
 def mark_state(changelog: DataFrame, user_ids: list[str]) -> DataFrame:

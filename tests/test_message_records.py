@@ -70,3 +70,14 @@ def test_erased_tables_keep_all_other_records(spark, odd_dir, tmp_path):
         kept = before.withColumn("topic", topic).join(erased, ["topic", "kafka_partition", "kafka_offset"], "left_anti").select(before.columns)
         assert after.schema == before.schema and kept.exceptAll(after).isEmpty() and after.exceptAll(kept).isEmpty()
     assert erase_users_job(spark, out, out_dir=str(tmp_path / "again")).isEmpty()
+
+
+def test_choosing_marked_messages_decodes_them_once(spark):
+    """A filter that moves below the decoding repeats it for every rule that the filter names."""
+    marked = mark_messages(messages(spark, [(0, 1, "2026-03-02 00:00:00", None, "{broken user_1")]), ["user_1"])
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert parses(marked.where("not erase")) == parses(marked) > 0
+    assert marked.where("erase").count() == 1
