@@ -9,21 +9,17 @@ chooses the trigger (``{"availableNow": True}`` to drain a landed feed and stop,
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ordertide.functions.money import amount_from_cents
 from ordertide.operators import metrics as m
 from ordertide.operators.retry import MANUAL_ACTION
-from ordertide.operators.running import order_line
 from ordertide.sources.decode import accepted, parse_orders, reject_candidates, rejected
 from ordertide.sources.topics import stream_topic, topic_messages
+from ordertide.streaming.order_batches import OrderTotals
 from ordertide.streaming.store import DRAIN, KeyedStore
 
 # How late a message may arrive.  None accepts any, so a backfill or a partition
@@ -91,104 +87,19 @@ def ingest_orders_job(spark: SparkSession, folder: str, out_dir: str, file_glob:
 
 # ---------------------------------------------------------------- order totals
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("state_table", T.StringType()),
-    T.StructField("state_key", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-])
-
-
-def totals_rows(orders: DataFrame) -> DataFrame:
-    """Per-user order counts and the all-time revenue as (state_table, state_key, value)."""
-    agg = m.with_revenue(orders).groupingSets([["user_id"], []], "user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("cents"),
-        F.grouping_id().alias("gid"),
-    )
-    per_user = F.col("gid") == 0
-    return agg.select(
-        F.when(per_user, F.lit("order_count_by_user")).otherwise(F.lit("total_revenue")).alias("state_table"),
-        F.when(per_user, F.col("user_id")).otherwise(F.lit("all")).alias("state_key"),
-        F.when(per_user, F.col("n").cast("double")).otherwise(amount_from_cents("cents")).alias("value"),
-    )
-
-
-_LOG_SCHEMA = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("revenue_cents", T.LongType()),
-    T.StructField("user_order_no", T.LongType()),
-])
-
-
-def _number_user_orders(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # All chunks of the user in this micro-batch are combined and ordered
-    # before numbering; the count carried between batches lives in the state.
-    batch = pd.concat(list(chunks), ignore_index=True)
-    batch = batch.sort_values(["event_ts", "kafka_partition", "kafka_offset"], kind="stable")
-    before = state.get[0] if state.exists else 0
-    numbers = before + pd.RangeIndex(1, len(batch) + 1)
-    state.update((int(before + len(batch)),))
-    yield pd.DataFrame({
-        "kafka_partition": batch["kafka_partition"].astype("int32"),
-        "kafka_offset": batch["kafka_offset"],
-        "order_id": batch["order_id"],
-        "user_id": batch["user_id"],
-        "product": batch["product"],
-        "quantity": batch["quantity"],
-        "revenue_cents": batch["revenue_cents"],
-        "user_order_no": pd.Series(numbers, dtype="int64"),
-    })
-
-
-def order_log_stream(orders: DataFrame) -> DataFrame:
-    """One log line per order with the user's running order count, across batches.
-
-    Within a micro-batch orders are numbered in (event_ts, partition, offset)
-    order; across batches in arrival order of the batches.
-    """
-    cols = m.with_revenue(orders).select(
-        "kafka_partition", "kafka_offset", "event_ts", "order_id", "user_id", "product", "quantity",
-        "revenue_cents")
-    numbered = cols.groupBy("user_id").applyInPandasWithState(
-        _number_user_orders, _LOG_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
-    return numbered.select(
-        "kafka_partition", "kafka_offset", "order_id", "user_id", "user_order_no", order_line().alias("line"))
-
-
-def totals_store(spark: SparkSession, out_dir: str) -> KeyedStore:
-    return KeyedStore(spark, _path(out_dir, "state"), ["state_table", "state_key"], ["value"], TOTALS_SCHEMA)
-
-
 def order_totals_job(spark: SparkSession, folder: str, out_dir: str, file_glob: str | None = None,
-                     trigger: dict | None = None, lateness: str | None = DEFAULT_LATENESS) -> list[StreamingQuery]:
+                     trigger: dict | None = None) -> list[StreamingQuery]:
     """Per-user order counts and all-time revenue kept durable and readable while running.
 
-    Three queries over the same topic: the totals (update mode into a keyed
-    store), the rejects quarantine and the per-order log.
+    One query keeps the totals, the rejects and the per-order log (see
+    :class:`ordertide.streaming.order_batches.OrderTotals`).
     """
-    trigger = trigger or DRAIN
-    store = totals_store(spark, out_dir)
-    parsed = parsed_feed(spark, folder, file_glob, lateness)
-    totals = (totals_rows(accepted(parsed)).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: store.write_batch(df, batch_id))
-              .option("checkpointLocation", _path(out_dir, "_checkpoints", "totals"))
-              .trigger(**trigger).start())
-    rejects = _to_parquet(rejected_feed(spark, folder, file_glob, lateness), out_dir, "rejects", trigger)
-    log = _to_parquet(order_log_stream(accepted(parsed_feed(spark, folder, file_glob, lateness))),
-                      out_dir, "order_log", trigger)
-    return [totals, rejects, log]
+    return [OrderTotals(spark, out_dir).start(folder, file_glob, trigger)]
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals; the 'all' revenue row reads 0 before any order."""
-    current = totals_store(spark, out_dir).read()
-    zero = spark.createDataFrame([("total_revenue", "all", 0.0)], TOTALS_SCHEMA)
-    return current.unionByName(zero.join(current, ["state_table", "state_key"], "left_anti"))
+    return OrderTotals(spark, out_dir).totals()
 
 
 # ---------------------------------------------------------------- live metrics

@@ -19,7 +19,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -133,31 +133,67 @@ class OrderLog(OrderBatches):
 
     SCHEMA = ("kafka_partition int, kafka_offset long, order_id string, user_id string, revenue double, order_no long, "
               "user_order_no long, cum_revenue double, cum_avg double")
+    # Order columns that only ``added`` needs.
+    DETAILS: list[str] = []
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         self._users = KeyedStore(spark, self.path("users"), ["user_id"], ["orders"], "user_id string, orders long")
 
     def update(self, orders: DataFrame, batch_id: int, orders_before: int, cents_before: int) -> None:
-        slim = orders.select(*running.ORDER_KEYS, "order_id", "user_id", "revenue_cents")
+        slim = orders.select(*running.ORDER_KEYS, "order_id", "user_id", "revenue_cents", *self.DETAILS)
         numbered = running.running_user_orders(running.running_totals(running.ranged(slim)))
         users = self._users.read(batch_id - 1).withColumnRenamed("orders", "_before")
         number, cents = F.col("order_no") + orders_before, F.col("cum_revenue_cents") + cents_before
-        rows = numbered.join(users, "user_id", "left").select(
+        counted = numbered.join(users, "user_id", "left").withColumn("user_order_no", F.col("user_order_no") + F.coalesce("_before", F.lit(0)))
+        rows = counted.select(
             "kafka_partition", "kafka_offset", "order_id", "user_id", amount_from_cents("revenue_cents").alias("revenue"),
-            number.alias("order_no"), (F.col("user_order_no") + F.coalesce("_before", F.lit(0))).alias("user_order_no"),
-            amount_from_cents(cents).alias("cum_revenue"), (cents.cast("double") / (number * 100.0)).alias("cum_avg"))
+            number.alias("order_no"), "user_order_no",
+            amount_from_cents(cents).alias("cum_revenue"), (cents.cast("double") / (number * 100.0)).alias("cum_avg"), *self.added())
         folder = self.path("log", f"batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(folder)
         reached = self.spark.read.schema(self.SCHEMA).parquet(folder).groupBy("user_id").agg(F.max("user_order_no").alias("orders"))
         if not self._users.is_committed(batch_id):
             self._users.write_batch(reached, batch_id)
 
+    def added(self) -> list[Column]:
+        """Further columns of the log."""
+        return []
+
     def rows(self) -> DataFrame:
         """The log as of the last committed batch."""
         return self.committed("log", self.SCHEMA)
 
 
+class OrderTotals(OrderLog):
+    """Per-user order counts and the all-time revenue, with one log line per order.
+
+    The order log keeps both already: each user's last order number, and the cents
+    taken in with each batch.
+    """
+
+    DETAILS = ["product", "quantity"]
+    _TOTALS = "state_table string, state_key string, value double"
+
+    def added(self) -> list[Column]:
+        return ["product", "quantity", running.order_line().alias("line")]
+
+    def lines(self) -> DataFrame:
+        """One log line per order as of the last committed batch."""
+        return self.committed("log", "kafka_partition int, kafka_offset long, order_id string, product string, quantity long, "
+                                     "revenue double, user_order_no long, order_no long, line string")
+
+    def totals(self) -> DataFrame:
+        """Both state tables as of the last committed batch; the revenue is 0 before any order."""
+        commits = self._commits()
+        last = max(commits, default=-1)
+        cents = commits[last][1] if commits else 0
+        users = self._users.read(last).select(
+            F.lit("order_count_by_user").alias("state_table"), F.col("user_id").alias("state_key"), F.col("orders").cast("double").alias("value"))
+        revenue = self.spark.createDataFrame([("total_revenue", "all", cents)], "state_table string, state_key string, cents long")
+        return users.unionByName(revenue.select("state_table", "state_key", amount_from_cents("cents").alias("value")))
+
+
 class DailySales(OrderBatches):
     """Orders, units, buyers and revenue per UTC day and product, corrected when orders arrive late.
 

@@ -12,7 +12,9 @@ from ordertide.operators.metrics import with_revenue
 from ordertide.plans.inputs import load_orders, load_rejects
 from ordertide.schema import MESSAGE_SCHEMA
 from ordertide.sources.topics import table_path
-from ordertide.streaming.order_batches import DailySales, OrderLog
+from ordertide.streaming import jobs
+from ordertide.streaming.order_batches import DailySales, OrderLog, OrderTotals
+from tests.util import messages, order_json
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +84,21 @@ def test_whole_feed_in_one_file_equals_the_batch_values(spark, small_dir, tmp_pa
     columns = ["kafka_partition", "kafka_offset", "order_no", "cum_revenue"]
     batch = running.running_totals_rows(load_orders(spark, small_dir)).select(columns)
     assert log.rows().select(columns).exceptAll(batch).isEmpty() and log.rows().count() == batch.count()
+
+
+def test_order_totals_keep_counts_lines_and_rejects_in_one_pass(spark, tmp_path):
+    topic, out, time = str(tmp_path / "topic"), str(tmp_path / "out"), "2026-03-02 00:00:00"
+    rows = [(0, i, time, None, order_json(f"ORD-{i}", f"u{i % 2}", "P", 2, 1.25)) for i in range(3)] + [(0, 9, time, None, "{broken")]
+    assert [tuple(r) for r in jobs.read_totals(spark, out).collect()] == [("total_revenue", "all", 0.0)]
+    for part in (rows[:2], rows[1:]):  # one order is delivered twice
+        messages(spark, part).coalesce(1).write.mode("append").parquet(topic)
+        queries = jobs.order_totals_job(spark, topic, out)
+        jobs.await_all(queries)
+        assert len(queries) == 1 and not queries[0].lastProgress["stateOperators"]  # no state for each position or user
+    totals = OrderTotals(spark, out)
+    assert {tuple(r) for r in jobs.read_totals(spark, out).collect()} == {
+        ("order_count_by_user", "u0", 2.0), ("order_count_by_user", "u1", 1.0), ("total_revenue", "all", 7.5)}
+    assert sorted((r.order_no, r.user_order_no, r.line) for r in totals.lines().collect()) == [
+        (1, 1, "ORD-0: 2 of P, revenue 2.50, order no. 1 of u0"), (2, 1, "ORD-1: 2 of P, revenue 2.50, order no. 1 of u1"),
+        (3, 2, "ORD-2: 2 of P, revenue 2.50, order no. 2 of u0")]
+    assert [r.reason for r in totals.rejects().collect()] == ["malformed JSON"]
