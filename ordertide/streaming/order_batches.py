@@ -2,7 +2,7 @@
 
 Each micro-batch of the orders topic goes through the same steps:
 
-1. its messages are decoded once, and those whose position an earlier batch took in are left out;
+1. messages whose position was taken in before are left out, and the others are decoded once;
 2. the accepted orders and the rejects are stored, and with them the positions seen;
 3. the job's own table is brought up to date from the stored orders;
 4. one record commits the batch.
@@ -49,10 +49,10 @@ class TopicIntake:
     def path(self, *parts: str) -> str:
         return posixpath.join(self.out_dir, *parts)
 
-    def _unseen(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+    def _unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         offset = F.col("kafka_offset")
         digit = F.pmod(offset, F.lit(WORD))
-        keyed = parsed.dropDuplicates(POSITION).withColumns({"_word": ((offset - digit) / WORD).cast("long"), "_digit": digit.cast("int")})
+        keyed = messages.dropDuplicates(POSITION).withColumns({"_word": ((offset - digit) / WORD).cast("long"), "_digit": digit.cast("int")})
         seen = self._positions.read(batch_id - 1)
         held = F.expr("shiftright(digits, _digit) & 1") == 1
         joined = keyed.join(seen, (F.col("kafka_partition") == F.col("shard")) & (F.col("_word") == F.col("word")), "left")
@@ -64,10 +64,11 @@ class TopicIntake:
         if self._positions.is_committed(batch_id):
             pass_over(batch)
             return self.spark.read.parquet(folder)
-        parsed = parse_orders(topic_messages(batch))
+        # Decoding costs most.  After the shuffle that finds copies, it is spread over all tasks, also for a topic of few files.
+        parsed = parse_orders(self._unseen(topic_messages(batch).drop("msg_key"), batch_id))
         # Payloads are kept for rejects only.
-        slim = parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).drop("msg_key")
-        self._unseen(slim, batch_id).write.mode("overwrite").parquet(folder)
+        slim = parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        slim.write.mode("overwrite").parquet(folder)
         taken = self.spark.read.parquet(folder)
         # Digits of one word are all different, so their sum holds each of them.
         words = taken.groupBy(F.col("kafka_partition").alias("shard"), F.col("_word").alias("word")).agg(

@@ -120,7 +120,8 @@ class KeyedStore:
         if not parts:
             if self.schema is None:
                 raise ValueError("empty store and no schema given")
-            return self.spark.createDataFrame([], self.schema).select(*self.keys, *self.values)
+            # With the limit, Spark knows before it runs a join that this side has no rows, and leaves the join out.
+            return self.spark.createDataFrame([], self.schema).select(*self.keys, *self.values).limit(0)
         rows = parts[0].select(*self.keys, *self.values, "batch_id")
         for part in parts[1:]:
             rows = rows.unionByName(part.select(*self.keys, *self.values, "batch_id"))

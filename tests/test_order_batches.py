@@ -11,7 +11,7 @@ from ordertide.operators import running
 from ordertide.operators.metrics import with_revenue
 from ordertide.plans.inputs import load_orders, load_rejects
 from ordertide.schema import MESSAGE_SCHEMA
-from ordertide.sources.topics import table_path
+from ordertide.sources.topics import read_topic, table_path
 from ordertide.streaming import jobs
 from ordertide.streaming.order_batches import DailySales, OrderLog, OrderTotals
 from tests.util import messages, order_json
@@ -102,3 +102,24 @@ def test_order_totals_keep_counts_lines_and_rejects_in_one_pass(spark, tmp_path)
         (1, 1, "ORD-0: 2 of P, revenue 2.50, order no. 1 of u0"), (2, 1, "ORD-1: 2 of P, revenue 2.50, order no. 1 of u1"),
         (3, 2, "ORD-2: 2 of P, revenue 2.50, order no. 2 of u0")]
     assert [r.reason for r in totals.rejects().collect()] == ["malformed JSON"]
+
+
+def test_only_new_messages_are_decoded(spark, tmp_path, monkeypatch):
+    """Copies of a message, in one batch or in two, are left out before the costly decoding."""
+    from ordertide.streaming import order_batches as ob
+
+    decoded = []
+    original = ob.parse_orders
+
+    def counted(rows):
+        decoded.append(rows.count())
+        return original(rows)
+
+    monkeypatch.setattr(ob, "parse_orders", counted)
+    rows = [(0, i, "2026-03-02 00:00:00", None, order_json(f"ORD-{i}", "u", "P", 1, 2.0)) for i in range(4)]
+    intake = ob.TopicIntake(spark, str(tmp_path / "out"))
+    for batch_id, batch in enumerate([rows[:3] + rows[:2], rows]):
+        path = str(tmp_path / f"topic-{batch_id}")
+        messages(spark, batch).write.parquet(path)
+        intake.take_in(read_topic(spark, path), batch_id)
+    assert decoded == [3, 1]
