@@ -89,15 +89,21 @@ def dlq_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_cycle(spark: SparkSession, tables_dir: str, feed: str, name: str):
-    from ordertide.streaming.retry_cycle import RetryCycle, drain, quarantine_job, report_job, retry_cycle_job
+    from ordertide.streaming.retry_cycle import RetryCycle, await_first_batch, drain, quarantine_job, report_job, retry_cycle_job
 
     out = new_work_dir(spark, name)
     cycle = RetryCycle(spark, out)
     query = retry_cycle_job(spark, tables_dir, out, _glob(feed))
     reports = report_job(cycle)
     try:
-        quarantine_job(spark, tables_dir, out, _glob(feed)).awaitTermination()
-        drain(query, cycle)
+        # Both decode the whole topic.  Orders go first: the rejects are found while retries wait for their backoff.
+        await_first_batch(query)
+        quarantine = quarantine_job(spark, tables_dir, out, _glob(feed))
+        try:
+            drain(query, cycle)
+            quarantine.awaitTermination()
+        finally:
+            quarantine.stop()
     finally:
         reports.stop()
     cycle.write_report()

@@ -56,9 +56,10 @@ def _first_deliveries(orders: DataFrame) -> DataFrame:
 class RetryCycle(TopicIntake):
     """Folders of one retry-cycle deployment and the readers of its tables."""
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
         try:
-            return self.spark.read.parquet(self.path(name))
+            return reader.parquet(self.path(name))
         except AnalysisException as error:
             if not is_missing(error):
                 raise
@@ -66,7 +67,7 @@ class RetryCycle(TopicIntake):
 
     def _commits(self) -> DataFrame:
         """One row per committed micro-batch: its id and what its attempts add to the counters."""
-        commits = self._read("commits")
+        commits = self._read("commits", COMMIT_SCHEMA)
         return self.spark.createDataFrame([], COMMIT_SCHEMA) if commits is None else commits.dropDuplicates(["batch_id"])
 
     def committed_batches(self) -> list[int]:
@@ -82,12 +83,11 @@ class RetryCycle(TopicIntake):
         A retry's due time is its batch's time plus its delay, so the small records of
         the batches tell which folders to open.
         """
-        commits = self._commits()
-        last = commits.agg(F.max("clock_us")).first()[0]
+        last = self._last_clock_us()
         if last is None:
             return None
         due_us = F.col("clock_us") + F.col("delay_s") * 1_000_000
-        due = commits.select("batch_id", "clock_us", F.explode("delays").alias("delay_s")).where((due_us >= last) & (due_us < clock_us)).collect()
+        due = self._commits().select("batch_id", F.explode("delays").alias("delay_s"), "clock_us").where((due_us >= last) & (due_us < clock_us)).collect()
         if not due:
             return None
         folders = [self.path("retry_topic", f"batch_id={row.batch_id}", f"delay_s={row.delay_s}") for row in due]
@@ -95,9 +95,14 @@ class RetryCycle(TopicIntake):
             "kafka_partition", "kafka_offset", "event_ts", (F.col("attempt") + 1).alias("attempt"), *ORDER_FIELDS,
             F.col("due_ts").alias("held_due_ts"), F.timestamp_micros(F.lit(clock_us)).alias("released_ts"))
 
+    def _last_clock_us(self) -> int | None:
+        """The time of the last committed micro-batch."""
+        commits = self._read("commits", COMMIT_SCHEMA)
+        return None if commits is None else commits.agg(F.max("clock_us")).first()[0]
+
     def now_us(self) -> int:
         """The present time, never earlier than that of a committed micro-batch."""
-        return max(time.time_ns() // 1000, self._commits().agg(F.max("clock_us")).first()[0] or 0)
+        return max(time.time_ns() // 1000, self._last_clock_us() or 0)
 
     def attempts_of(self, batch_id: int, attempt: Callable[[], DataFrame | None]) -> DataFrame | None:
         """The attempts of a micro-batch: those recorded for it, or else those that ``attempt`` makes now, if any.
@@ -107,7 +112,7 @@ class RetryCycle(TopicIntake):
         the handler again, whose answer may have changed.
         """
         path = self.path("attempts", f"batch_id={batch_id}")
-        recorded = self._read("attempt_ledger")
+        recorded = self._read("attempt_ledger", "batch_id long")
         if recorded is None or recorded.filter(F.col("batch_id") == batch_id).isEmpty():
             attempts = attempt()
             if attempts is None:
@@ -150,7 +155,7 @@ class RetryCycle(TopicIntake):
 
     def segments(self) -> list[int]:
         """Batch ids up to which attempts have been compacted, one per recorded segment."""
-        recorded = self._read("attempt_segments")
+        recorded = self._read("attempt_segments", "upto long")
         if recorded is None:
             return []
         return sorted(row.upto for row in recorded.select("upto").distinct().collect())
@@ -304,7 +309,9 @@ def quarantine_job(
     store = _rejects_store(spark, out_dir)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(rejected(distinct_positions(reject_candidates(parse_orders(topic_messages(batch))))), batch_id)
+        # Spread over all tasks before decoding, as a topic may be one large file; copies then are in the same task.
+        spread = topic_messages(batch).drop("msg_key").repartition(*POSITION)
+        store.write_batch(rejected(distinct_positions(reject_candidates(parse_orders(spread)))), batch_id)
 
     return (stream_topic(spark, folder, file_glob).writeStream.foreachBatch(keep)
             .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoints/rejects").trigger(**(trigger or DRAIN)).start())
@@ -325,6 +332,12 @@ def _consumed(query: StreamingQuery) -> bool:
         source["startOffset"] == source["endOffset"] for source in progress["sources"] if not source["description"].startswith("RateStream"))
 
 
+def await_first_batch(query: StreamingQuery) -> None:
+    """Wait until the first micro-batch, with all messages landed by then, is complete or the query has ended."""
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.2)
+
+
 def drain(query: StreamingQuery, cycle: RetryCycle, timeout_s: float | None = None, settle_s: float = 3.0) -> None:
     """Wait until the feed is consumed and no retry is pending, then stop the query.
 

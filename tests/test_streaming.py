@@ -259,3 +259,21 @@ def test_waiting_retries_keep_no_state_and_zero_delays_are_released_once(spark,
                         (2, 1, "retry", 0), (2, 2, "success", None)]
     assert cycle.releases().where("released_ts >= due_ts").count() == 3
     assert not os.path.exists(f"{out}/_checkpoints/cycle/state")  # a store of waiting orders would grow with them
+
+
+def test_orders_are_attempted_before_rejects_are_looked_for(spark, small_dir, monkeypatch):
+    """Finding rejects decodes the whole topic again, which must not hold up the orders."""
+    from ordertide.plans import streams
+    from ordertide.streaming import retry_cycle as rc
+
+    attempted = []
+    original = rc.quarantine_job
+
+    def observed(spark, folder, out_dir, *args):
+        attempted.append(rc.RetryCycle(spark, out_dir).counters().first().total)
+        return original(spark, folder, out_dir, *args)
+
+    monkeypatch.setattr(rc, "quarantine_job", observed)
+    cycle = streams._run_cycle(spark, small_dir, "order_feed", "retry-order")
+    assert attempted == [load_orders(spark, small_dir).count()]
+    assert cycle.rejects().count() == load_rejects(spark, small_dir).count()
